@@ -56,7 +56,7 @@ ENTRY_SCHEMA = T.StructType(
 
 
 def _read_landing(spark: SparkSession, landing: str, schema: T.StructType, max_files_per_trigger: int | None):
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing)
