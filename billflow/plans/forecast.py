@@ -229,28 +229,48 @@ def project_forecast_report(spark: SparkSession, tables_dir: str, as_of=DEFAULT_
     projects = _projects(spark, tables_dir)
     totals = forecast.quarterly_totals(_entries(spark, tables_dir), as_of)
     quarters = forecast.wide_quarters(as_of)
-    current = fiscal_quarter_start_of(as_of)
+    labels = [label for label, _ in quarters]
+    first_quarter, current = quarters[0][1], fiscal_quarter_start_of(as_of)
     q = F.col("quarter_start")
-    per_quarter = [
-        F.sum(F.when(q == F.lit(day), F.col(measure))).alias(f"{name}_{label}")
-        for measure, name in REPORT_MEASURES
-        for label, day in quarters
-    ]
-    to_date = [
-        F.sum(F.when(q <= F.lit(day), F.col("billable_hours"))).alias(f"_to_{label}") for label, day in quarters
-    ]
-    per_project = totals.groupBy("project_id").agg(
-        *per_quarter,
-        *to_date,
+    label_of = F.lit(None).cast("string")
+    for label, day in quarters:
+        label_of = F.when(q == F.lit(day), F.lit(label)).otherwise(label_of)
+    # One row per project and quarter already, so the pivot takes each cell's only value.
+    pivoted = (
+        totals.where(q.isin(*[d for _, d in quarters]))
+        .withColumn("label", label_of)
+        .groupBy("project_id")
+        .pivot("label", labels)
+        .agg(*[F.first(measure).alias(name) for measure, name in REPORT_MEASURES])
+    )
+    pivoted = pivoted.select(
+        "project_id",
+        *[F.col(f"{label}_{name}").alias(f"{name}_{label}") for _, name in REPORT_MEASURES for label in labels],
+    )
+    overall = totals.groupBy("project_id").agg(
         F.sum("billable_hours").alias("_eac"),
+        F.sum(F.when(q < F.lit(first_quarter), F.col("billable_hours"))).alias("_before"),
         F.sum(F.when(q < F.lit(current), F.col("actual_hours"))).alias("actual_hours_past"),
         F.sum(F.when(q == F.lit(current), F.col("actual_hours"))).alias("actual_hours_curr"),
     )
-    attrs = forecast.parent_attributes(projects).join(forecast.usd_rates(projects).drop("client_currency", "hourly_rate", "base_rate"), "project_id")
+    attrs = forecast.parent_attributes(projects).join(
+        forecast.usd_rates(projects).select("project_id", "hourly_rate_usd"), "project_id"
+    )
     money = forecast.MONEY
-    measure_cols = [f"{name}_{label}" for _, name in REPORT_MEASURES for label, _ in quarters]
+    measure_cols = [f"{name}_{label}" for _, name in REPORT_MEASURES for label in labels]
     eac = F.coalesce(F.col("_eac"), F.lit(0))
-    joined = projects.join(attrs, "project_id", "left").join(per_project, "project_id", "left")
+    joined = (
+        projects.join(attrs, "project_id", "left")
+        .join(pivoted, "project_id", "left")
+        .join(overall, "project_id", "left")
+    )
+    running = F.coalesce(F.col("_before"), F.lit(0))
+    completion = []
+    for label in labels:
+        running = running + F.coalesce(F.col(f"hours_{label}"), F.lit(0))
+        completion.append(
+            F.when(eac != 0, running.cast("double") / eac.cast("double")).alias(f"percent_complete_{label}")
+        )
     return joined.select(
         F.current_timestamp().alias("dt"),
         "project_id",
@@ -272,12 +292,7 @@ def project_forecast_report(spark: SparkSession, tables_dir: str, as_of=DEFAULT_
         F.coalesce(F.col("actual_hours_past"), F.lit(0)).cast(money).alias("actual_hours_past"),
         F.coalesce(F.col("actual_hours_curr"), F.lit(0)).cast(money).alias("actual_hours_curr"),
         eac.cast(money).alias("eac_hours"),
-        *[
-            F.when(eac != 0, F.coalesce(F.col(f"_to_{label}"), F.lit(0)).cast("double") / eac.cast("double")).alias(
-                f"percent_complete_{label}"
-            )
-            for label, _ in quarters
-        ],
+        *completion,
     )
 
 
