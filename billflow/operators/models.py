@@ -138,3 +138,17 @@ def payment_recency(organizations: DataFrame, as_of: dt.date | str = "2025-01-01
         F.datediff(F.min("first_payment_date"), day).cast("bigint").alias("days_since_first_payment"),
         F.datediff(F.min("last_payment_date"), day).cast("bigint").alias("days_since_last_payment"),
     )
+
+
+def latest_invoice_versions(invoices: DataFrame) -> DataFrame:
+    """The latest loaded version of each invoice, one row per ``invoice_id``.
+
+    Reloaded or updated invoices appear again with a later ``loaded_at``; rows equal
+    in invoice id and load time are copies. Each invoice has only a few versions, so
+    the grouping by invoice id spreads evenly however large one organization is.
+    """
+    others = [c for c in invoices.columns if c != "invoice_id"]
+    latest = invoices.groupBy("invoice_id").agg(
+        F.max_by(F.struct(*others), F.col("loaded_at")).alias("_latest")
+    )
+    return latest.select("invoice_id", *[F.col(f"_latest.{c}").alias(c) for c in others]).select(*invoices.columns)

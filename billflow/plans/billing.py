@@ -67,6 +67,19 @@ def invoice_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.invoice_fact(_invoices(spark, tables_dir))
 
 
+def invoice_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each invoice once, as of its latest load."""
+    return models.latest_invoice_versions(_invoices(spark, tables_dir))
+
+
+def invoice_fact_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amount and payment amount per organization and status over the latest version of each invoice.
+
+    Unlike the invoice fact, a reloaded invoice counts once, under its current status.
+    """
+    return models.invoice_fact(invoice_current(spark, tables_dir))
+
+
 def invoice_fact_by_period(
     spark: SparkSession, tables_dir: str, start=PERIOD_START, end=PERIOD_END
 ) -> DataFrame:

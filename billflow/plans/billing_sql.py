@@ -25,6 +25,21 @@ GROUP BY organization_id, status
 
 SOURCE_SCAN = "SELECT * FROM invoices"
 
+INVOICE_CURRENT = """
+SELECT * EXCLUDE (version_rank) FROM (
+  SELECT *, row_number() OVER (PARTITION BY invoice_id ORDER BY loaded_at DESC) AS version_rank FROM invoices
+) v
+WHERE version_rank = 1
+"""
+
+INVOICE_FACT_CURRENT = f"""
+SELECT organization_id, status,
+       CAST(SUM(amount) AS DECIMAL(28,2)) AS amount,
+       CAST(SUM(payment_amount) AS DECIMAL(28,2)) AS payment_amount
+FROM ({INVOICE_CURRENT}) c
+GROUP BY organization_id, status
+"""
+
 DATE_RANGE_FILTER = """
 SELECT * FROM invoices
 WHERE loaded_at BETWEEN TIMESTAMPTZ '2024-01-01 00:00:00+00' AND TIMESTAMPTZ '2024-01-31 00:00:00+00'

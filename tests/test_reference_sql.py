@@ -12,6 +12,8 @@ CASES = {
     "date_range_filter": (billing.date_range_filter, billing_sql.DATE_RANGE_FILTER),
     "invoice_fact": (billing.invoice_fact, billing_sql.INVOICE_FACT),
     "invoice_fact_by_period": (billing.invoice_fact_by_period, billing_sql.INVOICE_FACT_BY_PERIOD),
+    "invoice_current": (billing.invoice_current, billing_sql.INVOICE_CURRENT),
+    "invoice_fact_current": (billing.invoice_fact_current, billing_sql.INVOICE_FACT_CURRENT),
     "organization_invoice_join": (billing.organization_invoice_join, billing_sql.ORGANIZATION_INVOICE_JOIN),
     "organization_dimension": (billing.organization_dimension, billing_sql.ORGANIZATION_DIMENSION),
     "organization_dimension_elapsed": (
