@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billflow.functions.dates import as_date
@@ -144,11 +144,15 @@ def latest_invoice_versions(invoices: DataFrame) -> DataFrame:
     """The latest loaded version of each invoice, one row per ``invoice_id``.
 
     Reloaded or updated invoices appear again with a later ``loaded_at``; rows equal
-    in invoice id and load time are copies. Each invoice has only a few versions, so
-    the grouping by invoice id spreads evenly however large one organization is.
+    in invoice id and load time are copies, so any one of them will do. Ranking
+    with ``row_number() = 1`` lets Spark cut each task's rows to one per invoice
+    before the shuffle (a partial window group limit). Each invoice has only a few
+    versions, so the shuffle by invoice id spreads evenly however large one
+    organization is.
     """
-    others = [c for c in invoices.columns if c != "invoice_id"]
-    latest = invoices.groupBy("invoice_id").agg(
-        F.max_by(F.struct(*others), F.col("loaded_at")).alias("_latest")
+    latest_first = Window.partitionBy("invoice_id").orderBy(F.col("loaded_at").desc())
+    return (
+        invoices.withColumn("_version_rank", F.row_number().over(latest_first))
+        .where(F.col("_version_rank") == 1)
+        .drop("_version_rank")
     )
-    return latest.select("invoice_id", *[F.col(f"_latest.{c}").alias(c) for c in others]).select(*invoices.columns)

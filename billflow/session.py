@@ -27,6 +27,27 @@ LOCAL_CONF = {
 }
 
 
+# Starting points for a large cluster reading tens of terabytes. Input splits and
+# shuffle partitions target a few hundred MB each so tasks fit executor memory;
+# adaptive execution then merges small shuffle partitions and splits skewed ones
+# (a third of all rows under one key is expected), and only converts a join to a
+# broadcast when the measured side is below the threshold.
+CLUSTER_CONF = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ansi.enabled": "true",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "16000",
+}
+
+
 def build_session(
     app_name: str = "billflow",
     master: str | None = "local[*]",
