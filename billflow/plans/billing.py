@@ -20,7 +20,7 @@ from billflow.plans import publish
 from billflow.session import new_run_dir
 from billflow.sources.catalog import table_pattern_scan as scan_by_pattern
 from billflow.sources.extract import sql_extract as run_sql
-from billflow.sources.tables import read_table, register_tables
+from billflow.sources.tables import ensure_database, read_table, register_tables
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 PERIOD_START = dt.date(2024, 1, 1)
@@ -263,7 +263,7 @@ def register_fact_view(spark: SparkSession, tables_dir: str, raw: str = "raw", t
     added to the raw table show up on the next read.
     """
     register_tables(spark, tables_dir, ("invoices",), database=raw)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {transform}")
+    ensure_database(spark, transform)
     spark.sql(f"CREATE OR REPLACE VIEW {transform}.invoices AS {FACT_VIEW_SQL.format(raw=raw)}")
     return f"{transform}.invoices"
 

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from billflow.operators.checks import ERROR, Check, run_checks
+from billflow.sources.tables import ensure_database
 
 PUBLISHED_LOG_SCHEMA = T.StructType(
     [
@@ -73,7 +74,7 @@ def switch_published(
     records = [(t, version, version_path(root, t, version), now) for t in tables]
     spark.createDataFrame(records, PUBLISHED_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(root))
     if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        ensure_database(spark, database)
         for t, _, path, _ in records:
             spark.sql(f"CREATE OR REPLACE VIEW {database}.{t} AS SELECT * FROM parquet.`{path}`")
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from billflow.session import work_root
+
 BILLING_TABLES = ("invoices", "organizations", "invoice_landing", "account_segments")
 PROJECT_TABLES = ("projects", "project_entries")
 SOURCE_TABLES = BILLING_TABLES + PROJECT_TABLES
@@ -18,6 +20,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def ensure_database(spark: SparkSession, database: str) -> None:
+    """Create a catalog database if missing, storing its files under the shared work folder.
+
+    Views hold no rows, but a database still gets a folder; placing it under the
+    shared folder keeps the current directory clean on every machine.
+    """
+    if not spark.catalog.databaseExists(database):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{work_root(spark)}/catalog/{database}.db'")
+
+
 def register_tables(
     spark: SparkSession,
     tables_dir: str,
@@ -32,7 +44,7 @@ def register_tables(
     """
     registered = []
     if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        ensure_database(spark, database)
     for name in names:
         path = table_path(tables_dir, name)
         if database:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 import tempfile
+from decimal import Decimal
 
 from billflow.sources.catalog import like_to_regex, matching_tables, table_pattern_scan
 from billflow.sources.extract import sql_extract
+from billflow.sources.tables import ensure_database
 
 
 def test_like_patterns():
@@ -18,7 +20,7 @@ def test_like_patterns():
 
 
 def test_pattern_scan_with_exclusion(spark):
-    spark.sql("CREATE DATABASE IF NOT EXISTS pattern_test")
+    ensure_database(spark, "pattern_test")
     spark.sql("CREATE OR REPLACE VIEW pattern_test.inv_a AS SELECT 1 AS id, 'x' AS a")
     spark.sql("CREATE OR REPLACE VIEW pattern_test.INV_B AS SELECT 2 AS id, 3.5 AS b")
     spark.sql("CREATE OR REPLACE VIEW pattern_test.inv_tmp AS SELECT 3 AS id")
@@ -26,7 +28,7 @@ def test_pattern_scan_with_exclusion(spark):
     spark.sql("SELECT 5 AS id").createOrReplaceTempView("inv_temp_view")
     assert matching_tables(spark, "pattern_test", "INV%", "%tmp") == ["inv_a", "inv_b"]
     rows = sorted(map(tuple, table_pattern_scan(spark, "pattern_test", "inv%", "%tmp").collect()))
-    assert rows == [("inv_a", 1, "x", None), ("inv_b", 2, None, 3.5)] or rows == [("inv_a", 1, "x", None), ("inv_b", 2, None, __import__("decimal").Decimal("3.5"))]
+    assert rows == [("inv_a", 1, "x", None), ("inv_b", 2, None, Decimal("3.5"))]
 
 
 def test_sql_file_wins_over_text(spark):
