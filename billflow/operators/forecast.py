@@ -146,6 +146,21 @@ def estimate_at_completion(projects: DataFrame, entries: DataFrame, as_of: dt.da
     )
 
 
+def estimate_from_totals(projects: DataFrame, totals: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """The estimate at completion taken from quarterly totals already built.
+
+    A project's billable hours summed over all its quarters are exactly its
+    estimate at completion, so a run that has the totals need not read the
+    entries again.
+    """
+    per_project = totals.groupBy("project_id").agg(F.sum("billable_hours").alias("eac"))
+    return projects.select("project_id").join(per_project, "project_id", "left").select(
+        "project_id",
+        F.lit(week_start_sunday(as_of)).alias("cutoff"),
+        F.coalesce(F.col("eac"), F.lit(0)).cast(MONEY).alias("eac_hours"),
+    )
+
+
 def percent_complete(running: DataFrame, eac: DataFrame) -> DataFrame:
     """Running billable hours over the estimate at completion; not clamped, NULL for a zero estimate."""
     return running.join(eac.select("project_id", "eac_hours"), "project_id", "left").select(

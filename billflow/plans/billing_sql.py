@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the billing jobs, used to test them.
+"""Expected-result SQL (DuckDB dialect) for the billing jobs, used to test them.
 
 Each constant computes what the job of the same name returns, over the raw tables
 registered as views under their own names. The statements follow the plain

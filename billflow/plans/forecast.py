@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from billflow.functions.dates import as_date, fiscal_quarter_start_of, shift_quarters
 from billflow.operators import checks, forecast, hierarchy
 from billflow.plans import publish
-from billflow.session import new_run_dir
+from billflow.session import new_run_dir, work_root
 from billflow.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2024, 11, 15)
@@ -168,20 +168,41 @@ def forecast_checks() -> list[checks.Check]:
     ]
 
 
-def forecast_models(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
+def forecast_models(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> dict:
+    """The forecast outputs, each derived from the one before, so entries are read once.
+
+    Quarterly totals come first; the wide report, the long report and percent
+    complete are functions of the outputs built before them.
+    """
+    projects = _projects(spark, tables_dir)
     return {
         "forecast_quarterly_totals": forecast_quarterly_totals(spark, tables_dir, as_of),
-        "forecast_wide": forecast_wide(spark, tables_dir, as_of),
-        "forecast_long": forecast_long(spark, tables_dir, as_of),
-        "forecast_percent_complete": forecast_percent_complete(spark, tables_dir, as_of),
+        "forecast_wide": lambda built: forecast.to_wide(projects, built["forecast_quarterly_totals"], as_of),
+        "forecast_long": lambda built: forecast.to_long(built["forecast_wide"], as_of),
+        "forecast_percent_complete": lambda built: _percent_complete_from_totals(
+            projects, built["forecast_quarterly_totals"], as_of
+        ),
     }
 
 
+def _percent_complete_from_totals(projects: DataFrame, totals: DataFrame, as_of) -> DataFrame:
+    spine = forecast.quarter_spine(projects, totals, SPINE_FIRST, SPINE_LAST)
+    return forecast.percent_complete(forecast.running_totals(spine), forecast.estimate_from_totals(projects, totals, as_of))
+
+
 def forecast_check_suite(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The five forecast checks with severity, failures and status."""
-    models = forecast_models(spark, tables_dir, as_of)
-    models["project_entries"] = _entries(spark, tables_dir)
-    return checks.run_checks(models, forecast_checks())
+    """The five forecast checks with severity, failures and status.
+
+    Quarterly totals are checkpointed once and every checked output is derived
+    from them.
+    """
+    built: dict[str, DataFrame] = {}
+    work_root(spark)
+    for name, model in forecast_models(spark, tables_dir, as_of).items():
+        df = model(built) if callable(model) else model
+        built[name] = df.checkpoint() if name == "forecast_quarterly_totals" else df
+    built["project_entries"] = _entries(spark, tables_dir)
+    return checks.run_checks(built, forecast_checks())
 
 
 def forecast_gated_publish(

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the project forecast jobs, used to test them.
+"""Expected-result SQL (DuckDB dialect) for the project forecast jobs, used to test them.
 
 As-of date 2024-11-15, so the billable cutoff (the Sunday on or before it) is
 2024-11-10 and the current fiscal quarter starts 2024-11-01. Fiscal quarters are

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,7 +119,7 @@ def publish_table(
 
 def gated_publish(
     spark: SparkSession,
-    models: Mapping[str, DataFrame],
+    models: Mapping[str, DataFrame | Callable[[Mapping[str, DataFrame]], DataFrame]],
     checks: Sequence[Check],
     root: str,
     database: str | None = None,
@@ -129,13 +129,18 @@ def gated_publish(
 ) -> DataFrame:
     """Write new versions of ``models``, check them, and publish only if no error check fails.
 
+    A model may be a function of the models written before it, so later models
+    are derived from the written files instead of recomputed from raw input.
     ``publish_names`` limits which written models are published (default: all);
     ``inputs`` adds unwritten models, such as raw tables, that checks may read.
     Returns one row per check with ``published`` (the same on every row). Warnings
     never block; when blocked, every previously published table stays as it was.
     """
     version = version or new_version()
-    written = {name: write_version(df, root, name, version) for name, df in models.items()}
+    written: dict[str, DataFrame] = {}
+    for name, model in models.items():
+        df = model(written) if callable(model) else model
+        written[name] = write_version(df, root, name, version)
     results = [r.asDict() for r in run_checks({**(inputs or {}), **written}, checks).collect()]
     blocked = any(r["severity"] == ERROR and r["status"] == "fail" for r in results)
     if not blocked:

@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with a DuckDB reference result."""
+"""Order-insensitive comparison of a Spark result with the rows of a DuckDB query."""
 
 from __future__ import annotations
 

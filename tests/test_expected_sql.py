@@ -1,4 +1,4 @@
-"""Each billing and forecast job equals its reference SQL on the sf0.01 tables and the odd tables."""
+"""Each billing and forecast job equals its expected-result SQL on the sf0.01 tables and the odd tables."""
 
 from __future__ import annotations
 
@@ -68,7 +68,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_expected_sql(spark, data_root, folder, name):
     job, sql = CASES[name]
     tables_dir = f"{data_root}/{folder}"
     assert_same_rows(job(spark, tables_dir), tables_dir, sql)
