@@ -23,7 +23,7 @@ import datetime as dt
 import uuid
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -120,14 +120,18 @@ def _with_file_name(df: DataFrame, location: str) -> DataFrame:
 def number_lines(df: DataFrame) -> DataFrame:
     """Add ``line_no``: the line's position in its file, the header being line 1.
 
-    Each file is parsed whole and in order by one task (multi-line CSV is not
-    split), so the scan's row ids increase along the file.
+    A multi-line CSV file is never split, so each file is parsed whole, in order,
+    inside one scan partition, where ``monotonically_increasing_id`` numbers rows
+    consecutively. A line's number is therefore its row id minus the file's first
+    row id, plus 2. Only one row per file (its first id) is aggregated and joined
+    back, so no task has to gather or sort a whole file, however large.
     """
-    order = Window.partitionBy("file_name").orderBy("_row_id")
+    with_ids = df.withColumn("_row_id", F.monotonically_increasing_id())
+    firsts = with_ids.groupBy("file_name").agg(F.min("_row_id").alias("_first_id"))
     return (
-        df.withColumn("_row_id", F.monotonically_increasing_id())
-        .withColumn("line_no", (F.row_number().over(order) + 1).cast("bigint"))
-        .drop("_row_id")
+        with_ids.join(firsts, "file_name")
+        .withColumn("line_no", (F.col("_row_id") - F.col("_first_id") + 2).cast("bigint"))
+        .drop("_row_id", "_first_id")
     )
 
 
