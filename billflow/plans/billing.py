@@ -368,17 +368,32 @@ def daily_billing_refresh(
     day = as_date(as_of)
     root = root or new_run_dir(spark, "published")
     version = publish.new_version()
-    gate = publish.gated_publish(
-        spark, billing_models(spark, tables_dir, day), checks.publish_billing_checks(), root, database, version
+    gating = checks.publish_billing_checks()
+    declared = checks.declared_billing_checks()
+    every_check = gating + [c for c in declared if c.name not in {g.name for g in gating}]
+    results = publish.gated_publish(
+        spark,
+        billing_models(spark, tables_dir, day),
+        every_check,
+        root,
+        database,
+        version,
+        gating=[c.name for c in gating],
     )
     written = {
         name: spark.read.parquet(publish.version_path(root, name, version)) for name in ("invoices", "organizations")
     }
-    declared = checks.run_checks(written, checks.declared_billing_checks())
+    declared_names = [c.name for c in declared]
     run_at = dt.datetime.now(dt.timezone.utc)
-    publish.append_check_history(declared, f"{root}/_check_history", f"daily-{version}", run_at)
+    publish.append_check_history(
+        results.where(F.col("check_name").isin(*declared_names)).drop("published"),
+        f"{root}/_check_history",
+        f"daily-{version}",
+        run_at,
+    )
     report = balance.balance_report(balance.balance_totals(written["invoices"]))
     validation = _validate(spark, report, notify).first()
+    gate = results.where(F.col("check_name").isin(*[c.name for c in gating]))
     outcome = gate.agg(
         F.count_if(F.col("status") == "fail").alias("failed_error_checks"),
         F.count_if(F.col("status") == "warn").alias("warned_checks"),

@@ -126,6 +126,7 @@ def gated_publish(
     version: str | None = None,
     publish_names: Sequence[str] | None = None,
     inputs: Mapping[str, DataFrame] | None = None,
+    gating: Sequence[str] | None = None,
 ) -> DataFrame:
     """Write new versions of ``models``, check them, and publish only if no error check fails.
 
@@ -133,6 +134,8 @@ def gated_publish(
     are derived from the written files instead of recomputed from raw input.
     ``publish_names`` limits which written models are published (default: all);
     ``inputs`` adds unwritten models, such as raw tables, that checks may read.
+    ``gating`` names the checks that may block (default: all); the others are
+    evaluated in the same job and reported, but never block.
     Returns one row per check with ``published`` (the same on every row). Warnings
     never block; when blocked, every previously published table stays as it was.
     """
@@ -142,7 +145,8 @@ def gated_publish(
         df = model(written) if callable(model) else model
         written[name] = write_version(df, root, name, version)
     results = [r.asDict() for r in run_checks({**(inputs or {}), **written}, checks).collect()]
-    blocked = any(r["severity"] == ERROR and r["status"] == "fail" for r in results)
+    gate = set(gating) if gating is not None else {c.name for c in checks}
+    blocked = any(r["check_name"] in gate and r["severity"] == ERROR and r["status"] == "fail" for r in results)
     if not blocked:
         switch_published(spark, root, list(publish_names or models), version, database)
     ordered = {c.name: i for i, c in enumerate(checks)}
