@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-
 def read_sql_file(spark: SparkSession, path: str) -> str:
     """The text of a SQL file, read through Spark so any cluster file system works."""
     return spark.read.text(path, wholetext=True).first()[0]
