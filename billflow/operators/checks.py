@@ -61,6 +61,16 @@ def accepted_values(df: DataFrame, column: str, values: Sequence[str] = ACCEPTED
     )
 
 
+def pattern_mismatch(df: DataFrame, column: str, pattern: str) -> DataFrame:
+    """Each distinct non-NULL value whose whole text does not match ``pattern``, with ``n_records``."""
+    col = F.col(column)
+    return (
+        df.where(col.isNotNull() & ~col.rlike(pattern))
+        .groupBy(col.alias("value_field"))
+        .agg(F.count(F.lit(1)).alias("n_records"))
+    )
+
+
 def not_greater_than_one(df: DataFrame, column: str) -> DataFrame:
     """Whole rows whose value exceeds 1; exactly 1 and NULL pass."""
     return df.where(F.col(column) > 1)

@@ -156,3 +156,24 @@ def latest_invoice_versions(invoices: DataFrame) -> DataFrame:
         .where(F.col("_version_rank") == 1)
         .drop("_version_rank")
     )
+
+
+def late_invoice_loads(invoices: DataFrame, min_days: int = 20) -> DataFrame:
+    """Invoices that reached the warehouse ``min_days`` or more after their issue date.
+
+    One row per organization and issue month with late rows: how many, the longest
+    delay in days and their summed amount. The load day is the UTC calendar day of
+    ``loaded_at``, whatever the session time zone.
+    """
+    load_day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
+    delay = F.datediff(load_day, F.col("invoice_date"))
+    return (
+        invoices.withColumn("_delay", delay)
+        .where(F.col("_delay") >= min_days)
+        .groupBy("organization_id", F.trunc("invoice_date", "month").alias("issue_month"))
+        .agg(
+            F.count(F.lit(1)).alias("late_rows"),
+            F.max("_delay").cast("bigint").alias("max_delay_days"),
+            F.sum("amount").alias("late_amount"),
+        )
+    )

@@ -221,6 +221,20 @@ def check_date_format(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.date_format(read_table(spark, tables_dir, "invoice_landing"), "invoice_date")
 
 
+# Two upper-case letters, the shape of an ISO country code.
+COUNTRY_CODE_TEXT = r"\A[A-Z]{2}\z"
+
+
+def check_country_code_format(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Organization country codes that are not two upper-case letters, with their row counts."""
+    return checks.pattern_mismatch(_organizations(spark, tables_dir), "legal_entity_country_code", COUNTRY_CODE_TEXT)
+
+
+def late_invoice_loads(spark: SparkSession, tables_dir: str, min_days: int = 20) -> DataFrame:
+    """Per organization and issue month: invoices loaded ``min_days`` or more after issue."""
+    return models.late_invoice_loads(_invoices(spark, tables_dir), min_days)
+
+
 def billing_models(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
     """The two transform-layer models under their published names."""
     return {

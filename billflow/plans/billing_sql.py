@@ -265,3 +265,19 @@ SELECT 'projects', project_id, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, N
        hourly_rate, budget_hours, budget_revenue, end_date
 FROM projects
 """
+
+CHECK_COUNTRY_CODE_FORMAT = """
+SELECT legal_entity_country_code AS value_field, CAST(COUNT(*) AS BIGINT) AS n_records
+FROM organizations
+WHERE legal_entity_country_code IS NOT NULL AND NOT regexp_full_match(legal_entity_country_code, '[A-Z]{2}')
+GROUP BY legal_entity_country_code
+"""
+
+LATE_INVOICE_LOADS = """
+SELECT organization_id, CAST(date_trunc('month', invoice_date) AS DATE) AS issue_month,
+       CAST(COUNT(*) AS BIGINT) AS late_rows, CAST(MAX(delay) AS BIGINT) AS max_delay_days,
+       CAST(SUM(amount) AS DECIMAL(28,2)) AS late_amount
+FROM (SELECT *, DATEDIFF('day', invoice_date, CAST(timezone('UTC', loaded_at) AS DATE)) AS delay FROM invoices) i
+WHERE delay >= 20
+GROUP BY organization_id, date_trunc('month', invoice_date)
+"""

@@ -36,6 +36,8 @@ CASES = {
     "check_accepted_values": (billing.check_accepted_values, billing_sql.CHECK_ACCEPTED_VALUES),
     "check_not_less_than_zero": (billing.check_not_less_than_zero, billing_sql.CHECK_NOT_LESS_THAN_ZERO),
     "check_date_format": (billing.check_date_format, billing_sql.CHECK_DATE_FORMAT),
+    "check_country_code_format": (billing.check_country_code_format, billing_sql.CHECK_COUNTRY_CODE_FORMAT),
+    "late_invoice_loads": (billing.late_invoice_loads, billing_sql.LATE_INVOICE_LOADS),
     "check_suite": (billing.check_suite, billing_sql.CHECK_SUITE),
     "gated_publish": (billing.gated_publish, billing_sql.GATED_PUBLISH),
     "check_history": (billing.check_history, billing_sql.CHECK_HISTORY),

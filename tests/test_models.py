@@ -115,3 +115,17 @@ def test_payment_recency_uses_earliest_dates(organizations):
     got = {r[0]: (r[1], r[2]) for r in models.payment_recency(organizations, "2024-01-31").collect()}
     assert got[2] == (-25, -20)
     assert got[3] == (None, None)
+
+
+def test_late_loads_use_the_utc_load_day(spark):
+    utc = dt.timezone.utc
+    rows = [
+        (1, 7, d("2024-01-01"), dt.datetime(2024, 1, 20, 23, 30, tzinfo=utc), Decimal("5")),
+        (2, 7, d("2024-01-05"), dt.datetime(2024, 1, 25, 0, 10, tzinfo=utc), Decimal("6")),
+        (3, 7, d("2024-01-09"), dt.datetime(2024, 3, 1, 12, 0, tzinfo=utc), None),
+        (4, None, d("2024-02-01"), dt.datetime(2024, 4, 1, tzinfo=utc), Decimal("1")),
+    ]
+    invoices = spark.createDataFrame(rows, "invoice_id bigint, organization_id bigint, invoice_date date, "
+                                           "loaded_at timestamp, amount decimal(18,2)")
+    got = {(r[0], r[1]): tuple(r[2:]) for r in models.late_invoice_loads(invoices, 20).collect()}
+    assert got == {(7, d("2024-01-01")): (2, 52, Decimal("6.00")), (None, d("2024-02-01")): (1, 60, Decimal("1.00"))}
