@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from billflow.functions.dates import as_date, in_date_range
 from billflow.operators import balance, checks, models, profiling
 from billflow.plans import publish
-from billflow.session import new_run_dir
+from billflow.session import new_run_dir, work_root
 from billflow.sources.catalog import table_pattern_scan as scan_by_pattern
 from billflow.sources.extract import sql_extract as run_sql
 from billflow.sources.tables import ensure_database, read_table, register_tables
@@ -158,10 +158,16 @@ def balance_alerts(
     threshold=balance.DEFAULT_THRESHOLD,
     notify: Callable[[str], None] | None = log_alert,
 ) -> DataFrame:
-    """Labelled organizations of the balance report; sends one alert when there are any."""
+    """Labelled organizations of the balance report; sends one alert when there are any.
+
+    When alerting, the rows are checkpointed to the shared folder once, so counting
+    them for the message and returning them do not compute the report twice.
+    """
     alerts = balance.balance_alerts(balance_report(spark, tables_dir, threshold))
     if notify is not None:
-        flagged = alerts.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+        work_root(spark)
+        alerts = alerts.checkpoint()
+        flagged = alerts.count()
         if flagged:
             notify(f"{flagged} organizations show a significant balance change")
     return alerts
