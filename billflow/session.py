@@ -50,11 +50,15 @@ CLUSTER_CONF = {
 
 def build_session(
     app_name: str = "billflow",
-    master: str | None = "local[*]",
+    master: str | None = None,
     shuffle_partitions: int = 8,
     extra_conf: dict[str, str] | None = None,
 ) -> SparkSession:
-    """Return a session with UTC time, ANSI SQL and adaptive execution enabled."""
+    """Return a session with UTC time, ANSI SQL and adaptive execution enabled.
+
+    ``master`` is left to the launcher (``spark-submit`` or the cluster manager)
+    unless given; a plain Python process then runs locally on all cores.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
