@@ -51,19 +51,24 @@ CLUSTER_CONF = {
 def build_session(
     app_name: str = "billflow",
     master: str | None = None,
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     extra_conf: dict[str, str] | None = None,
+    cluster: bool = False,
 ) -> SparkSession:
     """Return a session with UTC time, ANSI SQL and adaptive execution enabled.
 
     ``master`` is left to the launcher (``spark-submit`` or the cluster manager)
     unless given; a plain Python process then runs locally on all cores.
+    ``cluster=True`` applies :data:`CLUSTER_CONF` instead of the local settings.
+    The shuffle partition count is set only when given; otherwise the profile's
+    value (or Spark's default, merged by adaptive execution) applies.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    conf = dict(LOCAL_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf = dict(CLUSTER_CONF if cluster else LOCAL_CONF)
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
