@@ -160,3 +160,26 @@ def anchors(values: np.ndarray, rows: np.ndarray, size: int, gram: int) -> Ancho
     at = at[starts]
     new = np.flatnonzero(np.concatenate([[True], (at[1:] != at[:-1]) | (row[1:] != row[:-1])]))
     return Anchors(grams[at[new]], at[new], starts[new], starts[np.append(new[1:], len(starts)) - 1], row[new])
+
+
+def groups(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...]) -> Iterator[pa.Table]:
+    """Cut batches sorted by ``keys`` into one table for each key; only one key's rows are held."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        columns = [batch.column(k).to_numpy(zero_copy_only=False) for k in keys]
+        new = np.zeros(len(batch), bool)
+        for values in columns:
+            new[1:] |= values[1:] != values[:-1]
+        begins = [0, *np.flatnonzero(new).tolist(), len(batch)]
+        for a, b in zip(begins, begins[1:]):
+            key = tuple(values[a] for values in columns)
+            if held and key != last:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(a, b - a))
+            last = key
+    if held:
+        yield pa.Table.from_batches(held)
