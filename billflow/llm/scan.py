@@ -183,3 +183,17 @@ def groups(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...]) -> Iterator
             last = key
     if held:
         yield pa.Table.from_batches(held)
+
+
+def bundles(batches: Iterator[pa.RecordBatch], key: str, least: int) -> Iterator[pa.Table]:
+    """Tables of whole keys with about ``least`` bytes each, from batches sorted by ``key``."""
+    held: list[pa.Table] = []
+    size = 0
+    for group in groups(batches, (key,)):
+        held.append(group)
+        size += group.nbytes
+        if size >= least:
+            yield pa.concat_tables(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_tables(held)
