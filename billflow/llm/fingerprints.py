@@ -12,10 +12,11 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from billflow.llm import scan
 
@@ -85,17 +86,19 @@ def add_fingerprints(documents: DataFrame, columns: Mapping[str, str]) -> DataFr
     return rows.mapInArrow(add, StructType([*rows.schema.fields, *(StructField(c, StringType()) for c in columns)]))
 
 
-def containment(one: Column, other: Column) -> Column:
+@F.pandas_udf(DoubleType())
+def containment(one: pd.Series, other: pd.Series) -> pd.Series:
     """Share of the first fingerprint's different chunks, weighted by length, that the other has too (0 to 1).
 
     Two empty fingerprints give 1, an empty one and another 0, a null one null.
     """
 
-    def chunks(of: Column) -> Column:
-        return F.array_distinct(F.regexp_extract_all(of, F.lit(f"[0-9a-f]{{{CHUNK_DIGITS}}}"), F.lit(0)))
+    def share(a: str | None, b: str | None) -> float | None:
+        if a is None or b is None:
+            return None
+        if a == b or not a or not b:
+            return float(a == b)
+        own, others = (set(np.frombuffer(bytes.fromhex(x), ">u8").tolist()) for x in (a, b))
+        return sum(c & 0xFF for c in own & others) / sum(c & 0xFF for c in own)
 
-    def length(of: Column) -> Column:
-        return F.aggregate(of, F.lit(0.0), lambda n, c: n + F.conv(F.right(c, F.lit(2)), 16, 10).cast("double"))
-
-    shared = length(F.array_intersect(chunks(one), chunks(other))) / length(chunks(one))
-    return F.when(one == other, 1.0).when((one == "") | (other == ""), 0.0).otherwise(shared)
+    return pd.Series([share(a, b) for a, b in zip(one, other)], dtype="float64")
