@@ -1,12 +1,14 @@
 """Approximate profiles of invoice columns for very large tables.
 
 Quantiles use Spark's Greenwald-Khanna based ``percentile_approx`` and distinct
-counts HyperLogLog++ (``approx_count_distinct``); both merge partial sketches, so
+counts HyperLogLog sketches; both merge partial sketches, so
 a status holding a third of all rows is still summarised in parallel.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,8 +42,13 @@ def distinct_estimates(
     relative_sd: float = 0.01,
 ) -> DataFrame:
     """Per group: exact rows and estimated distinct organizations and invoice ids."""
+    registers = min(21, max(4, math.ceil(2 * math.log2(1.04 / relative_sd))))
+
+    def estimate(column: str):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(column, registers)).cast("double")
+
     return invoices.groupBy(group).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("organization_id", relative_sd).cast("double").alias("organizations_estimate"),
-        F.approx_count_distinct("invoice_id", relative_sd).cast("double").alias("invoices_estimate"),
+        estimate("organization_id").alias("organizations_estimate"),
+        estimate("invoice_id").alias("invoices_estimate"),
     )

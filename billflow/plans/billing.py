@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from billflow.functions.dates import as_date, in_date_range
 from billflow.operators import balance, checks, models, profiling
 from billflow.plans import publish
-from billflow.session import new_run_dir, work_root
+from billflow.session import lasting_dir, work_root
 from billflow.sources.catalog import table_pattern_scan as scan_by_pattern
 from billflow.sources.extract import sql_extract as run_sql
 from billflow.sources.tables import ensure_database, read_table, register_tables
@@ -327,7 +327,7 @@ def table_pattern_scan(
 
 def publish_invoices(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Replace the published invoices table with the invoice fact; return it read back."""
-    root = root or new_run_dir(spark, "published")
+    root = root or lasting_dir(spark, "published")
     return publish.publish_table(spark, invoice_fact(spark, tables_dir), root, "invoices")
 
 
@@ -335,7 +335,7 @@ def publish_organizations(
     spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None
 ) -> DataFrame:
     """Replace the published organizations table with the dimension at ``as_of``."""
-    root = root or new_run_dir(spark, "published")
+    root = root or lasting_dir(spark, "published")
     return publish.publish_table(spark, organization_dimension(spark, tables_dir, as_of), root, "organizations")
 
 
@@ -347,7 +347,7 @@ def gated_publish(
     database: str | None = None,
 ) -> DataFrame:
     """Write, check and publish both billing models; one row per gating check."""
-    root = root or new_run_dir(spark, "published")
+    root = root or lasting_dir(spark, "published")
     return publish.gated_publish(
         spark, billing_models(spark, tables_dir, as_of), checks.publish_billing_checks(), root, database
     )
@@ -365,7 +365,7 @@ def check_history(
     day = as_date(as_of)
     run_at = run_at or dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
     run_id = run_id or f"checks-{day.isoformat()}"
-    history_path = history_path or f"{new_run_dir(spark, 'check_history')}/history"
+    history_path = history_path or lasting_dir(spark, "check_history")
     results = check_suite(spark, tables_dir, as_of)
     return publish.append_check_history(results, history_path, run_id, run_at)
 
@@ -382,11 +382,11 @@ def daily_billing_refresh(
 
     Both models are built once and written as new versions; the gating checks run
     on the written files; the balance validation alerts but never blocks; both
-    tables switch together only when no error check fails; the declared check
-    results are appended to the check history.
+    tables switch together only when no error check fails; the results of all
+    checks are appended to the check history.
     """
     day = as_date(as_of)
-    root = root or new_run_dir(spark, "published")
+    root = root or lasting_dir(spark, "published")
     version = publish.new_version()
     gating = checks.publish_billing_checks()
     declared = checks.declared_billing_checks()
@@ -403,10 +403,9 @@ def daily_billing_refresh(
     written = {
         name: spark.read.parquet(publish.version_path(root, name, version)) for name in ("invoices", "organizations")
     }
-    declared_names = [c.name for c in declared]
     run_at = dt.datetime.now(dt.timezone.utc)
     publish.append_check_history(
-        results.where(F.col("check_name").isin(*declared_names)).drop("published"),
+        results.drop("published"),
         f"{root}/_check_history",
         f"daily-{version}",
         run_at,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from billflow.functions.dates import as_date, fiscal_quarter_start_of, shift_quarters
 from billflow.operators import checks, forecast, hierarchy
 from billflow.plans import publish
-from billflow.session import new_run_dir, work_root
+from billflow.session import lasting_dir, work_root
 from billflow.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2024, 11, 15)
@@ -213,7 +213,7 @@ def forecast_gated_publish(
     database: str | None = None,
 ) -> DataFrame:
     """Write the forecast outputs, check the written files, publish wide and long only when clean."""
-    root = root or new_run_dir(spark, "published")
+    root = root or lasting_dir(spark, "published")
     return publish.gated_publish(
         spark,
         forecast_models(spark, tables_dir, as_of),

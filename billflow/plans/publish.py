@@ -169,7 +169,7 @@ CHECK_HISTORY_SCHEMA = T.StructType(
 def append_check_history(results: DataFrame, history_path: str, run_id: str, run_at: dt.datetime) -> DataFrame:
     """Append a run's check results, tagged with run id and time, partitioned by run date.
 
-    Earlier runs' rows are never touched. Returns the rows of this run as stored.
+    Earlier rows are never touched, also those of an earlier run with the same id. Returns the rows appended.
     """
     if run_at.tzinfo is None:
         run_at = run_at.replace(tzinfo=dt.timezone.utc)
@@ -180,8 +180,7 @@ def append_check_history(results: DataFrame, history_path: str, run_id: str, run
         F.lit(run_at).cast("timestamp").alias("run_at"),
         *[F.col(f.name) for f in CHECK_RESULT_SCHEMA.fields],
     )
-    tagged.write.mode("append").partitionBy("run_date").parquet(history_path)
-    history = results.sparkSession.read.schema(CHECK_HISTORY_SCHEMA).parquet(history_path)
-    return history.where((F.col("run_date") == F.lit(run_date)) & (F.col("run_id") == run_id)).select(
-        *CHECK_HISTORY_SCHEMA.fieldNames()
-    )
+    spark = results.sparkSession
+    appended = spark.createDataFrame(tagged.collect(), CHECK_HISTORY_SCHEMA)  # a row for each check
+    appended.write.mode("append").partitionBy("run_date").parquet(history_path)
+    return appended

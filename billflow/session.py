@@ -3,13 +3,14 @@
 Jobs that write (published tables, check history, staged-load targets, streaming
 state) place their files under one shared folder. On a cluster that folder is the
 one the cluster names in ``spark.checkpoint.dir``; it must be reachable from every
-executor, so it is never a machine-local temporary folder. Only when no such folder
-is configured (a laptop, a test) does :func:`work_root` create one and register it
-as the checkpoint folder, so ``DataFrame.checkpoint`` works as well.
+executor, so it is never a machine-local temporary folder. Only a local session for which
+no such folder is configured (a laptop, a test) uses one in the machine's temporary folder.
 """
 
 from __future__ import annotations
 
+import getpass
+import os
 import tempfile
 import uuid
 
@@ -76,21 +77,26 @@ def build_session(
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for files that jobs write.
+    """The shared folder for files that jobs write, the same for every session with the same settings.
 
-    Uses the session's checkpoint folder (``spark.checkpoint.dir``). When none is
-    set, creates a temporary one and registers it, as a local run or test needs.
+    That is ``spark.checkpoint.dir``. When it is unset, a local session uses a folder of its user in the
+    machine's temporary folder; on a cluster executors could not share that, so there it is an error.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-    else:
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="billflow-"))
-    return sc.getCheckpointDir().rstrip("/")
+    root = sc.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = os.path.join(tempfile.gettempdir(), f"billflow-{getpass.getuser()}")
+        os.makedirs(root, exist_ok=True)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def lasting_dir(spark: SparkSession, purpose: str) -> str:
+    """A folder that later sessions find again, for published tables and histories."""
+    return f"{work_root(spark)}/{purpose}"
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:

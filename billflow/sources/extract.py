@@ -48,9 +48,9 @@ def jdbc_extract(
     props.setdefault("fetchsize", str(fetch_size))
     bounds_query = f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}) bounds"
     bounds = spark.read.jdbc(url, bounds_query, properties=props).first()
-    if bounds is None or bounds["lo"] is None:
+    if bounds is None or bounds[0] is None:
         return spark.read.jdbc(url, table, properties=props)
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
+    lo, hi = int(bounds[0]), int(bounds[1])
     return spark.read.jdbc(
         url,
         table,

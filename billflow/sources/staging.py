@@ -20,6 +20,8 @@ left in place for the operator to remove.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import re
 import uuid
 from functools import reduce
 
@@ -42,7 +44,6 @@ STAGED_COLUMNS = (
     "invoice_date",
     "memo",
 )
-STAGED_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in STAGED_COLUMNS])
 
 # Fields converted on load, in the order that decides a rejected line's reason.
 CONVERTED_FIELDS = (
@@ -80,37 +81,35 @@ GENERATIONS_SCHEMA = T.StructType(
     [T.StructField("generation", T.StringType()), T.StructField("created_at", T.TimestampType())]
 )
 
-# Reader options for staged CSV files: quoted fields may hold commas, doubled
-# quotes and line breaks; spaces are data; unreadable files are skipped and show
-# up in the audit as files that loaded nothing.
+# Reader options for staged CSV files, plain or compressed: quoted fields may hold commas,
+# doubled quotes and line breaks; spaces are data. A file that can't be read to its end fails the
+# load, which then takes the file again. The header is read as a line, to match columns by name.
 CSV_OPTIONS = {
-    "header": "true",
     "multiLine": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_malformed",
     "recursiveFileLookup": "true",
-    "pathGlobFilter": "*.csv",
-    "ignoreCorruptFiles": "true",
+    "pathGlobFilter": "*.{csv,csv.gz,csv.bz2}",
 }
+# Fields by place; a line with more or fewer of them is kept in ``_malformed``.
+FIELDS = tuple(f"_field{i}" for i in range(len(STAGED_COLUMNS)))
+STAGED_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in (*FIELDS, "_malformed")])
 
-
-def _location_path(location: str) -> str:
-    """The stage folder without scheme, as it appears inside ``_metadata.file_path``."""
-    path = location.rstrip("/")
-    if "://" in path:
-        path = path.split("://", 1)[1]
-        path = path[path.index("/"):] if "/" in path else path
-    elif path.startswith("file:"):
-        path = path[len("file:"):]
-    return path
+_SCHEME = "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 
 def relative_file_name(location: str) -> Column:
-    """The file's path relative to the stage folder, e.g. ``landing/.../batch_1.csv``."""
-    return F.substring_index(F.col("_metadata.file_path"), _location_path(location) + "/", -1)
+    """The file's path below the stage folder as given, e.g. ``landing/.../batch 1.csv``."""
+    folder = re.sub(_SCHEME, "", location).rstrip("/")
+    if not re.match(_SCHEME, location) and not folder.startswith("/"):
+        folder = os.path.abspath(folder)
+    path = F.regexp_replace("_metadata.file_path", _SCHEME, "")
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.substring(decoded, F.lit(len(folder) + 2), F.length(decoded))
 
 
 def _with_file_name(df: DataFrame, location: str) -> DataFrame:
@@ -118,27 +117,40 @@ def _with_file_name(df: DataFrame, location: str) -> DataFrame:
 
 
 def number_lines(df: DataFrame) -> DataFrame:
-    """Add ``line_no``: the line's position in its file, the header being line 1.
+    """Staged columns as text with ``line_no``, the line's position in its file, the header being line 1.
 
     A multi-line CSV file is never split, so each file is parsed whole, in order,
     inside one scan partition, where ``monotonically_increasing_id`` numbers rows
     consecutively. A line's number is therefore its row id minus the file's first
-    row id, plus 2. Only one row per file (its first id) is aggregated and joined
-    back, so no task has to gather or sort a whole file, however large.
+    row id, plus 1. Only one row per file, its header, is aggregated and joined back, so
+    no task has to gather or sort a whole file, however large. Each column is taken from the place
+    the file's own header gives it. ``malformed`` marks lines whose number of fields is wrong, and all
+    lines of a file whose header lacks a column.
     """
-    with_ids = df.withColumn("_row_id", F.monotonically_increasing_id())
-    firsts = with_ids.groupBy("file_name").agg(F.min("_row_id").alias("_first_id"))
+    fields = F.array(*FIELDS)
+    with_ids = df.select("file_name", fields.alias("_fields"), "_malformed", F.monotonically_increasing_id().alias("_row_id"))
+    headers = with_ids.groupBy("file_name").agg(
+        F.min("_row_id").alias("_first_id"),
+        F.transform(F.min_by("_fields", "_row_id"), lambda name: F.lower(F.trim(name))).alias("_header"),
+    )
+    places = {name: F.array_position("_header", name).cast("int") for name in STAGED_COLUMNS}
+    complete = F.forall(F.array(*map(F.lit, STAGED_COLUMNS)), lambda name: F.array_contains("_header", name))
     return (
-        with_ids.join(firsts, "file_name")
-        .withColumn("line_no", (F.col("_row_id") - F.col("_first_id") + 2).cast("bigint"))
-        .drop("_row_id", "_first_id")
+        with_ids.join(headers, "file_name")
+        .where(F.col("_row_id") > F.col("_first_id"))
+        .select(
+            "file_name",
+            (F.col("_row_id") - F.col("_first_id") + 1).cast("bigint").alias("line_no"),
+            *(F.get("_fields", place - 1).alias(name) for name, place in places.items()),
+            (F.col("_malformed").isNotNull() | ~F.coalesce(complete, F.lit(False))).alias("malformed"),
+        )
     )
 
 
 def read_stage_text(spark: SparkSession, location: str) -> DataFrame:
     """Every data line of every staged file as text, with ``file_name`` and ``line_no``."""
     raw = spark.read.schema(STAGED_TEXT_SCHEMA).options(**CSV_OPTIONS).csv(location)
-    return number_lines(_with_file_name(raw, location)).select("file_name", "line_no", *STAGED_COLUMNS)
+    return number_lines(_with_file_name(raw, location))
 
 
 def _blank_to_null(text: Column) -> Column:
@@ -146,7 +158,7 @@ def _blank_to_null(text: Column) -> Column:
 
 
 def convert_lines(text: DataFrame) -> DataFrame:
-    """Typed target columns plus ``reason``: the first field whose non-empty text fails."""
+    """Typed target columns plus ``reason``: ``columns`` for a malformed line, else the first field whose text fails."""
     converted = {name: parse(_blank_to_null(F.col(name))) for name, parse in CONVERTED_FIELDS}
     failures = [
         F.when(_blank_to_null(F.col(name)).isNotNull() & converted[name].isNull(), F.lit(name))
@@ -164,7 +176,7 @@ def convert_lines(text: DataFrame) -> DataFrame:
         _blank_to_null(F.col("currency")).alias("currency"),
         converted["invoice_date"].alias("invoice_date"),
         _blank_to_null(F.col("memo")).alias("memo"),
-        F.coalesce(*failures).alias("reason"),
+        F.coalesce(F.when(F.col("malformed"), F.lit("columns")), *failures).alias("reason"),
     )
 
 
@@ -313,7 +325,7 @@ def list_staged_files(spark: SparkSession, location: str) -> DataFrame:
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
+        .option("pathGlobFilter", CSV_OPTIONS["pathGlobFilter"])
         .load(location)
         .select("_metadata.file_path")
     )
@@ -324,7 +336,7 @@ def file_audit(spark: SparkSession, location: str, target: str) -> DataFrame:
     """Per staged file: lines, lines loaded, lines rejected, and whether it loaded nothing.
 
     Counts come from what was written to the target and its quarantine. Staged
-    files that gave no line at all (unreadable or empty) appear with zero lines.
+    files that gave no line at all appear with zero lines.
     """
     loaded = read_target(spark, target).groupBy("file_name").agg(F.count(F.lit(1)).alias("loaded"))
     rejected = read_quarantine(spark, target).groupBy("file_name").agg(F.count(F.lit(1)).alias("rejected"))
@@ -355,5 +367,5 @@ def infer_stage_schema(spark: SparkSession, location: str, file_format: str = "p
     if file_format == "parquet":
         return reader.option("mergeSchema", "true").parquet(location)
     if file_format == "csv":
-        return reader.options(**CSV_OPTIONS).option("inferSchema", "true").csv(location)
+        return reader.options(**CSV_OPTIONS).options(header="true", inferSchema="true").csv(location)
     return reader.format(file_format).load(location)

@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from billflow.operators import checks
 from billflow.operators.checks import ACCEPTED_STATUSES
 from billflow.plans import billing, publish
 
@@ -43,5 +44,7 @@ def test_clean_run_publishes_and_dirty_run_is_blocked(spark, sf0001):
     assert publish.read_published(spark, root, "invoices").count() == first["fact_rows"]
     assert publish.read_published(spark, root, "organizations").count() == first["dimension_rows"]
     history = spark.read.parquet(f"{root}/_check_history")
-    assert history.count() == 10
+    names = {c.name for c in checks.publish_billing_checks() + checks.declared_billing_checks()}
+    assert history.count() == 2 * len(names)
+    assert {r["check_name"] for r in history.select("check_name").distinct().collect()} == names
     assert history.select("run_id").distinct().count() == 2

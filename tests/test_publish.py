@@ -49,3 +49,5 @@ def test_check_history_appends_per_run(spark):
     history = spark.read.schema(publish.CHECK_HISTORY_SCHEMA).parquet(path)
     assert history.count() == 4
     assert history.where("run_id = 'run-1'").count() == 2
+    again = publish.append_check_history(results, path, "run-1", dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc))
+    assert again.count() == 2

@@ -6,10 +6,13 @@ The staged lines below, bad ones included, are made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import os
 import tempfile
 from decimal import Decimal
 
+import pytest
+
 from billflow.sources import staging
 
 HEADER = "invoice_id,transaction_id,organization_id,status,amount,payment_amount,currency,invoice_date,memo\n"
@@ -104,3 +107,53 @@ def test_inferred_schema_merges_parquet_files(spark):
     assert set(merged.columns) == {"id", "memo", "extra", "amount"}
     rows = {r["id"]: r for r in merged.collect()}
     assert rows[1]["extra"] is None and rows[2]["memo"] is None and rows[2]["amount"] == 3.5
+
+
+def test_columns_follow_the_header_and_names_stay_as_given(spark):
+    stage = os.path.join(tempfile.mkdtemp(prefix="stage-"), "landing")
+    swapped = HEADER.replace("amount,payment_amount", "payment_amount,amount")
+    path = os.path.join(stage, "in/landing/a b+c.csv")
+    os.makedirs(os.path.dirname(path))
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(swapped + "1,10,100,paid,5,7,USD,2024-01-02,\n")
+    row = staging.stage_scan(spark, stage).first()
+    assert (row["amount"], row["payment_amount"]) == (Decimal(7), Decimal(5))
+    assert row["file_name"] == "in/landing/a b+c.csv" and row["line_no"] == 2
+
+
+def test_compressed_files_load_and_lines_with_extra_fields_are_rejected(spark):
+    stage, target = tempfile.mkdtemp(prefix="stage-"), tempfile.mkdtemp(prefix="target-")
+    with gzip.open(os.path.join(stage, "a.csv.gz"), "wt", encoding="utf-8") as fh:
+        fh.write(HEADER + GOOD[0] + "2,10,100,paid,5,7,USD,2024-01-02,,surplus\n")
+    staging.load_new_files(spark, stage, target)
+    assert [r["invoice_id"] for r in staging.read_target(spark, target).collect()] == [1]
+    assert [(r["line_no"], r["reason"]) for r in staging.read_quarantine(spark, target).collect()] == [(3, "columns")]
+    assert staging.file_audit(spark, stage, target).first().asDict() == {
+        "file_name": "a.csv.gz", "lines": 2, "loaded": 1, "rejected": 1, "empty_load": False,
+    }
+
+
+def test_a_damaged_file_fails_the_load_and_loses_nothing(spark):
+    """One byte of a staged file is flipped, so that its checksum no longer fits, and restored later."""
+    stage, target = tempfile.mkdtemp(prefix="stage-"), tempfile.mkdtemp(prefix="target-")
+    lines = spark.range(20000).selectExpr(
+        "id invoice_id", "id transaction_id", "7 organization_id", "'paid' status", "'1.00' amount",
+        "'1.00' payment_amount", "'USD' currency", "'2024-01-02' invoice_date", "'note' memo",
+    )
+    lines.coalesce(1).write.option("header", True).mode("append").csv(stage)
+    path = next(os.path.join(stage, n) for n in os.listdir(stage) if n.endswith(".csv"))
+
+    def flip():
+        with open(path, "r+b") as fh:
+            fh.seek(os.path.getsize(path) // 2)
+            byte = fh.read(1)[0]
+            fh.seek(-1, os.SEEK_CUR)
+            fh.write(bytes([byte ^ 1]))
+
+    flip()
+    with pytest.raises(Exception):
+        staging.load_new_files(spark, stage, target)
+    flip()
+    staging.load_new_files(spark, stage, target)
+    loaded = staging.read_target(spark, target)
+    assert (loaded.count(), loaded.select("line_no").distinct().count()) == (20000, 20000)
