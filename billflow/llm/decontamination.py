@@ -28,7 +28,7 @@ from billflow.sources.tables import read_table
 WINDOW = 10
 #: Bytes of documents under one index, distance of the sampled suffix positions, and the most
 #: bytes of benchmark text sent to the tasks at once; a larger benchmark is searched in blocks.
-SHARD_BYTES, SAMPLING, BLOCK_BYTES = 8 << 20, 8, 32 << 20
+SHARD_BYTES, SAMPLING, BLOCK_BYTES = 2 << 20, 8, 32 << 20
 _GRAM = 3
 
 
@@ -141,6 +141,8 @@ class Hits(NamedTuple):
 
 def occurrences(words: scan.Words, wanted: list[Phrases]) -> list[Hits]:
     """All places where a phrase lies inside one text of a slice."""
+    if not wanted:
+        return []
     gram = min([_GRAM, *(group.words.shape[1] for group in wanted)])
     known = np.unique(np.concatenate([scan.windows(row, gram) for group in wanted for row in [joined(group.words)]]))
     starts, text = scan.spread(*scan.window_rows(words.rows, gram))
@@ -209,7 +211,7 @@ def find_passages(
 
     def search(wanted: list[Phrases], names: np.ndarray, again: bool):
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in scan.portions(batches):
                 given = batch.columns[: len(batch.columns) - again * len(kinds)]
                 count = np.zeros(len(batch), np.int64)
                 spans: list[list] = [[] for _ in count]
@@ -244,7 +246,7 @@ def cut_passages(found: DataFrame, text: str = "text") -> DataFrame:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in scan.portions(batches):
             at = batch.schema.get_field_index(text)
             texts = batch.column(at).to_pylist()
             for row, spans in enumerate(batch.column("hit_spans").to_pylist()):

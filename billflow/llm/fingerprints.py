@@ -79,7 +79,7 @@ def add_fingerprints(documents: DataFrame, columns: Mapping[str, str]) -> DataFr
     rows = documents.drop(*(new for new in columns if new not in columns.values()))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in scan.portions(batches):
             made = [pa.array(fingerprints(batch.column(batch.schema.get_field_index(c))), pa.string()) for c in columns.values()]
             yield pa.RecordBatch.from_arrays([*batch.columns, *made], [*batch.schema.names, *columns])
 

@@ -99,7 +99,7 @@ def identify(
                     level=LEVEL, dict_data=content, write_content_size=False, write_checksum=False, write_dict_id=False
                 )
             )
-        for batch in batches:
+        for batch in scan.portions(batches):
             column = batch.column(batch.schema.get_field_index(text))
             lettered = pc.fill_null(pc.match_substring_regex(column, r"\p{L}"), False).to_pylist()
             found = []

@@ -51,7 +51,7 @@ def sketches(documents: DataFrame) -> DataFrame:
     """(id, n_shingles, set_low, set_high, sketch) of rows (id, text); the set pair names the whole set."""
 
     def scan_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in scan.portions(batches):
             sets = [s for texts in scan.slices(batch.column("text")) for s in shingle_sets(texts)]
             with np.errstate(over="ignore"):
                 low = np.array([np.add.reduce(scan.mix(s)) for s in sets], np.uint64)

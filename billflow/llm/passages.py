@@ -147,7 +147,7 @@ def remove_repeats(
     anchors = spark.read.parquet(f"{folder}/anchors")
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in scan.portions(batches):
             asked, ids = batch.column("asked"), batch.column("id").to_numpy()
             for texts in scan.slices(batch.column("text")):
                 symbols = split(texts)
@@ -184,7 +184,7 @@ def remove_repeats(
     spans = settled.unionByName(matched).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in scan.portions(batches):
             spans = batch.column("spans")
             counts, removed, runs, kept = [], [], [], []
             for texts in scan.slices(batch.column("text")):

@@ -15,7 +15,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
+#: Bytes of a batch that a task works on at once.
+PORTION_BYTES = 4 << 20
 
 _SEED = np.random.Generator(np.random.PCG64(20240229))
 BYTE_VALUE = _SEED.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -59,6 +61,14 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
         row = end
 
 
+def portions(batches: Iterator[pa.RecordBatch], limit: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of rows of about ``limit`` bytes, so that results of a large batch don't pile up."""
+    for batch in batches:
+        rows = max(1, len(batch) * limit // max(1, batch.nbytes))
+        for begin in range(0, len(batch), rows):
+            yield batch.slice(begin, rows)
+
+
 def powers(base: int, n: int) -> np.ndarray:
     """``base`` to the power 0 to n - 1, modulo 2**64."""
     known = _powers[base]
