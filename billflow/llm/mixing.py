@@ -165,14 +165,15 @@ def pieces(placed: DataFrame, taken: DataFrame, block_tokens: int = BLOCK_TOKENS
     """Join slots with the documents in their blocks, by block number.
 
     Returns (shard, slot, source, id, size, start, first_token, n_tokens): which tokens of which document each
-    slot holds. Documents without tokens are in no block.
+    slot holds. Documents without tokens are in no block. Both sides grow with the corpus, which the planner
+    can't tell from the few rows that slots are drawn from, so the join is asked not to broadcast.
     """
     number = F.explode(F.sequence(F.floor(F.col("start") / block_tokens), F.floor((F.col("start") + F.col("size") - 1) / block_tokens)))
     parts = placed.where("size > 0").withColumn("number", number).withColumnRenamed("source", "of")
     low = F.greatest("start", F.col("number") * block_tokens)
     high = F.least(F.col("start") + F.col("size"), F.col("number") * block_tokens + F.col("tokens"))
     return (
-        taken.join(parts, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("number")))
+        taken.hint("merge").join(parts, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("number")))
         .select("shard", "slot", "source", "id", "size", "start", (low - F.col("start")).alias("first_token"), (high - low).alias("n_tokens"))
         .where("n_tokens > 0")
     )
