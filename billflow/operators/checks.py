@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -152,3 +152,9 @@ def publish_billing_checks() -> list[Check]:
         lambda d: unique(d, ["organization_id", "status"]),
     )
     return checks
+
+
+def project_record_checks() -> list[Check]:
+    """Checks on project records: id and code present and unique, type present."""
+    present = [Check(f"not_null_{c}", "projects", ERROR, partial(not_null, column=c)) for c in ("project_id", "project_code", "project_type")]
+    return present + [Check(f"unique_{c}", "projects", ERROR, partial(unique, columns=c)) for c in ("project_id", "project_code")]

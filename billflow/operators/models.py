@@ -9,9 +9,11 @@ to the grouped organization rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billflow.functions.dates import as_date
@@ -177,3 +179,22 @@ def late_invoice_loads(invoices: DataFrame, min_days: int = 20) -> DataFrame:
             F.sum("amount").alias("late_amount"),
         )
     )
+
+
+def receivables_aging(invoices: DataFrame, as_of, open_statuses: Sequence[str] = ("open", "pending")) -> DataFrame:
+    """What each organization owes per currency, by days since the invoices were issued.
+
+    ``invoices`` holds each invoice once. Amounts are net of payments; credit notes keep their sign.
+    """
+    due = F.col("amount") - F.coalesce("payment_amount", F.lit(0))
+    age = F.datediff(F.lit(as_of).cast("date"), "invoice_date")
+    spans = {"due_0_30": age <= 30, "due_31_60": age.between(31, 60), "due_61_90": age.between(61, 90), "due_over_90": age > 90}
+
+    def total(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, due)), F.lit(0)).cast("decimal(38,2)")
+
+    return (
+        invoices.where(F.col("status").isin(*open_statuses))
+        .groupBy("organization_id", "currency")
+        .agg(F.count("*").alias("invoices"), *(total(c).alias(n) for n, c in spans.items()), total(F.lit(True)).alias("due_total"))
+    )

@@ -80,6 +80,11 @@ def invoice_fact_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.invoice_fact(invoice_current(spark, tables_dir))
 
 
+def receivables_aging(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Unpaid amounts per organization and currency by age, each invoice as of its latest load."""
+    return models.receivables_aging(invoice_current(spark, tables_dir), as_date(as_of))
+
+
 def invoice_fact_by_period(
     spark: SparkSession, tables_dir: str, start=PERIOD_START, end=PERIOD_END
 ) -> DataFrame:

@@ -40,6 +40,18 @@ FROM ({INVOICE_CURRENT}) c
 GROUP BY organization_id, status
 """
 
+RECEIVABLES_AGING = f"""
+SELECT organization_id, currency, COUNT(*) AS invoices,
+       CAST(COALESCE(SUM(due) FILTER (age <= 30), 0) AS DECIMAL(38,2)) AS due_0_30,
+       CAST(COALESCE(SUM(due) FILTER (age BETWEEN 31 AND 60), 0) AS DECIMAL(38,2)) AS due_31_60,
+       CAST(COALESCE(SUM(due) FILTER (age BETWEEN 61 AND 90), 0) AS DECIMAL(38,2)) AS due_61_90,
+       CAST(COALESCE(SUM(due) FILTER (age > 90), 0) AS DECIMAL(38,2)) AS due_over_90,
+       CAST(COALESCE(SUM(due), 0) AS DECIMAL(38,2)) AS due_total
+FROM (SELECT *, amount - COALESCE(payment_amount, 0) AS due, DATE '2025-01-01' - invoice_date AS age
+      FROM ({INVOICE_CURRENT}) c WHERE status IN ('open', 'pending')) u
+GROUP BY organization_id, currency
+"""
+
 DATE_RANGE_FILTER = """
 SELECT * FROM invoices
 WHERE loaded_at BETWEEN TIMESTAMPTZ '2024-01-01 00:00:00+00' AND TIMESTAMPTZ '2024-01-31 00:00:00+00'

@@ -205,6 +205,11 @@ def forecast_check_suite(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_
     return checks.run_checks(built, forecast_checks())
 
 
+def project_record_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures and status of the five checks on project records."""
+    return checks.run_checks({"projects": read_table(spark, tables_dir, "projects")}, checks.project_record_checks())
+
+
 def forecast_gated_publish(
     spark: SparkSession,
     tables_dir: str,

@@ -255,3 +255,18 @@ SELECT check_name, model, severity, CAST(failures AS BIGINT) AS failures,
 FROM counts
 """
 )
+
+PROJECT_RECORD_CHECKS = """
+WITH counts AS (
+  SELECT 'not_null_project_id' AS check_name, COUNT(*) AS failures FROM projects WHERE project_id IS NULL
+  UNION ALL SELECT 'not_null_project_code', COUNT(*) FROM projects WHERE project_code IS NULL
+  UNION ALL SELECT 'not_null_project_type', COUNT(*) FROM projects WHERE project_type IS NULL
+  UNION ALL SELECT 'unique_project_id', COUNT(*) FROM
+    (SELECT project_id FROM projects WHERE project_id IS NOT NULL GROUP BY project_id HAVING COUNT(*) > 1) i
+  UNION ALL SELECT 'unique_project_code', COUNT(*) FROM
+    (SELECT project_code FROM projects WHERE project_code IS NOT NULL GROUP BY project_code HAVING COUNT(*) > 1) c
+)
+SELECT check_name, 'projects' AS model, 'error' AS severity, failures,
+       CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM counts
+"""

@@ -90,7 +90,7 @@ def maintain_table(
 
 
 def invoice_fact_stream(
-    spark: SparkSession, landing: str, root: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, landing: str, root: str, max_files_per_trigger: int | None = 1000
 ) -> StreamingQuery:
     """Maintain the invoice fact over invoice files arriving in ``landing``."""
     invoices = _read_landing(spark, landing, INVOICE_SCHEMA, max_files_per_trigger)
@@ -102,7 +102,7 @@ def balance_report_stream(
     landing: str,
     root: str,
     threshold=balance.DEFAULT_THRESHOLD,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = 1000,
 ) -> StreamingQuery:
     """Maintain the balance report; totals live in the stream state, labels are computed per batch."""
     invoices = _read_landing(spark, landing, INVOICE_SCHEMA, max_files_per_trigger)
@@ -119,7 +119,7 @@ def quarterly_totals_stream(
     landing: str,
     root: str,
     as_of: dt.date | str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = 1000,
 ) -> StreamingQuery:
     """Maintain per-project quarterly totals over entry files arriving in ``landing``."""
     entries = _read_landing(spark, landing, ENTRY_SCHEMA, max_files_per_trigger)

@@ -52,3 +52,12 @@ def test_run_checks_summarises_pass_warn_and_fail(spark):
     ]
     got = {r["check_name"]: (r["failures"], r["status"]) for r in checks.run_checks({"m": df}, suite).collect()}
     assert got == {"positive": (1, "warn"), "at_most_one": (1, "fail"), "ids_present": (0, "pass")}
+
+
+def test_project_record_checks_pass_and_fail(spark):
+    columns = "project_id long, project_code string, project_type string"
+    good = spark.createDataFrame([(1, "a", "x"), (2, "A", "")], columns)
+    bad = spark.createDataFrame([(1, "a", None), (1, "a", "x"), (None, None, "x")], columns)
+    for projects, failures in ((good, 0), (bad, 1)):
+        found = checks.run_checks({"projects": projects}, checks.project_record_checks()).collect()
+        assert [r["failures"] for r in found] == [failures] * 5

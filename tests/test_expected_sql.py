@@ -37,6 +37,8 @@ CASES = {
     "check_not_less_than_zero": (billing.check_not_less_than_zero, billing_sql.CHECK_NOT_LESS_THAN_ZERO),
     "check_date_format": (billing.check_date_format, billing_sql.CHECK_DATE_FORMAT),
     "check_country_code_format": (billing.check_country_code_format, billing_sql.CHECK_COUNTRY_CODE_FORMAT),
+    "receivables_aging": (billing.receivables_aging, billing_sql.RECEIVABLES_AGING),
+    "project_record_checks": (forecast.project_record_checks, forecast_sql.PROJECT_RECORD_CHECKS),
     "late_invoice_loads": (billing.late_invoice_loads, billing_sql.LATE_INVOICE_LOADS),
     "check_suite": (billing.check_suite, billing_sql.CHECK_SUITE),
     "gated_publish": (billing.gated_publish, billing_sql.GATED_PUBLISH),

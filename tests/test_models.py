@@ -129,3 +129,13 @@ def test_late_loads_use_the_utc_load_day(spark):
                                            "loaded_at timestamp, amount decimal(18,2)")
     got = {(r[0], r[1]): tuple(r[2:]) for r in models.late_invoice_loads(invoices, 20).collect()}
     assert got == {(7, d("2024-01-01")): (2, 52, Decimal("6.00")), (None, d("2024-02-01")): (1, 60, Decimal("1.00"))}
+
+
+def test_receivables_aging_by_hand(spark):
+    rows = [(1, "open", 100, 40, 0), (1, "pending", 10, None, 31), (1, "open", -5, None, 90), (1, "paid", 7, None, 5), (1, "open", None, 3, 400)]
+    invoices = spark.createDataFrame(rows, "organization_id long, status string, amount int, payment_amount int, age int").selectExpr(
+        "organization_id", "'USD' currency", "status", "cast(amount as decimal(18,2)) amount",
+        "cast(payment_amount as decimal(18,2)) payment_amount", "date_sub(date'2025-01-01', age) invoice_date",
+    )
+    row = models.receivables_aging(invoices, "2025-01-01").first()
+    assert [int(x) for x in row[2:]] == [4, 60, 10, -5, 0, 65]
