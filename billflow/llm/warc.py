@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import pandas as pd
 import pyarrow.fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from billflow.session import new_run_dir
@@ -70,16 +70,20 @@ def write_archive(
     rows = pages.select(
         F.col(page_id).cast("long").alias("page_id"), F.col(url).alias("url"), F.coalesce(F.col(html), F.lit("")).alias("html")
     ).withColumn("same", F.sha1("html"))
-    shared = (
-        rows.where(F.octet_length("html") >= least_shared).groupBy("same")
-        .agg(F.max("page_id").alias("newest"), F.count("*").alias("uses")).where("uses > 1").drop("uses")
+    # Who revisits whom is settled on ids and digests alone. The answers then travel with the pages to their
+    # range, where they come before the pages they are about, so each text is shuffled once.
+    keys = rows.where(F.octet_length("html") >= least_shared).select("page_id", "same")
+    shared = keys.groupBy("same").agg(F.max("page_id").alias("newest"), F.count("*").alias("uses")).where("uses > 1")
+    revisits = keys.join(shared, "same").where("page_id is null or page_id < newest").select(
+        "page_id", "same", F.col("newest").alias("refers_to"), F.lit(0).alias("is_page")
     )
-    older = F.col("page_id").isNull() | (F.col("page_id") < F.col("newest"))
-    joined = rows.join(shared, "same", "left").withColumn("refers_to", F.when(older, F.col("newest")))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    alike = Window.partitionBy("page_id", "same").orderBy("is_page", "url").rowsBetween(Window.unboundedPreceding, 0)
     ordered = (
-        joined.select("page_id", "url", "html", "refers_to")
-        .repartitionByRange(parts, "page_id").sortWithinPartitions("page_id", "url", "html")
+        rows.withColumn("is_page", F.lit(1)).unionByName(revisits, allowMissingColumns=True)
+        .repartitionByRange(parts, "page_id", "same")
+        .withColumn("refers_to", F.max("refers_to").over(alike))
+        .where("is_page = 1").select("page_id", "url", "html", "refers_to")
     )
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
