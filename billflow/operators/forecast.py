@@ -326,3 +326,105 @@ def geo_quarterly_usd(
         F.sum("hours").cast(MONEY).alias("billable_hours"),
         F.sum(usd).alias("billable_revenue_usd"),
     )
+
+
+def reporting_sums(projects: DataFrame, entries: DataFrame, as_of: dt.date | str, child_types=ROLLUP_CHILD_TYPES) -> DataFrame:
+    """Hours and USD amounts per reporting project and fiscal quarter, roll-up children on their parent.
+
+    Actual hours of a parent with children are the children's approved ones; a project that stands alone
+    counts all of its own. ``hours`` and ``revenue`` hold billable actuals up to the week of ``as_of`` and forecasts
+    from it on, ``forecast_*`` the forecast part. Entries are summed per project and quarter before they meet
+    the projects. Each of the nine quarters around ``as_of`` has a row for every reporting project; ``expenses`` and
+    ``deferred`` hold all entries. An amount without a usable base rate is left out.
+    """
+    kind, counted = F.col("kind"), is_billable_to_date(as_of)
+    parts = {
+        "actual": counted & (kind == "actual"),
+        "approved": counted & (kind == "actual") & (F.col("approved") == F.lit(True)),
+        "forecast": counted & (kind == "forecast"),
+        "hard": counted & (kind == "forecast") & (F.col("booking") == "hard"),
+    }
+    per_project = (
+        entries.withColumn("quarter_start", fiscal_quarter_start(F.col("work_date")))
+        .where("quarter_start is not null")
+        .groupBy("project_id", "quarter_start")
+        .agg(
+            *[_sum_where(cond, value).alias(f"{part}_{value}") for part, cond in parts.items() for value in ("hours", "revenue")],
+            _sum_where(F.lit(True), "expenses").alias("expenses"),
+            _sum_where(F.lit(True), "deferred_revenue").alias("deferred"),
+        )
+    )
+    members = parent_attributes(projects, child_types).join(projects.select("project_id", "base_rate"), "project_id")
+    members = members.withColumn("is_child", F.col("project_id") != F.col("parent_child_key"))
+    quarters = F.explode(F.array(*[F.lit(day) for _, day in wide_quarters(as_of)]))
+    grid = members.groupBy("parent_child_key").agg(F.max("is_child").alias("has_children")).withColumn("quarter_start", quarters)
+
+    def usd(amount: str) -> Column:
+        return F.when(F.col("base_rate") != 0, F.col(amount).cast("double") / F.col("base_rate").cast("double"))
+
+    child, money = F.col("is_child"), ("forecast_revenue", "hard_revenue", "expenses", "deferred")
+    sums = members.join(per_project, "project_id").groupBy("parent_child_key", "quarter_start").agg(
+        F.sum("actual_hours").alias("own_hours"),
+        F.sum(F.when(child, F.col("approved_hours"))).alias("child_hours"),
+        F.sum("forecast_hours").alias("forecast_hours"),
+        F.sum(usd("actual_revenue")).alias("own_revenue"),
+        F.sum(F.when(child, usd("approved_revenue"))).alias("child_revenue"),
+        *[F.sum(usd(name)).alias(name) for name in money],
+    )
+    whole = Window.partitionBy("parent_child_key")
+    rows = (
+        sums.unionByName(grid, allowMissingColumns=True)
+        .groupBy("parent_child_key", "quarter_start")
+        .agg(F.max("has_children").alias("has_children"), *[F.max(c).alias(c) for c in sums.columns[2:]])
+        .withColumn("has_children", F.max("has_children").over(whole))
+        .na.fill(0, [c for c in sums.columns[2:]])
+    )
+
+    def with_actuals(value: str) -> Column:
+        actual = F.when(F.col("has_children"), F.col(f"child_{value}")).otherwise(F.col(f"own_{value}"))
+        return (actual + F.col(f"forecast_{value}")).alias(value)
+
+    return rows.select(
+        "parent_child_key", "quarter_start", with_actuals("hours"), with_actuals("revenue"), "forecast_hours", *money
+    )
+
+
+def parent_completion(sums: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Completion and USD amounts of each reporting project in the nine quarters around ``as_of``, from its sums."""
+    whole = Window.partitionBy("parent_child_key")
+    to_date = whole.orderBy("quarter_start").rowsBetween(Window.unboundedPreceding, 0)
+    running, total = F.col("running_hours"), F.col("eac_hours")
+    return (
+        sums.withColumn("running_hours", F.sum("hours").over(to_date).cast(RUNNING))
+        .withColumn("eac_hours", F.sum("hours").over(whole).cast(MONEY))
+        .withColumn("running_deferred_usd", F.sum("deferred").over(to_date))
+        .where(F.col("quarter_start").isin(*[day for _, day in wide_quarters(as_of)]))
+        .select(
+            "parent_child_key",
+            "quarter_start",
+            F.col("hours").cast(MONEY).alias("billable_hours"),
+            "running_hours",
+            "eac_hours",
+            F.when(total != 0, running.cast("double") / total.cast("double")).alias("percent_complete"),
+            F.col("revenue").alias("revenue_usd"),
+            F.col("expenses").alias("expenses_usd"),
+            F.col("deferred").alias("deferred_usd"),
+            "running_deferred_usd",
+        )
+    )
+
+
+def revenue_outlook(sums: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """USD revenue still to come per reporting project: in the quarter of ``as_of`` and after it."""
+    current = F.lit(fiscal_quarter_start_of(as_of))
+    now, later = F.col("quarter_start") == current, F.col("quarter_start") > current
+
+    def total(when: Column, value: str, name: str) -> Column:
+        return F.coalesce(F.sum(F.when(when, F.col(value))), F.lit(0.0)).alias(name)
+
+    return sums.groupBy("parent_child_key").agg(
+        total(now, "deferred", "deferred_usd"),
+        total(now, "forecast_revenue", "remaining_usd"),
+        total(now, "hard_revenue", "remaining_hard_usd"),
+        total(later, "forecast_revenue", "future_usd"),
+    )

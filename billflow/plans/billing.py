@@ -144,6 +144,15 @@ def balance_report(spark: SparkSession, tables_dir: str, threshold=balance.DEFAU
     return balance.balance_report(balance_totals(spark, tables_dir), threshold)
 
 
+PREVIOUS_RUN = dt.datetime(2024, 12, 1, 8, tzinfo=dt.timezone.utc)
+CURRENT_RUN = dt.datetime(2025, 1, 1, 8, tzinfo=dt.timezone.utc)
+
+
+def balance_change_between_runs(spark: SparkSession, tables_dir: str, previous=PREVIOUS_RUN, current=CURRENT_RUN) -> DataFrame:
+    """Organizations whose balance moved by more than half between two runs."""
+    return balance.balance_changes(_invoices(spark, tables_dir), previous, current)
+
+
 def balance_report_by_period(
     spark: SparkSession,
     tables_dir: str,

@@ -293,3 +293,25 @@ FROM (SELECT *, DATEDIFF('day', invoice_date, CAST(timezone('UTC', loaded_at) AS
 WHERE delay >= 20
 GROUP BY organization_id, date_trunc('month', invoice_date)
 """
+
+# Each invoice's latest load by a run, signed by the side of its status.
+_KNOWN = """
+SELECT organization_id, CASE WHEN status IN ('refunded', 'failed', 'open', 'credited', 'cancelled') THEN amount
+                             WHEN status IN ('paid', 'processing') THEN -amount END AS amount
+FROM (SELECT *, row_number() OVER (PARTITION BY invoice_id ORDER BY loaded_at DESC) AS version_rank
+      FROM invoices WHERE loaded_at <= TIMESTAMPTZ '{run}') v
+WHERE version_rank = 1
+"""
+
+BALANCE_CHANGE_BETWEEN_RUNS = f"""
+WITH balances AS (
+  SELECT organization_id, COALESCE(SUM(p), 0) AS previous_balance, COALESCE(SUM(c), 0) AS current_balance
+  FROM (SELECT organization_id, amount AS p, NULL AS c FROM ({_KNOWN.format(run="2024-12-01 08:00:00+00")}) a
+        UNION ALL SELECT organization_id, NULL, amount FROM ({_KNOWN.format(run="2025-01-01 08:00:00+00")}) b) s
+  GROUP BY organization_id
+)
+SELECT organization_id, CAST(previous_balance AS DECIMAL(38,2)) AS previous_balance,
+       CAST(current_balance AS DECIMAL(38,2)) AS current_balance,
+       CAST(current_balance - previous_balance AS DECIMAL(38,2)) AS balance_change
+FROM balances WHERE 2 * abs(current_balance - previous_balance) > abs(previous_balance)
+"""

@@ -86,6 +86,18 @@ def forecast_parent_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.parent_rollup(_projects(spark, tables_dir), _entries(spark, tables_dir))
 
 
+def forecast_parent_completion(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Completion, revenue, expenses and deferred revenue per reporting project and quarter, children on their parent."""
+    sums = forecast.reporting_sums(_projects(spark, tables_dir), _entries(spark, tables_dir), as_of)
+    return forecast.parent_completion(sums, as_of)
+
+
+def forecast_revenue_outlook(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Revenue still to come per reporting project in USD: this quarter's, its hard-booked part, and all later."""
+    sums = forecast.reporting_sums(_projects(spark, tables_dir), _entries(spark, tables_dir), as_of)
+    return forecast.revenue_outlook(sums, as_of)
+
+
 def forecast_usd_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly rate per project in contract currency and USD."""
     return forecast.usd_rates(_projects(spark, tables_dir))

@@ -270,3 +270,61 @@ SELECT check_name, 'projects' AS model, 'error' AS severity, failures,
        CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
 FROM counts
 """
+
+# Entries with the project they are reported on; ``counted`` follows the rule for parents with and without children.
+_REPORTED = f"""
+WITH members AS (
+  SELECT a.project_id, a.parent_child_key AS key, p.base_rate,
+         bool_or(a.project_id <> a.parent_child_key) OVER (PARTITION BY a.parent_child_key) AS has_children
+  FROM ({FORECAST_PARENT_ATTRIBUTES}) a JOIN projects p ON p.project_id = a.project_id
+),
+reported AS (
+  SELECT m.key, {_QUARTER} AS quarter_start, e.kind, e.booking, e.hours,
+         CAST(e.revenue AS DOUBLE) / NULLIF(m.base_rate, 0) AS revenue,
+         CAST(e.expenses AS DOUBLE) / NULLIF(m.base_rate, 0) AS expenses,
+         CAST(e.deferred_revenue AS DOUBLE) / NULLIF(m.base_rate, 0) AS deferred,
+         COALESCE(({_BILLABLE}) AND (e.kind = 'forecast' OR NOT m.has_children
+                                     OR (e.approved AND m.project_id <> m.key)), FALSE) AS counted
+  FROM members m JOIN project_entries e ON e.project_id = m.project_id
+)
+"""
+
+FORECAST_PARENT_COMPLETION = (
+    _REPORTED
+    + f"""
+, grid AS (
+  SELECT key, quarter FROM (SELECT DISTINCT key FROM members) k, (VALUES {', '.join(f"(DATE '{d}')" for _, d in _WIDE)}) q(quarter)
+),
+sums AS (
+  SELECT g.key, g.quarter,
+         COALESCE(SUM(hours) FILTER (WHERE counted AND quarter_start = quarter), 0) AS billable_hours,
+         COALESCE(SUM(hours) FILTER (WHERE counted AND quarter_start <= quarter), 0) AS running_hours,
+         COALESCE(SUM(hours) FILTER (WHERE counted), 0) AS eac_hours,
+         COALESCE(SUM(revenue) FILTER (WHERE counted AND quarter_start = quarter), 0) AS revenue_usd,
+         COALESCE(SUM(expenses) FILTER (WHERE quarter_start = quarter), 0) AS expenses_usd,
+         COALESCE(SUM(deferred) FILTER (WHERE quarter_start = quarter), 0) AS deferred_usd,
+         COALESCE(SUM(deferred) FILTER (WHERE quarter_start <= quarter), 0) AS running_deferred_usd
+  FROM grid g LEFT JOIN reported r ON r.key = g.key
+  GROUP BY g.key, g.quarter
+)
+SELECT key AS parent_child_key, quarter AS quarter_start, CAST(billable_hours AS DECIMAL(28,2)) AS billable_hours,
+       CAST(running_hours AS DECIMAL(38,2)) AS running_hours, CAST(eac_hours AS DECIMAL(28,2)) AS eac_hours,
+       CAST(running_hours AS DOUBLE) / NULLIF(CAST(eac_hours AS DOUBLE), 0) AS percent_complete,
+       revenue_usd, expenses_usd, deferred_usd, running_deferred_usd
+FROM sums
+"""
+)
+
+FORECAST_REVENUE_OUTLOOK = (
+    _REPORTED
+    + """
+SELECT k.key AS parent_child_key,
+       COALESCE(SUM(deferred) FILTER (WHERE quarter_start = DATE '2024-11-01'), 0) AS deferred_usd,
+       COALESCE(SUM(revenue) FILTER (WHERE counted AND kind = 'forecast' AND quarter_start = DATE '2024-11-01'), 0) AS remaining_usd,
+       COALESCE(SUM(revenue) FILTER (WHERE counted AND kind = 'forecast' AND booking = 'hard'
+                                     AND quarter_start = DATE '2024-11-01'), 0) AS remaining_hard_usd,
+       COALESCE(SUM(revenue) FILTER (WHERE counted AND kind = 'forecast' AND quarter_start > DATE '2024-11-01'), 0) AS future_usd
+FROM (SELECT DISTINCT key FROM members) k LEFT JOIN reported r ON r.key = k.key
+GROUP BY k.key
+"""
+)

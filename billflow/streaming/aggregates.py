@@ -1,27 +1,38 @@
-"""Streaming versions of the invoice fact, the balance report and quarterly project totals.
+"""Streaming versions of the invoice fact, the balance totals and quarterly project totals.
 
-Rows arrive as Parquet files in a landing folder. A Structured Streaming query
-aggregates them into state kept in the query's checkpoint; every micro-batch
-writes the complete current result as a new version of a published table and
-switches the table to it (see ``billflow.plans.publish``). The version is named
-after the batch id, so a batch replayed after a failure rewrites the same
-version: a restart from the checkpoint neither loses nor double-counts a row.
+Rows arrive as Parquet files in a landing folder. Each micro-batch is summed by itself, and its sums are
+written to a folder of their own; a record in ``{table}/batches`` then makes them count. Readers add up the
+sums of all batches. Every fiftieth batch also takes in the sums before it, so a read never opens more than fifty
+folders and no other batch touches the rest of the table. A batch that is replayed after a failure
+is recorded twice and counted once, and the files that readers may have open are never overwritten.
 
-The aggregates are sums, which do not depend on arrival order, so late rows are
-simply added to their group; no watermark drops them.
+Sums do not depend on arrival order, so late rows are simply added to their group; no watermark drops
+them and the query keeps no state but the names of the files it has read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from billflow.operators import balance, forecast, models
-from billflow.plans import publish
+
+#: What each table is summed by.
+KEYS = {
+    "invoice_fact": ("organization_id", "status"),
+    "balance_totals": ("organization_id",),
+    "forecast_quarterly_totals": ("project_id", "quarter_start"),
+}
+#: Every so many batches, one takes in the sums of all before it.
+MERGE_EVERY = 50
+BATCHES_SCHEMA = "batch_id bigint, merged boolean, path string"
 
 INVOICE_SCHEMA = T.StructType(
     [
@@ -62,29 +73,50 @@ def _read_landing(spark: SparkSession, landing: str, schema: T.StructType, max_f
     return reader.parquet(landing)
 
 
+def add_up(sums: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """One row per key from the sums of several batches, each column in its own type."""
+    values = [field for field in sums.schema.fields if field.name not in keys]
+    return sums.groupBy(*keys).agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in values])
+
+
+def record_batch(spark: SparkSession, base: str, batch_id: int, merged: bool, path: str) -> None:
+    """Make the sums in ``path`` count as those of a batch."""
+    row = spark.createDataFrame([(batch_id, merged, path)], BATCHES_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(f"{base}/batches")
+
+
+def recorded_sums(spark: SparkSession, base: str, before: int | None = None) -> DataFrame | None:
+    """Sums of the recorded batches (those with a smaller id than ``before``), or None without any."""
+    try:
+        batches = spark.read.schema(BATCHES_SCHEMA).parquet(f"{base}/batches")
+    except AnalysisException:
+        return None
+    if before is not None:
+        batches = batches.where(F.col("batch_id") < before)
+    last = batches.where("merged").agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    since = batches.where(F.col("batch_id") >= last).groupBy("batch_id").agg(F.max("path").alias("path"))
+    return spark.read.parquet(*[row["path"] for row in since.collect()])
+
+
 def maintain_table(
-    aggregate: DataFrame,
-    root: str,
-    table: str,
-    finish: Callable[[DataFrame], DataFrame] = lambda df: df,
-    available_now: bool = True,
+    rows: DataFrame, root: str, table: str, sums: Callable[[DataFrame], DataFrame], available_now: bool = True
 ) -> StreamingQuery:
-    """Keep ``table`` under ``root`` equal to the streaming ``aggregate``.
-
-    ``finish`` turns the complete aggregate into the table's rows (for example
-    labels computed from totals). The checkpoint sits beside the table.
-    """
+    """Keep ``table`` under ``root`` equal to ``sums`` of all streaming ``rows``. The checkpoint sits beside the table."""
+    base = f"{root.rstrip('/')}/{table}"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        version = f"batch-{batch_id:012d}"
-        finish(batch).write.mode("overwrite").parquet(publish.version_path(root, table, version))
-        publish.switch_published(batch.sparkSession, root, [table], version)
-
-    writer = (
-        aggregate.writeStream.outputMode("complete")
-        .foreachBatch(write)
-        .option("checkpointLocation", f"{root.rstrip('/')}/{table}/_checkpoint")
-    )
+        spark, new = batch.sparkSession, sums(batch)
+        merged = batch_id % MERGE_EVERY == 0
+        held = recorded_sums(spark, base, before=batch_id) if merged else None
+        if held is not None:
+            new = add_up(held.unionByName(new), KEYS[table])
+        path = f"{base}/sums/{batch_id:012d}-{uuid.uuid4().hex}"
+        new.write.parquet(path)
+        record_batch(spark, base, batch_id, merged, path)
+
+    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", f"{base}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -92,26 +124,17 @@ def maintain_table(
 def invoice_fact_stream(
     spark: SparkSession, landing: str, root: str, max_files_per_trigger: int | None = 1000
 ) -> StreamingQuery:
-    """Maintain the invoice fact over invoice files arriving in ``landing``."""
+    """Maintain ``invoice_fact`` over invoice files arriving in ``landing``."""
     invoices = _read_landing(spark, landing, INVOICE_SCHEMA, max_files_per_trigger)
-    return maintain_table(models.invoice_fact(invoices), root, "invoice_fact")
+    return maintain_table(invoices, root, "invoice_fact", models.invoice_fact)
 
 
-def balance_report_stream(
-    spark: SparkSession,
-    landing: str,
-    root: str,
-    threshold=balance.DEFAULT_THRESHOLD,
-    max_files_per_trigger: int | None = 1000,
+def balance_totals_stream(
+    spark: SparkSession, landing: str, root: str, max_files_per_trigger: int | None = 1000
 ) -> StreamingQuery:
-    """Maintain the balance report; totals live in the stream state, labels are computed per batch."""
+    """Maintain ``balance_totals``, from which :func:`current_balance_report` takes its labels."""
     invoices = _read_landing(spark, landing, INVOICE_SCHEMA, max_files_per_trigger)
-    return maintain_table(
-        balance.balance_totals(invoices),
-        root,
-        "balance_report",
-        finish=lambda totals: balance.balance_report(totals, threshold),
-    )
+    return maintain_table(invoices, root, "balance_totals", balance.balance_totals)
 
 
 def quarterly_totals_stream(
@@ -121,9 +144,11 @@ def quarterly_totals_stream(
     as_of: dt.date | str,
     max_files_per_trigger: int | None = 1000,
 ) -> StreamingQuery:
-    """Maintain per-project quarterly totals over entry files arriving in ``landing``."""
+    """Maintain ``forecast_quarterly_totals`` over entry files arriving in ``landing``."""
     entries = _read_landing(spark, landing, ENTRY_SCHEMA, max_files_per_trigger)
-    return maintain_table(forecast.quarterly_totals(entries, as_of), root, "forecast_quarterly_totals")
+    return maintain_table(
+        entries, root, "forecast_quarterly_totals", lambda batch: forecast.quarterly_totals(batch, as_of)
+    )
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
@@ -134,5 +159,12 @@ def run_until_caught_up(query: StreamingQuery) -> None:
 
 
 def current_table(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    """The latest complete result written by a maintained table, or None before the first batch."""
-    return publish.read_published(spark, root, table)
+    """A maintained table as of its latest batch, or None before the first."""
+    sums = recorded_sums(spark, f"{root.rstrip('/')}/{table}")
+    return None if sums is None else add_up(sums, KEYS[table])
+
+
+def current_balance_report(spark: SparkSession, root: str, threshold=balance.DEFAULT_THRESHOLD) -> DataFrame | None:
+    """The balance report over the maintained totals, or None before the first batch."""
+    totals = current_table(spark, root, "balance_totals")
+    return None if totals is None else balance.balance_report(totals, threshold)

@@ -58,6 +58,9 @@ CASES = {
     "check_sum_matches": (forecast.check_sum_matches, forecast_sql.CHECK_SUM_MATCHES),
     "forecast_parent_attributes": (forecast.forecast_parent_attributes, forecast_sql.FORECAST_PARENT_ATTRIBUTES),
     "forecast_parent_rollup": (forecast.forecast_parent_rollup, forecast_sql.FORECAST_PARENT_ROLLUP),
+    "forecast_parent_completion": (forecast.forecast_parent_completion, forecast_sql.FORECAST_PARENT_COMPLETION),
+    "forecast_revenue_outlook": (forecast.forecast_revenue_outlook, forecast_sql.FORECAST_REVENUE_OUTLOOK),
+    "balance_change_between_runs": (billing.balance_change_between_runs, billing_sql.BALANCE_CHANGE_BETWEEN_RUNS),
     "forecast_usd_rates": (forecast.forecast_usd_rates, forecast_sql.FORECAST_USD_RATES),
     "forecast_budget_progress": (forecast.forecast_budget_progress, forecast_sql.FORECAST_BUDGET_PROGRESS),
     "forecast_wide": (forecast.forecast_wide, forecast_sql.FORECAST_WIDE),

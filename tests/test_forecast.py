@@ -113,3 +113,36 @@ def test_parent_attributes_one_level(spark):
     )
     got = {r[0]: (r[1], r[2]) for r in forecast.parent_attributes(projects).collect()}
     assert got == {1: (1, "EMEA"), 2: (1, "EMEA"), 3: (2, "AMER"), 4: (4, "APAC"), 5: (99, "APAC"), 6: (6, "AMER")}
+
+
+def test_children_are_reported_on_their_parent(spark):
+    d = dt.date.fromisoformat
+    projects = spark.createDataFrame(
+        [(1, None, "implementation", "EMEA", Decimal("2")), (2, 1, "integration child", "AMER", Decimal("2")),
+         (3, 1, "integration child", None, Decimal("4")), (4, None, "implementation", "APAC", None)],
+        "project_id bigint, parent_id bigint, project_type string, geo string, base_rate decimal(18,6)",
+    )
+    entries = spark.createDataFrame(
+        [
+            (1, d("2024-09-02"), "actual", None, True, True, Decimal("10"), Decimal("100"), None, None),  # the parent's own time
+            (2, d("2024-09-02"), "actual", None, True, True, Decimal("4"), Decimal("40"), Decimal("8"), None),
+            (3, d("2024-09-02"), "actual", None, True, False, Decimal("5"), Decimal("50"), None, Decimal("4")),  # not approved
+            (3, d("2024-11-20"), "forecast", "hard", True, None, Decimal("1"), Decimal("20"), None, None),
+            (1, d("2024-11-20"), "forecast", "soft", True, None, Decimal("3"), Decimal("60"), None, None),
+            (1, d("2027-03-01"), "forecast", "soft", True, None, Decimal("2"), Decimal("30"), None, None),  # past the report
+            (4, d("2024-09-02"), "actual", None, True, False, Decimal("7"), Decimal("70"), None, None),
+        ],
+        ENTRY_SCHEMA,
+    )
+    sums = forecast.reporting_sums(projects, entries, "2024-11-15")
+    got = {(r["parent_child_key"], r["quarter_start"]): r for r in forecast.parent_completion(sums, "2024-11-15").collect()}
+    assert len(got) == 18
+    before, now = got[1, d("2024-08-01")], got[1, d("2024-11-01")]
+    assert (before["billable_hours"], before["eac_hours"], before["percent_complete"]) == (Decimal("4"), Decimal("10"), 0.4)
+    assert (before["revenue_usd"], before["expenses_usd"], before["deferred_usd"]) == (20.0, 1.0, 4.0)
+    assert (now["running_hours"], now["percent_complete"], now["revenue_usd"]) == (Decimal("8"), 0.8, 35.0)
+    assert now["running_deferred_usd"] == 4.0
+    alone = got[4, d("2024-08-01")]
+    assert (alone["eac_hours"], alone["percent_complete"], alone["revenue_usd"]) == (Decimal("7"), 1.0, 0.0)
+    outlook = {r[0]: tuple(r)[1:] for r in forecast.revenue_outlook(sums, "2024-11-15").collect()}
+    assert outlook == {1: (0.0, 35.0, 5.0, 15.0), 4: (0.0, 0.0, 0.0, 0.0)}

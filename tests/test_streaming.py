@@ -6,6 +6,9 @@ import datetime as dt
 import tempfile
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from billflow.operators import balance, models
 from billflow.streaming import aggregates
 
@@ -30,12 +33,40 @@ def test_restart_neither_loses_nor_doubles(spark):
         all_rows += rows
         spark.createDataFrame(rows, schema).write.parquet(f"{landing}/delivery={k}")
         if k in (1, 3):
-            aggregates.run_until_caught_up(aggregates.balance_report_stream(spark, landing, root))
+            aggregates.run_until_caught_up(aggregates.balance_totals_stream(spark, landing, root))
             aggregates.run_until_caught_up(aggregates.invoice_fact_stream(spark, landing, root))
     batch = spark.createDataFrame(all_rows, schema)
     expected_fact = sorted(map(tuple, models.invoice_fact(batch).collect()), key=str)
     streamed_fact = sorted(map(tuple, aggregates.current_table(spark, root, "invoice_fact").collect()), key=str)
     assert streamed_fact == expected_fact
     expected_report = sorted(map(tuple, balance.balance_report(balance.balance_totals(batch)).collect()), key=str)
-    streamed_report = sorted(map(tuple, aggregates.current_table(spark, root, "balance_report").collect()), key=str)
+    streamed_report = sorted(map(tuple, aggregates.current_balance_report(spark, root).collect()), key=str)
     assert streamed_report == expected_report
+
+
+@pytest.mark.parametrize("recorded", [False, True])
+def test_a_batch_that_fails_before_it_is_committed_counts_once(spark, monkeypatch, recorded):
+    """The third batch fails, before or after its sums are recorded; the restart replays it, merging as it goes."""
+    landing = tempfile.mkdtemp(prefix="landing-")
+    root = tempfile.mkdtemp(prefix="tables-")
+    rows = [invoice_rows(k * 20, 20) for k in range(5)]
+    for k, part in enumerate(rows):
+        spark.createDataFrame(part, aggregates.INVOICE_SCHEMA).coalesce(1).write.parquet(f"{landing}/delivery={k}")
+    record = aggregates.record_batch
+
+    def fail(spark, base, batch_id, merged, path):
+        if batch_id < 2 or recorded:
+            record(spark, base, batch_id, merged, path)
+        if batch_id == 2:
+            raise OSError("storage went away")
+
+    monkeypatch.setattr(aggregates, "MERGE_EVERY", 2)
+    with monkeypatch.context() as broken:
+        broken.setattr(aggregates, "record_batch", fail)
+        with pytest.raises(StreamingQueryException):
+            aggregates.run_until_caught_up(aggregates.invoice_fact_stream(spark, landing, root, 1))
+    aggregates.run_until_caught_up(aggregates.invoice_fact_stream(spark, landing, root, 1))
+    batch = spark.createDataFrame(sum(rows, []), aggregates.INVOICE_SCHEMA)
+    streamed = aggregates.current_table(spark, root, "invoice_fact")
+    assert streamed.schema == models.invoice_fact(batch).schema
+    assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, models.invoice_fact(batch).collect()), key=str)
