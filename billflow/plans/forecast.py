@@ -16,7 +16,9 @@ from billflow.functions.dates import as_date, fiscal_quarter_start_of, shift_qua
 from billflow.operators import checks, forecast, hierarchy
 from billflow.plans import publish
 from billflow.session import lasting_dir, work_root
+from billflow.sources import staging
 from billflow.sources.tables import read_table
+from billflow.streaming.aggregates import ENTRY_SCHEMA
 
 DEFAULT_AS_OF = dt.date(2024, 11, 15)
 SPINE_FIRST = dt.date(2019, 11, 1)
@@ -31,6 +33,17 @@ def _entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "project_entries")
 
 
+def staged_entry_columns(entries: DataFrame) -> DataFrame:
+    """What the target of staged entry files holds; ``entered_date`` is the UTC calendar day of entry."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("entered_at") / 86400).cast("int"))
+    return entries.select("entry_id", "project_id", "work_date", "kind", "hours", "revenue", day.alias("entered_date"))
+
+
+def load_staged_entries(spark: SparkSession, stage: str, target: str) -> DataFrame:
+    """Append the Parquet entry files in ``stage`` not loaded before to ``target``; return the target's rows."""
+    return staging.load_new_table_files(spark, stage, target, ENTRY_SCHEMA, staged_entry_columns)
+
+
 def forecast_quarterly_totals(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per project and fiscal quarter: hours, bookings, billable figures, deferred revenue, expenses."""
     return forecast.quarterly_totals(_entries(spark, tables_dir), as_of)

@@ -328,3 +328,9 @@ FROM (SELECT DISTINCT key FROM members) k LEFT JOIN reported r ON r.key = k.key
 GROUP BY k.key
 """
 )
+
+STAGED_ENTRIES = """
+SELECT entry_id, project_id, work_date, kind, hours, revenue,
+       DATE '1970-01-01' + CAST(floor(epoch(entered_at) / 86400) AS INTEGER) AS entered_date
+FROM project_entries
+"""

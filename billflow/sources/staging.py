@@ -23,6 +23,7 @@ import datetime as dt
 import os
 import re
 import uuid
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -261,36 +262,99 @@ def _write_batch(batch: DataFrame, batch_id: int, base: str, location: str) -> N
         converted.unpersist()
 
 
-def load_new_files(
+def take_new_files(
     spark: SparkSession,
     location: str,
-    target: str,
+    checkpoint: str,
+    schema: T.StructType,
+    select: Callable[[DataFrame], DataFrame],
+    write: Callable[[DataFrame, int], None],
+    file_format: str = "parquet",
+    options: Mapping[str, str] | None = None,
     max_files_per_trigger: int | None = None,
     max_file_age: str = "36500d",
-) -> str:
-    """Append the lines of staged files not loaded before to the target; return its generation folder.
+) -> None:
+    """Hand the rows of files that ``checkpoint`` doesn't know yet to ``write``, as ``select`` picks them.
 
-    Runs until every file now staged is processed, then stops. Loadable lines go
-    to the target, the others to its quarantine. A file name is taken once: a
-    file rewritten under a loaded name is not read again, a new name (such as a
-    resend) is.
+    Runs until every file now staged is taken. ``write`` gets each batch with its number, and the same number
+    again when a batch is repeated after a failure. A file that can't be read to its end fails its batch.
     """
-    base = _generation_dir(spark, target)
     stream = (
-        spark.readStream.schema(STAGED_TEXT_SCHEMA)
-        .options(**CSV_OPTIONS)
+        spark.readStream.schema(schema)
+        .format(file_format)
+        .option("recursiveFileLookup", "true")
+        .options(**(options or {}))
         .option("maxFileAge", max_file_age)
     )
     if max_files_per_trigger:
         stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (
-        _with_file_name(stream.csv(location), location)
-        .writeStream.foreachBatch(lambda batch, batch_id: _write_batch(batch, batch_id, base, location))
-        .option("checkpointLocation", f"{base}/checkpoint")
+        select(stream.load(location))
+        .writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+
+
+def load_new_table_files(
+    spark: SparkSession,
+    location: str,
+    target: str,
+    schema: T.StructType,
+    select: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    file_format: str = "parquet",
+    options: Mapping[str, str] | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Append the files of any table not loaded before to ``target``; return the target's rows.
+
+    ``schema`` names the columns of the files (Parquet columns are matched by name) and ``select`` picks what the
+    target holds. Every batch has a folder of its own, which a repeated batch writes anew. Without any file so far
+    the target is empty.
+    """
+    base = target.rstrip("/")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{base}/data/batch_id={batch_id}")
+
+    take_new_files(
+        spark, location, f"{base}/checkpoint", schema, select, write, file_format, options, max_files_per_trigger
+    )
+    columns = select(spark.createDataFrame([], schema)).schema
+    try:
+        return spark.read.schema(columns).parquet(f"{base}/data").select(*columns.fieldNames())
+    except AnalysisException:
+        return spark.createDataFrame([], columns)
+
+
+def load_new_files(
+    spark: SparkSession,
+    location: str,
+    target: str,
+    max_files_per_trigger: int | None = None,
+    max_file_age: str = "36500d",
+) -> str:
+    """Append the lines of staged invoice files not loaded before to the target; return its generation folder.
+
+    Loadable lines go to the target, the others to its quarantine. A file name is taken once: a
+    file rewritten under a loaded name is not read again, a new name (such as a
+    resend) is.
+    """
+    base = _generation_dir(spark, target)
+    take_new_files(
+        spark,
+        location,
+        f"{base}/checkpoint",
+        STAGED_TEXT_SCHEMA,
+        lambda lines: _with_file_name(lines, location),
+        lambda batch, batch_id: _write_batch(batch, batch_id, base, location),
+        "csv",
+        CSV_OPTIONS,
+        max_files_per_trigger,
+        max_file_age,
+    )
     return base
 
 

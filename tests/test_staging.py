@@ -8,10 +8,14 @@ from __future__ import annotations
 import datetime as dt
 import gzip
 import os
+import pathlib
 import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from billflow.sources import staging
 
@@ -157,3 +161,26 @@ def test_a_damaged_file_fails_the_load_and_loses_nothing(spark):
     staging.load_new_files(spark, stage, target)
     loaded = staging.read_target(spark, target)
     assert (loaded.count(), loaded.select("line_no").distinct().count()) == (20000, 20000)
+
+
+def test_parquet_files_of_any_table_load_once_and_whole(spark):
+    """Columns in another order, a file cut short (made so for the test), its repair, and a run without news."""
+    stage, target = tempfile.mkdtemp(prefix="stage-"), tempfile.mkdtemp(prefix="target-")
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
+
+    def load():
+        rows = staging.load_new_table_files(spark, stage, target, schema, lambda d: d.select("id", F.upper("name").alias("name")))
+        return sorted(map(tuple, rows.collect()))
+
+    assert load() == []
+    spark.createDataFrame([(1, "a"), (1, "a")], schema).coalesce(1).write.parquet(f"{stage}/one")
+    assert load() == [(1, "A"), (1, "A")]
+    made = tempfile.mkdtemp(prefix="made-")
+    spark.createDataFrame([("b", 2), ("c", 3)], "name string, id bigint").coalesce(1).write.parquet(f"{made}/two")
+    whole = next(pathlib.Path(made, "two").glob("*.parquet")).read_bytes()
+    staged = pathlib.Path(stage, "two.parquet")
+    staged.write_bytes(whole[: len(whole) // 2])
+    with pytest.raises(StreamingQueryException):
+        load()
+    staged.write_bytes(whole)
+    assert load() == load() == [(1, "A"), (1, "A"), (2, "B"), (3, "C")]
