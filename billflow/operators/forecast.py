@@ -146,32 +146,37 @@ def estimate_at_completion(projects: DataFrame, entries: DataFrame, as_of: dt.da
     )
 
 
-def estimate_from_totals(projects: DataFrame, totals: DataFrame, as_of: dt.date | str) -> DataFrame:
-    """The estimate at completion taken from quarterly totals already built.
+def percent_complete(
+    projects: DataFrame, totals: DataFrame, first_quarter: dt.date | str, last_quarter: dt.date | str
+) -> DataFrame:
+    """Running billable hours over the estimate at completion, per project and quarter from first to last.
 
-    A project's billable hours summed over all its quarters are exactly its
-    estimate at completion, so a run that has the totals need not read the
-    entries again.
+    Not clamped, NULL for a zero estimate. A project's billable hours summed over all its quarters are its
+    estimate, also where they lie outside the quarters shown, so both come from one pass over the totals.
     """
-    per_project = totals.groupBy("project_id").agg(F.sum("billable_hours").alias("eac"))
-    return projects.select("project_id").join(per_project, "project_id", "left").select(
-        "project_id",
-        F.lit(week_start_sunday(as_of)).alias("cutoff"),
-        F.coalesce(F.col("eac"), F.lit(0)).cast(MONEY).alias("eac_hours"),
-    )
-
-
-def percent_complete(running: DataFrame, eac: DataFrame) -> DataFrame:
-    """Running billable hours over the estimate at completion; not clamped, NULL for a zero estimate."""
-    return running.join(eac.select("project_id", "eac_hours"), "project_id", "left").select(
-        "project_id",
-        "quarter_start",
-        "running_hours",
-        "eac_hours",
-        F.when(
-            F.col("eac_hours") != 0,
-            F.col("running_hours").cast("double") / F.col("eac_hours").cast("double"),
-        ).alias("percent_complete"),
+    quarters = F.sequence(F.lit(as_date(first_quarter)), F.lit(as_date(last_quarter)), F.expr("INTERVAL 3 MONTHS"))
+    grid = projects.select("project_id", F.explode(quarters).alias("quarter_start"), F.lit(True).alias("shown"))
+    whole = Window.partitionBy("project_id")
+    to_date = whole.orderBy("quarter_start").rowsBetween(Window.unboundedPreceding, 0)
+    running = F.coalesce(F.sum(F.when(F.col("shown"), F.col("hours"))).over(to_date), F.lit(0)).cast(RUNNING)
+    eac = F.coalesce(F.sum("hours").over(whole), F.lit(0)).cast(MONEY)
+    return (
+        totals.select("project_id", "quarter_start", "billable_hours")
+        .unionByName(grid, allowMissingColumns=True)
+        .groupBy("project_id", "quarter_start")
+        .agg(F.sum("billable_hours").alias("hours"), F.max("shown").alias("shown"))
+        .select("project_id", "quarter_start", "shown", running.alias("running_hours"), eac.alias("eac_hours"))
+        .where("shown")
+        .select(
+            "project_id",
+            "quarter_start",
+            "running_hours",
+            "eac_hours",
+            F.when(
+                F.col("eac_hours") != 0,
+                F.col("running_hours").cast("double") / F.col("eac_hours").cast("double"),
+            ).alias("percent_complete"),
+        )
     )
 
 

@@ -86,15 +86,41 @@ def invoice_counts(invoices: DataFrame) -> DataFrame:
     )
 
 
+def billing_rollup(invoices: DataFrame) -> DataFrame:
+    """Per organization and status, all that the invoice fact and the organization dimension need of the invoices."""
+    return invoices.groupBy(*FACT_KEYS).agg(
+        F.sum("amount").alias("amount"),
+        F.sum("payment_amount").alias("payment_amount"),
+        F.count("invoice_id").alias("invoice_rows"),
+        F.count("transaction_id").alias("transaction_rows"),
+    )
+
+
+def fact_from_rollup(rollup: DataFrame) -> DataFrame:
+    """The invoice fact, as :func:`invoice_fact` computes it from the invoices."""
+    return rollup.select(*FACT_KEYS, "amount", "payment_amount")
+
+
+def counts_from_rollup(rollup: DataFrame) -> DataFrame:
+    """Rows per organization, as :func:`invoice_counts` computes them from the invoices."""
+    return (
+        rollup.where(F.col("organization_id").isNotNull())
+        .groupBy("organization_id")
+        .agg(F.sum("invoice_rows").alias("invoice_rows"), F.sum("transaction_rows").alias("transaction_rows"))
+    )
+
+
 def organization_dimension(
     organizations: DataFrame,
-    invoices: DataFrame,
+    counts: DataFrame,
     as_of: dt.date | str = "2025-01-01",
     fan_out: bool = True,
     elapsed: bool = False,
 ) -> DataFrame:
     """One row per organization attribute group with payment span, counts and recency.
 
+    ``counts`` holds the invoice and transaction rows of each organization (:func:`invoice_counts`).
+
     Groups raw organization rows by id, country, active contracts and created date
     (NULL is a value). ``num_invoices`` and ``num_transactions`` count the
     organization's invoices; with ``fan_out`` (the default) they are multiplied by
@@ -110,7 +136,6 @@ def organization_dimension(
         F.max("last_payment_date").alias("last_payment_date"),
         F.min("last_payment_date").alias("earliest_last_payment_date"),
     )
-    counts = invoice_counts(invoices)
     joined = groups.join(counts, "organization_id", "left")
     factor = F.col("source_rows") if fan_out else F.lit(1).cast("bigint")
     if elapsed:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from billflow.functions.dates import as_date, in_date_range
 from billflow.operators import balance, checks, models, profiling
 from billflow.plans import publish
-from billflow.session import lasting_dir, work_root
+from billflow.session import lasting_dir, new_run_dir, work_root
 from billflow.sources.catalog import table_pattern_scan as scan_by_pattern
 from billflow.sources.extract import sql_extract as run_sql
 from billflow.sources.tables import ensure_database, read_table, register_tables
@@ -100,21 +100,20 @@ def organization_invoice_join(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def organization_dimension(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Organization dimension with fanned-out counts and recency as date minus ``as_of``."""
-    return models.organization_dimension(_organizations(spark, tables_dir), _invoices(spark, tables_dir), as_of)
+    counts = models.invoice_counts(_invoices(spark, tables_dir))
+    return models.organization_dimension(_organizations(spark, tables_dir), counts, as_of)
 
 
 def organization_dimension_elapsed(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Organization dimension with recency as elapsed days since first and latest last payment."""
-    return models.organization_dimension(
-        _organizations(spark, tables_dir), _invoices(spark, tables_dir), as_of, elapsed=True
-    )
+    counts = models.invoice_counts(_invoices(spark, tables_dir))
+    return models.organization_dimension(_organizations(spark, tables_dir), counts, as_of, elapsed=True)
 
 
 def organization_dimension_distinct(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Organization dimension whose counts are not multiplied by repeated organization rows."""
-    return models.organization_dimension(
-        _organizations(spark, tables_dir), _invoices(spark, tables_dir), as_of, fan_out=False
-    )
+    counts = models.invoice_counts(_invoices(spark, tables_dir))
+    return models.organization_dimension(_organizations(spark, tables_dir), counts, as_of, fan_out=False)
 
 
 def payment_recency(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -256,15 +255,23 @@ def late_invoice_loads(spark: SparkSession, tables_dir: str, min_days: int = 20)
 
 
 def billing_models(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """The two transform-layer models under their published names."""
+    """The two transform-layer models under their published names.
+
+    Invoices are scanned once, into a written roll-up per organization and status that both models derive from.
+    """
+    folder = new_run_dir(spark, "billing-rollup")
+    models.billing_rollup(_invoices(spark, tables_dir)).write.parquet(folder)
+    rollup = spark.read.parquet(folder)
     return {
-        "invoices": invoice_fact(spark, tables_dir),
-        "organizations": organization_dimension(spark, tables_dir, as_of),
+        "invoices": models.fact_from_rollup(rollup),
+        "organizations": models.organization_dimension(
+            _organizations(spark, tables_dir), models.counts_from_rollup(rollup), as_of
+        ),
     }
 
 
 def check_suite(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The five declared column checks, one summary row each, in one Spark job."""
+    """The five declared column checks, one summary row each, on models built from one scan of the invoices."""
     return checks.run_checks(billing_models(spark, tables_dir, as_of), checks.declared_billing_checks())
 
 

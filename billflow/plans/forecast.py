@@ -72,9 +72,8 @@ def forecast_running_totals(spark: SparkSession, tables_dir: str, as_of=DEFAULT_
 
 def forecast_percent_complete(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Running billable hours over the estimate at completion, per project and quarter."""
-    return forecast.percent_complete(
-        forecast_running_totals(spark, tables_dir, as_of), forecast_eac(spark, tables_dir, as_of)
-    )
+    totals = forecast_quarterly_totals(spark, tables_dir, as_of)
+    return forecast.percent_complete(_projects(spark, tables_dir), totals, SPINE_FIRST, SPINE_LAST)
 
 
 def check_not_greater_than_one(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -204,17 +203,12 @@ def forecast_models(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -
         "forecast_quarterly_totals": forecast_quarterly_totals(spark, tables_dir, as_of),
         "forecast_wide": lambda built: forecast.to_wide(projects, built["forecast_quarterly_totals"], as_of),
         "forecast_long": lambda built: forecast.to_long(built["forecast_wide"], as_of),
-        "forecast_percent_complete": lambda built: _percent_complete_from_totals(
-            projects, built["forecast_quarterly_totals"], as_of
+        "forecast_percent_complete": lambda built: forecast.percent_complete(
+            projects, built["forecast_quarterly_totals"], SPINE_FIRST, SPINE_LAST
         ),
     }
 
 
-def _percent_complete_from_totals(projects: DataFrame, totals: DataFrame, as_of) -> DataFrame:
-    spine = forecast.quarter_spine(projects, totals, SPINE_FIRST, SPINE_LAST)
-    return forecast.percent_complete(forecast.running_totals(spine), forecast.estimate_from_totals(projects, totals, as_of))
-
-
 def forecast_check_suite(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The five forecast checks with severity, failures and status.
 

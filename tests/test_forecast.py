@@ -26,10 +26,16 @@ def test_documented_running_totals(spark):
     )
     running = [r["running_hours"] for r in forecast.running_totals(spine).orderBy("quarter_start").collect()]
     assert running == [Decimal(x) for x in ["428.75", "1573.25", "2730.75", "3590.75", "4257.75", "3963.50"]]
-    eac = spark.createDataFrame([(1, Decimal("3963.5"))], "project_id bigint, eac_hours decimal(28,2)")
-    pc = forecast.percent_complete(forecast.running_totals(spine), eac).orderBy("quarter_start").collect()
-    assert pc[-2]["percent_complete"] > 1
-    assert pc[-1]["percent_complete"] == pytest.approx(1.0)
+    projects = spark.createDataFrame([(1,), (2,)], "project_id bigint")
+    pc = forecast.percent_complete(projects, spine, quarters[0], quarters[-1]).orderBy("project_id", "quarter_start").collect()
+    assert [r["running_hours"] for r in pc[:6]] == running and {r["eac_hours"] for r in pc[:6]} == {Decimal("3963.50")}
+    assert pc[4]["percent_complete"] > 1
+    assert pc[5]["percent_complete"] == pytest.approx(1.0)
+    assert [(r["running_hours"], r["percent_complete"]) for r in pc[6:]] == [(Decimal("0.00"), None)] * 6
+    # Hours outside the quarters shown count towards the estimate alone.
+    late = forecast.percent_complete(projects, spine, quarters[1], quarters[2]).where("project_id = 1").orderBy("quarter_start").collect()
+    assert [r["running_hours"] for r in late] == [Decimal("1144.50"), Decimal("2302.00")]
+    assert {r["eac_hours"] for r in late} == {Decimal("3963.50")}
 
 
 @pytest.fixture

@@ -67,7 +67,7 @@ def test_fact_checks_each_report_one_failure(invoices):
 
 
 def test_dimension_as_of_end_of_january(organizations, invoices):
-    dim = models.organization_dimension(organizations, invoices, "2024-01-31")
+    dim = models.organization_dimension(organizations, models.invoice_counts(invoices), "2024-01-31")
     got = {
         r["organization_id"]: (r["first_payment_date"], r["last_payment_date"], r["num_invoices"],
                                r["num_transactions"], r["days_since_first_payment"], r["days_since_last_payment"])
@@ -85,10 +85,10 @@ def test_dimension_as_of_end_of_january(organizations, invoices):
 
 def test_dimension_options(organizations, invoices):
     distinct = {r["organization_id"]: r["num_invoices"] for r in
-                models.organization_dimension(organizations, invoices, "2024-01-31", fan_out=False).collect()}
+                models.organization_dimension(organizations, models.invoice_counts(invoices), "2024-01-31", fan_out=False).collect()}
     assert distinct == {1: 3, 2: 1, 3: 0}
     elapsed = {r["organization_id"]: (r["days_since_first_payment"], r["days_since_last_payment"]) for r in
-               models.organization_dimension(organizations, invoices, "2024-01-31", elapsed=True).collect()}
+               models.organization_dimension(organizations, models.invoice_counts(invoices), "2024-01-31", elapsed=True).collect()}
     assert elapsed[2] == (25, 5)
 
 

@@ -32,6 +32,16 @@ def test_wide_forecast_prunes_entries_by_date(spark, sf0001):
     assert "GreaterThanOrEqual(work_date,2024-08-01)" in text
 
 
+def test_checks_share_one_scan_of_the_invoices(spark, sf0001):
+    text = plan_text(billing.check_suite(spark, sf0001))
+    assert "invoices.parquet" not in text and "billing-rollup" in text
+
+
+def test_percent_complete_reads_entries_once(spark, sf0001):
+    text = plan_text(forecast.forecast_percent_complete(spark, sf0001))
+    assert len([line for line in text.splitlines() if line.startswith("Location") and "project_entries" in line]) == 1
+
+
 @pytest.mark.parametrize(
     "job",
     [billing.invoice_fact, billing.organization_dimension, billing.balance_report, billing.organization_invoice_join,

@@ -48,7 +48,7 @@ def test_dimension_equals_join_then_aggregate(spark, orgs, rows):
     got = {
         (r["organization_id"], r["legal_entity_country_code"], r["count_total_contracts_active"], r["created_date"]):
         (r["num_invoices"], r["num_transactions"], r["first_payment_date"], r["last_payment_date"])
-        for r in models.organization_dimension(organizations, invoices, "2025-01-01").collect()
+        for r in models.organization_dimension(organizations, models.invoice_counts(invoices), "2025-01-01").collect()
     }
     groups = defaultdict(lambda: [0, 0, [], []])
     for o in orgs:
