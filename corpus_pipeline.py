@@ -22,9 +22,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    groups = near_duplicates.duplicate_groups(docs)
-    return docs.join(groups.where("kept").select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    """Keep the first document of each group of near-duplicates.
+
+    Rows without an id stay if any of them has a text of its own.
+    """
+    kept = near_duplicates.duplicate_groups(docs).where("kept").select(F.col("id").alias("kept_id")).distinct()
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
