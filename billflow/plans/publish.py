@@ -79,12 +79,22 @@ def switch_published(
             spark.sql(f"CREATE OR REPLACE VIEW {database}.{t} AS SELECT * FROM parquet.`{path}`")
 
 
+def _published_log(spark: SparkSession, root: str) -> DataFrame:
+    try:
+        return spark.read.schema(PUBLISHED_LOG_SCHEMA).parquet(_log_path(root))
+    except AnalysisException:  # nothing was published yet
+        return spark.createDataFrame([], PUBLISHED_LOG_SCHEMA)
+
+
+def published_paths(spark: SparkSession, root: str, table: str) -> list[str]:
+    """Paths of all versions of the table published so far, the latest last."""
+    log = _published_log(spark, root).where(F.col("table_name") == table)
+    return [r["path"] for r in log.orderBy("published_at", "version").collect()]
+
+
 def published_path(spark: SparkSession, root: str, table: str) -> str | None:
     """Path of the table's published version, or None before its first publish."""
-    try:
-        log = spark.read.schema(PUBLISHED_LOG_SCHEMA).parquet(_log_path(root))
-    except AnalysisException:
-        return None
+    log = _published_log(spark, root)
     latest = (
         log.where(F.col("table_name") == table)
         .agg(F.max_by("path", F.struct("published_at", "version")).alias("path"))
