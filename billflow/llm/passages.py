@@ -26,8 +26,8 @@ from billflow.session import new_run_dir
 
 #: Symbols handed to a matcher at once, unless one anchor alone has more.
 MATCH_SYMBOLS = 1 << 20
-#: Stands for a missing id, so that such texts come after all others.
-NO_ID = (1 << 63) - 1
+#: Texts without an id get one from here on, by a hash of the text, so they come after others.
+NO_ID, NO_ID_RANGE = 3 << 61, 1 << 61
 
 
 class Symbols(NamedTuple):
@@ -69,11 +69,12 @@ _NAMES = ["gram", "context", "id", "first", "last", "anchor"]
 def settle(table: np.ndarray, inside: bool) -> np.ndarray:
     """Mark the rows whose context stands earlier: in a smaller id or, if ``inside``, earlier in the same text.
 
-    Rows are in order of gram, context, id and place.
+    Rows are in order of gram, context, id and place. Repeated rows of a text are at the same place.
     """
     new = np.append(True, (table[1:, 0] != table[:-1, 0]) | (table[1:, 1] != table[:-1, 1]))
     head = np.flatnonzero(new)[np.cumsum(new) - 1]
-    return ~new if inside else table[:, 2] != table[head, 2]
+    earlier = table[:, 2] != table[head, 2]
+    return earlier | (table[:, 3] != table[head, 3]) if inside else earlier
 
 
 def anchor_rows(symbols: Symbols, ids: np.ndarray, size: int, gram: int) -> np.ndarray:
@@ -93,12 +94,15 @@ def remove_repeats(
 
     Symbols under a window of ``size`` symbols that stands in a text with a smaller id, or with ``inside`` also
     earlier in the same text, are removed. Repeats are judged on the texts as given. With a ``joint`` the symbols left
-    are joined by it, else everything but removed symbols stays. Null and empty texts have no symbols. Rows that
-    share an id count as one text, and texts without an id come last.
+    are joined by it, else everything but removed symbols stays. Null and empty texts have no symbols. Ids
+    should be unique; repeated rows of the same id and text count as one text. Texts without an id come last, in
+    an order of their own.
     """
     spark = documents.sparkSession
     folder = new_run_dir(spark, "passages")
-    rows = documents.select(F.coalesce(F.col(id).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text).alias("text"))
+    given, own = F.col(id).cast("long"), F.lit(NO_ID) + F.pmod(F.xxhash64(text), F.lit(NO_ID_RANGE))
+    named = documents.select(F.coalesce(given, own).alias("id"), given.alias("given"), F.col(text).alias("text"))
+    rows = named.drop("given")
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,7 +143,7 @@ def remove_repeats(
             columns[5] = pa.array(table[keep, 5], mask=done[keep])
             yield pa.RecordBatch.from_arrays(columns, _NAMES)
 
-    spread = F.when(F.col("anchor").isNull(), F.col("id") * 31 + F.col("first")).otherwise(F.col("gram"))
+    spread = F.when(F.col("anchor").isNull(), F.xxhash64("id", "first")).otherwise(F.col("gram"))
     (
         rows.mapInArrow(send, _ANCHOR).repartition(spread).sortWithinPartitions("gram", "context", "id", "first")
         .mapInArrow(meet, _ANCHOR).write.parquet(f"{folder}/anchors")
@@ -217,13 +221,12 @@ def remove_repeats(
             if kept:
                 numbers = [pa.array(np.concatenate(x).astype(np.int64)) for x in (counts, removed, runs)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), *numbers, pa.array(kept, pa.binary())], ["id", "n_symbols", "n_removed", "n_spans", "kept"]
+                    [batch.column("given"), *numbers, pa.array(kept, pa.binary())], ["id", "n_symbols", "n_removed", "n_spans", "kept"]
                 )
 
     return (
-        rows.join(spans, "id", "left")
+        named.join(spans, "id", "left")
         .mapInArrow(cut, "id long, n_symbols long, n_removed long, n_spans long, kept binary")
-        .withColumn("id", F.nullif("id", F.lit(NO_ID)))
     )
 
 

@@ -90,14 +90,15 @@ def find_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
     gaps = {gap: F.when(F.size(hit) > 0, F.split(content, kind.pattern, -1)) for kind, hit, gap in zip(KINDS, *names)}
 
     def spans(rank: int, kind: Kind, hit: str, gap: str) -> Column:
-        sizes = F.transform(F.col(hit), lambda h, i: F.struct(h.alias("hit"), F.length(F.get(F.col(gap), i)).alias("gap")))
+        # Zipped, as a column looked up inside the function would be split anew for every hit. The last gap has no hit.
+        sizes = F.zip_with(F.col(hit), F.col(gap), lambda h, g: F.struct(h.alias("hit"), F.length(g).alias("gap")))
         start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,hit:string>>").alias("found"))
 
         def place(done: Column, one: Column) -> Column:
             begin = done["at"] + one["gap"]
             end = begin + F.length(one["hit"])
             new = F.array(F.struct(begin.alias("start"), end.alias("end"), one["hit"].alias("hit")))
-            return F.struct(end.alias("at"), F.concat(done["found"], F.when(kind.valid(one["hit"]), new).otherwise(F.array().cast("array<struct<start:int,end:int,hit:string>>"))).alias("found"))
+            return F.struct(end.alias("at"), F.concat(done["found"], F.when(one["hit"].isNotNull() & kind.valid(one["hit"]), new).otherwise(F.array().cast("array<struct<start:int,end:int,hit:string>>"))).alias("found"))
 
         def scored(span: Column) -> Column:
             near = F.substring(content, F.greatest(span["start"] - NEAR, F.lit(0)) + 1, span["end"] - span["start"] + 2 * NEAR)
@@ -125,7 +126,7 @@ def mask_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
     for kind in (KINDS[0], KINDS[4], KINDS[2], KINDS[3], KINDS[1]):
         hits = F.regexp_extract_all(F.col(text), F.lit(kind.pattern), F.lit(0))
         shown = F.transform(F.col("_hits"), lambda h: F.when(kind.valid(h), f"[{kind.name}]").otherwise(h))
-        parts = F.transform(F.split(F.col(text), kind.pattern, -1), lambda gap, i: F.concat(gap, F.coalesce(F.get(F.col("_shown"), i), F.lit(""))))
+        parts = F.zip_with(F.split(F.col(text), kind.pattern, -1), F.col("_shown"), lambda gap, shown: F.concat(gap, F.coalesce(shown, F.lit(""))))
         documents = (
             documents.withColumn("_hits", F.when(F.contains(F.col(text), F.lit(kind.needs)), hits))
             .withColumn("_shown", F.when(F.size("_hits") > 0, shown))

@@ -51,9 +51,12 @@ def match(contexts: Contexts, size: int) -> tuple[np.ndarray, np.ndarray, np.nda
     begin, group, which = begin[inside], group[inside], which[inside]
     window = scan.range_hashes(contexts.symbols, begin, begin + size)
     at = begin - contexts.rows[which]
-    first = np.lexsort((contexts.first[which] + at, contexts.id[which], window, group))
-    later = np.append(False, (window[first][1:] == window[first][:-1]) & (group[first][1:] == group[first][:-1]))
-    found = np.sort(first[later])
+    id, place = contexts.id[which], contexts.first[which] + at
+    order = np.lexsort((place, id, window, group))
+    new = np.ones(len(order), bool)
+    new[1:] = (window[order][1:] != window[order][:-1]) | (group[order][1:] != group[order][:-1])
+    first = order[new][np.cumsum(new) - 1]
+    found = np.sort(order[(id[order] != id[first]) | (place[order] != place[first])])
     which, at = which[found], at[found]
     return runs(which, at, size)
 
