@@ -62,11 +62,16 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
 
 
 def portions(batches: Iterator[pa.RecordBatch], limit: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows of about ``limit`` bytes, so that results of a large batch don't pile up."""
+    """Cut batches into runs of rows of about ``limit`` bytes, so that results of a large batch don't pile up.
+
+    Memory that Arrow keeps for reuse is given back at the end: the process idles while later stages run.
+    """
     for batch in batches:
         rows = max(1, len(batch) * limit // max(1, batch.nbytes))
         for begin in range(0, len(batch), rows):
             yield batch.slice(begin, rows)
+    batch = None
+    pa.default_memory_pool().release_unused()
 
 
 def powers(base: int, n: int) -> np.ndarray:
