@@ -34,8 +34,11 @@ def cuts(texts: scan.Texts) -> np.ndarray:
     """Chunk ends of all texts of a slice, in order; every text's end is one."""
     size = len(texts.data)
     gear = _GEAR[texts.data]
-    for reach in (1, 2, 4, 8):  # sums the last sixteen bytes, each shifted by its distance
-        gear[reach:] += gear[:-reach] << np.uint32(reach)
+    for reach in (1, 2, 4, 8):  # sums the last sixteen bytes of the text, each shifted by its distance
+        earlier = gear[:-reach] << np.uint32(reach)
+        outside = (texts.offsets[:-1, None] + np.arange(-reach, 0)).ravel()  # would reach into the text before
+        earlier[outside[(outside >= 0) & (outside < len(earlier))]] = 0
+        gear[reach:] += earlier
     place = np.arange(1, size + 1)
 
     def following(hit: np.ndarray) -> np.ndarray:

@@ -58,6 +58,15 @@ def test_fingerprints_meet_after_a_shift(spark):
     assert near[0] > 0.95 and near[1] == 1 and near[2] < 0.2 and near[3:] == [1, 0, 0]
 
 
+def test_fingerprints_do_not_depend_on_the_text_before():
+    rng = np.random.default_rng(6)
+    word = lambda size: "".join(chr(97 + c) for c in rng.integers(0, 26, size))
+    for text in (word(400), word(11), word(8)):
+        others = [word(i % 20) for i in range(300)]
+        made = fingerprints.fingerprints(pa.array([t for other in others for t in (other, text)]))
+        assert set(made[1::2]) == set(fingerprints.fingerprints(pa.array([text])))
+
+
 @settings(max_examples=40, deadline=None)
 @given(st.lists(st.integers(1, 4), max_size=60), st.lists(st.lists(st.integers(1, 4), min_size=2, max_size=2), min_size=1, max_size=5))
 def test_index_finds_every_occurrence(text, phrases):
