@@ -69,21 +69,22 @@ def targets(
 
 
 def lay_out(documents: DataFrame) -> DataFrame:
-    """Give rows of (id, source, size) their place ``start`` in the token run of their source.
+    """Give rows of (row, id, source, size, digest) their place ``start`` in the token run of their source.
 
-    The order is by a hash of the id, then id and size. Rows equal in all three follow each other.
+    The order is by a hash of id and text digest, then id, size and digest, so rows without an id are spread
+    too. Rows equal in all of these follow each other.
     """
-    runs = documents.withColumn("run", F.pmod(F.xxhash64("id"), F.lit(RUNS)))
+    runs = documents.withColumn("run", F.pmod(F.xxhash64("id", "digest"), F.lit(RUNS)))
     places = runs.groupBy("source", "run").agg(F.sum("size").alias("tokens"))
     ahead = Window.partitionBy("source").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     places = places.select(
         F.col("source").alias("of"), F.col("run").alias("at"), F.coalesce(F.sum("tokens").over(ahead), F.lit(0)).alias("ahead")
     )
-    own = Window.partitionBy("source", "run").orderBy("id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    own = Window.partitionBy("source", "run").orderBy("id", "size", "digest", "row").rowsBetween(Window.unboundedPreceding, -1)
     return (
         runs.withColumn("within", F.coalesce(F.sum("size").over(own), F.lit(0)))
         .join(places, F.col("source").eqNullSafe(F.col("of")) & (F.col("run") == F.col("at")))
-        .select("id", "source", "size", (F.col("ahead") + F.col("within")).alias("start"))
+        .select("row", "id", "source", "size", (F.col("ahead") + F.col("within")).alias("start"))
     )
 
 
@@ -164,7 +165,7 @@ def slots(goals: DataFrame, shards: int, block_tokens: int = BLOCK_TOKENS, seed:
 def pieces(placed: DataFrame, taken: DataFrame, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """Join slots with the documents in their blocks, by block number.
 
-    Returns (shard, slot, source, id, size, start, first_token, n_tokens): which tokens of which document each
+    Returns (shard, slot, source, row, id, size, start, first_token, n_tokens): which tokens of which document each
     slot holds. Documents without tokens are in no block. Both sides grow with the corpus, which the planner
     can't tell from the few rows that slots are drawn from, so the join is asked not to broadcast.
     """
@@ -174,20 +175,26 @@ def pieces(placed: DataFrame, taken: DataFrame, block_tokens: int = BLOCK_TOKENS
     high = F.least(F.col("start") + F.col("size"), F.col("number") * block_tokens + F.col("tokens"))
     return (
         taken.hint("merge").join(parts, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("number")))
-        .select("shard", "slot", "source", "id", "size", "start", (low - F.col("start")).alias("first_token"), (high - low).alias("n_tokens"))
+        .select("shard", "slot", "source", "row", "id", "size", "start", (low - F.col("start")).alias("first_token"), (high - low).alias("n_tokens"))
         .where("n_tokens > 0")
     )
 
 
-def mix(documents: DataFrame, id: str = "doc_id", source: str = "source", text: str = "text", seed: int = 0):
+def mix(
+    documents: DataFrame, id: str = "doc_id", source: str = "source", text: str = "text", seed: int = 0, row: str | None = None
+):
     """Plan a mixture of ``documents``: (their places, their sources' targets, the pieces taken).
 
-    Null texts have size 0 and are never taken; a null source is a source. The three results
-    depend on ids, sources and sizes only, so reruns agree. Sizes are written once to the shared
-    folder, where all three read them.
+    Null texts have size 0 and are never taken; a null source is a source. What is taken depends
+    on ids, sources and texts only, so reruns agree. Sizes are written once to the shared folder,
+    where all three read them. Ids may repeat or be missing: ``row`` tells rows apart, a column of
+    different numbers, or else numbers given here.
     """
     folder = new_run_dir(documents.sparkSession, "mixing")
-    rows = documents.select(F.col(id).alias("id"), F.col(source).cast("string").alias("source"), token_count(F.col(text)).alias("size"))
+    rows = documents.select(
+        (F.col(row) if row else F.monotonically_increasing_id()).alias("row"), F.col(id).alias("id"),
+        F.col(source).cast("string").alias("source"), token_count(F.col(text)).alias("size"), F.xxhash64(text).alias("digest"),
+    )
     lay_out(rows).write.parquet(f"{folder}/places")
     places = documents.sparkSession.read.parquet(f"{folder}/places")
     total = places.agg(F.sum("size")).first()[0] or 0
@@ -200,15 +207,18 @@ def mixed_texts(documents: DataFrame, id: str = "doc_id", source: str = "source"
     """The mixture itself: (shard, slot, source, doc_id, first_token, text), a row for each piece of a document.
 
     Pieces keep the white space between and after their words. Pieces of a document are gathered
-    first, so each text is moved and split once. Ids should be unique: pieces of repeated ids are taken
-    from each of their rows.
+    first, so each text is moved and split once. Rows are numbered and written to the shared folder with
+    their texts, so each finds its own pieces again, whether or not its id repeats or is missing.
     """
-    _, _, parts = mix(documents, id, source, text, seed)
-    per_text = parts.groupBy("id").agg(F.collect_list(F.struct("shard", "slot", "source", "first_token", "n_tokens")).alias("parts"))
-    words = F.split(F.regexp_replace(text, r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    texts = documents.select(F.col(id).alias("doc_id"), words.alias("words"))
+    folder = new_run_dir(documents.sparkSession, "mixed-texts")
+    columns = [F.col(id).alias("doc_id"), F.col(source).alias("source"), F.col(text).alias("text")]
+    documents.select(F.monotonically_increasing_id().alias("row"), *columns).write.parquet(folder)
+    rows = documents.sparkSession.read.parquet(folder)
+    _, _, parts = mix(rows, seed=seed, row="row")
+    per_text = parts.groupBy("row").agg(F.collect_list(F.struct("shard", "slot", "source", "first_token", "n_tokens")).alias("parts"))
+    words = F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     return (
-        texts.join(per_text, F.col("doc_id") == F.col("id"))
+        rows.select("row", "doc_id", words.alias("words")).join(per_text, "row")
         .select("doc_id", "words", F.explode("parts").alias("part"))
         .select(
             "part.shard", "part.slot", "part.source", "doc_id", "part.first_token",

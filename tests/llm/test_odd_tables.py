@@ -54,6 +54,16 @@ def test_rows_with_the_same_id_and_text_count_as_one_text(odd):
         assert [removed == n for id, removed, n in rows if id == (1 << 63) - 1] == [True]
 
 
+def test_mixture_takes_rows_whose_id_repeats_or_is_missing(spark, odd, sf0001):
+    goals = {r["source"]: round(r["target"]) for r in mixing.mix(odd)[1].collect()}
+    stage = corpus_pipeline.STAGES[-1][1]
+    taken = dict.fromkeys(goals, 0)
+    for piece in stage(spark, odd, sf0001).collect():
+        taken[piece["source"]] += len(piece["text"].split())
+    assert taken == goals
+    assert stage(spark, odd.where("false"), sf0001).collect() == []
+
+
 @pytest.mark.parametrize("stage", corpus_pipeline.STAGES[:-1], ids=lambda s: s[0])
 def test_stages_keep_the_columns(spark, odd, sf0001, stage):
     assert stage[1](spark, odd, sf0001).columns == odd.columns
