@@ -60,16 +60,18 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict[s
     """Dictionaries by language, from a sample of labelled documents.
 
     Documents are drawn by a hash of their text, about ``SAMPLE_DOCUMENTS`` different ones
-    for each language, so the sample that reaches the driver does not grow with the input.
+    for each language and at least one, so the sample that reaches the driver does not grow with
+    the input. Copies count once: however many there are, the other texts keep their share.
     Rows without a language or text are not used; an empty table gives no dictionary.
     """
     known = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / float(1 << 40)
+    different = known.select("lang", draw.alias("draw")).distinct()
+    counts = different.groupBy("lang").agg(F.count("*").alias("texts"), F.min("draw").alias("least")).collect()
     if not counts:
         return {}
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / float(1 << 40)
-    share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, SAMPLE_DOCUMENTS / n)))
-    drawn = known.where(draw < share[F.col("lang")]).select("lang", F.left("text", F.lit(SAMPLE_CHARS)).alias("text"))
+    share = F.create_map(*(F.lit(x) for r in counts for x in (r["lang"], max(SAMPLE_DOCUMENTS / r["texts"], r["least"]))))
+    drawn = known.where(draw <= share[F.col("lang")]).select("lang", F.left("text", F.lit(SAMPLE_CHARS)).alias("text"))
     samples: dict[str, list[str]] = {}
     for row in drawn.distinct().orderBy("lang", F.xxhash64("text")).collect():
         samples.setdefault(row["lang"], []).append(row["text"])

@@ -47,6 +47,12 @@ def test_language_of_odd_texts(spark):
     assert language.learn(odd.selectExpr("text", "cast(null as string) lang")) == {}
 
 
+def test_copies_do_not_crowd_other_texts_out_of_the_sample(spark):
+    """Made-up texts: one stands in nearly all rows of its language."""
+    rows = spark.range(30000).selectExpr("concat('word', translate(least(id, 19), '0123456789', 'abcdefghij')) text", "'aa' lang")
+    assert len(language.learn(rows)["aa"].split()) == 20
+
+
 def test_fingerprints_meet_after_a_shift(spark):
     rng = np.random.default_rng(5)
     words = ["".join(chr(97 + c) for c in rng.integers(0, 26, 6)) for _ in range(600)]
