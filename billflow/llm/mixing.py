@@ -230,9 +230,9 @@ def mixed_texts(documents: DataFrame, id: str = "doc_id", source: str = "source"
 def mixture_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words the mixture takes of every document, beside its own size and its source's size and target."""
     places, goals, parts = mix(read_table(spark, tables_dir, "documents"))
-    key = ["id", "source", "size", "start"]
+    key = ["row", "id", "source", "size"]
     taken = (
-        places.withColumn("n_tokens", F.lit(0).cast("long"))
+        places.select(*key, F.lit(0).cast("long").alias("n_tokens"))
         .unionByName(parts.select(*key, "n_tokens"))
         .groupBy(*key)
         .agg(F.sum("n_tokens").alias("taken"))

@@ -64,6 +64,11 @@ def test_mixture_takes_rows_whose_id_repeats_or_is_missing(spark, odd, sf0001):
     assert stage(spark, odd.where("false"), sf0001).collect() == []
 
 
+def test_every_row_has_its_share_of_the_mixture(spark, odd, tmp_path):
+    odd.union(odd).write.parquet(f"{tmp_path}/documents.parquet")
+    assert mixing.mixture_shares(spark, str(tmp_path)).count() == 2 * odd.count()
+
+
 @pytest.mark.parametrize("stage", corpus_pipeline.STAGES[:-1], ids=lambda s: s[0])
 def test_stages_keep_the_columns(spark, odd, sf0001, stage):
     assert stage[1](spark, odd, sf0001).columns == odd.columns
