@@ -9,7 +9,7 @@ The trees are tables and grow with the corpus:
 
 1. Texts are dealt into blocks. A block lists its different runs of ``DEPTH`` + 1 bytes and its words, with their counts
    in texts to learn from. Runs that only texts to be scored have are listed with count zero and so get their nodes too.
-2. Counts are summed, and nodes by nodes: each level of the trees is made from the one below by grouping.
+2. Counts are summed, and each level of the trees is made from the one below by grouping.
 3. On the way back down, every node adds its share to the prediction of its parent.
 4. Each block gets the values of what it listed, and its texts are scored.
 """
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,12 @@ from billflow.sources.tables import read_table
 
 #: Bytes of context, and bytes of text in a block.
 DEPTH, BLOCK_BYTES = 5, 32 << 20
+#: Trees are worked on by the last ``TOP`` bytes of their contexts, about ``BUNDLE_BYTES`` of runs at once.
+TOP, BUNDLE_BYTES = 3, 4 << 20
 #: Stands before and after each text; no UTF-8 text holds this byte.
 EDGE = 0xFF
+#: The end of a text, counted as a word.
+END = -1
 _SLOT_BITS = 22
 
 
@@ -54,9 +59,10 @@ def runs(texts: scan.Texts, depth: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_keys(texts: scan.Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Negative numbers for the words of a slice, and the offsets of the texts."""
+    """Negative numbers for the words of a slice, ``END`` after those of each text, and the offsets of the texts."""
     words = scan.words(texts, scan.SPACED, scan.LOWER)
-    return (words.hashes | np.uint64(1 << 63)).view(np.int64), words.rows
+    keys = (words.hashes | np.uint64(1 << 63)).view(np.int64)
+    return np.insert(keys, words.rows[1:], END), words.rows + np.arange(len(words.rows))
 
 
 def summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -67,99 +73,178 @@ def summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray
     return keys[new], np.diff(total[np.append(new, len(keys))])
 
 
-def list_keys(rows: DataFrame, depth: int) -> DataFrame:
-    """(block, key, times) of rows (block, learn, text) whose blocks stand together: times in texts to learn from."""
+def packed(batch: pa.RecordBatch) -> bytes:
+    """A batch as a compressed stream, about half as large as Spark's own files and shuffles of the same texts."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, keys, counts = None, [], []
+
+def unpacked(rows: pa.Array) -> Iterator[pa.RecordBatch]:
+    for row in rows:
+        with pa.ipc.open_stream(row.as_buffer()) as stream:
+            yield from stream
+
+
+def deal(rows: DataFrame) -> DataFrame:
+    """(block, texts): rows in packed portions, a block being about ``BLOCK_BYTES`` of neighbours."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, size = TaskContext.get().partitionId() << 32, 0
         for batch in scan.portions(batches):
-            blocks, learn = batch.column("block").to_numpy(), batch.column("learn")
-            cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(batch)]
-            for a, b in zip(cuts, cuts[1:]):
-                if block is not None and blocks[a] != block:
-                    yield _listed(block, keys, counts)
+            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([packed(batch)])], ["block", "texts"])
+            size += batch.nbytes
+            if size >= BLOCK_BYTES:
+                block, size = block + 1, 0
+
+    return rows.mapInArrow(pack, "block long, texts binary")
+
+
+def list_keys(blocks: DataFrame, depth: int) -> DataFrame:
+    """(block, key, times): different runs and words of each block, and their number in texts to learn from."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, keys, counts = None, [], []
+        for batch in batches:
+            for block, texts in zip(batch.column("block").to_pylist(), batch.column("texts")):
+                if last is not None and block != last:
+                    yield listed(last, keys, counts)
                     keys, counts = [], []
-                block, part = blocks[a], batch.slice(a, b - a)
-                for taken in (True, False):
-                    column = part.filter(part.column("learn") if taken else pc.invert(part.column("learn"))).column("text")
-                    for texts in scan.slices(column):
-                        for found, _ in (runs(texts, depth), word_keys(texts)):
-                            different, times = np.unique(found, return_counts=True)
-                            keys.append(different)
-                            counts.append(times if taken else np.zeros(len(times), np.int64))
-                if len(keys) > 64:
-                    keys, counts = ([x] for x in summed(keys, counts))
-        if block is not None:
-            yield _listed(block, keys, counts)
+                last = block
+                for part in unpacked([texts]):
+                    learn = part.column("learn")
+                    for taken, column in ((1, part.column("text").filter(learn)), (0, part.column("text").filter(pc.invert(learn)))):
+                        for texts in scan.slices(column):
+                            for found, _ in (runs(texts, depth), word_keys(texts)):
+                                different, times = np.unique(found, return_counts=True)
+                                keys.append(different)
+                                counts.append(times * taken)
+                keys, counts = ([x] for x in summed(keys, counts))
+        if last is not None:
+            yield listed(last, keys, counts)
 
-    return rows.select("block", "learn", "text").mapInArrow(count, "block long, key long, times long")
+    def listed(block: int, keys: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys[0]), block)), pa.array(keys[0]), pa.array(counts[0])], ["block", "key", "times"])
 
+    return blocks.mapInArrow(count, "block long, key long, times long")
 
-def _listed(block: int, keys: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
-    keys, times = summed(keys, counts)
-    return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), block)), pa.array(keys), pa.array(times)], ["block", "key", "times"])
 
+def log_gamma(x, ln):
+    """Natural logarithm of the gamma function for x of a half or more, by Stirling's series from x + 8 on.
 
-def log_gamma(x: Column) -> Column:
-    """Natural logarithm of the gamma function for x of a half or more, by Stirling's series from x + 8 on."""
+    ``x`` may be a column or an array, ``ln`` is the logarithm for its kind.
+    """
     y, passed = x + 8, x
     for step in range(1, 8):
         passed = passed * (x + step)
     series = 1 / (12 * y) - 1 / (360 * y * y * y) + 1 / (1260 * y * y * y * y * y)
-    return (y - 0.5) * F.ln(y) - y + 0.5 * math.log(2 * math.pi) + series - F.ln(passed)
+    return (y - 0.5) * ln(y) - y + 0.5 * math.log(2 * math.pi) + series - ln(passed)
 
 
-def log_estimate(zeros: Column, ones: Column) -> Column:
+def log_estimate(zeros, ones, ln):
     """Logarithm of the Krichevsky-Trofimov probability of so many zeros and ones in any order."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - math.log(math.pi)
+    return log_gamma(zeros + 0.5, ln) + log_gamma(ones + 0.5, ln) - log_gamma(zeros + ones + 1.0, ln) - math.log(math.pi)
+
+
+class Level(NamedTuple):
+    """Nodes of one depth, sorted: context and node as one number, counts, weighted logarithm, share of the own estimate."""
+
+    nodes: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    total: np.ndarray
+    stop: np.ndarray
+    below: np.ndarray  # for each node of the next depth (or each bit) its parent's place here
+
+    @property
+    def one(self) -> np.ndarray:
+        return (self.ones + 0.5) / (self.zeros + self.ones + 1)
+
+
+def climb(keys: np.ndarray, times: np.ndarray, depth: int, top: int) -> tuple[list[Level], np.ndarray]:
+    """Levels ``depth`` to ``top`` of the trees over some runs, and the bits of each run's last byte, first bits first.
+
+    The runs must be all those that share their contexts of ``top`` bytes.
+    """
+    place = np.arange(8)[:, None]
+    bits = (keys >> (7 - place) & 1).ravel()
+    nodes = ((keys >> 8 << 8) + (1 << place) + ((keys & 255) >> (8 - place))).ravel()
+    nodes, below = np.unique(nodes, return_inverse=True)
+    times = np.tile(times, 8)
+    zeros, ones = (np.bincount(below, times * (bits == bit), len(nodes)) for bit in (0, 1))
+    levels = [Level(nodes, zeros, ones, log_estimate(zeros, ones, np.log), np.ones(len(nodes)), below)]
+    for size in reversed(range(top, depth)):
+        last = levels[-1]
+        nodes, below = np.unique(last.nodes & ((1 << 8 * size + 8) - 1), return_inverse=True)
+        zeros, ones, under = (np.bincount(below, x, len(nodes)) for x in (last.zeros, last.ones, last.total))
+        own = log_estimate(zeros, ones, np.log)
+        total = np.logaddexp(own, under) - math.log(2)
+        levels.append(Level(nodes, zeros, ones, total, np.exp(own - math.log(2) - total), below))
+    return levels, bits
 
 
 def byte_probabilities(counts: DataFrame, depth: int) -> DataFrame:
     """(key, value): log10 of the probability of a run's last byte after the bytes before it, from (key, times).
 
     ``value`` follows from ``times`` of all runs by context-tree weighting. Runs with times 0 have a value, too.
+    Contexts that share their last ``TOP`` bytes are worked on together: there are at most 256 to the power of the other
+    bytes of a run, however large the corpus. Levels above are grouped and joined as tables.
     """
     spark = counts.sparkSession
     folder = new_run_dir(spark, "context-trees")
+    top = min(TOP, depth)
 
     def saved(frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    last = F.col("key").bitwiseAND(255)
-    bits = [
-        F.struct(
-            (F.shiftright(last, 8 - place) + (1 << place)).cast("int").alias("node"),
-            F.shiftright(last, 7 - place).bitwiseAND(1).alias("bit"),
+    def up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in scan.bundles(batches, "root", BUNDLE_BYTES):
+            level = climb(group.column("key").to_numpy(), group.column("times").to_numpy(), depth, top)[0][-1]
+            whole = [level.zeros.astype(np.int64), level.ones.astype(np.int64)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (level.nodes, *whole, level.total, level.stop))], ["node", "zeros", "ones", "total", "stop"])
+
+    root = F.shiftright("key", 8).bitwiseAND((1 << 8 * top) - 1).alias("root")
+    runs_by_root = counts.select(root, "key", "times")
+    lowest = runs_by_root.repartition("root").sortWithinPartitions("root").mapInArrow(up, "node long, zeros long, ones long, total double, stop double")
+    levels = [saved(lowest, f"up{top}")]
+    for size in reversed(range(top)):
+        level = levels[-1].groupBy(F.col("node").bitwiseAND((1 << 8 * size + 8) - 1).alias("node")).agg(
+            F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("total").alias("below")
         )
-        for place in range(8)
-    ]
-    steps = counts.select("key", "times", F.shiftright("key", 8).alias("context"), F.inline(F.array(*bits)))
-    one = F.col("bit") * F.col("times")
-    level = steps.groupBy("context", "node").agg(F.sum(F.col("times") - one).alias("zeros"), F.sum(one).alias("ones"))
-    level = level.withColumn("total", log_estimate(F.col("zeros"), F.col("ones"))).withColumn("stop", F.lit(1.0))
-    levels = [saved(level, f"up{depth}")]
-    for size in reversed(range(depth)):
-        above = F.col("context").bitwiseAND((1 << 8 * size) - 1).alias("context")
-        level = levels[-1].groupBy(above, "node").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("total").alias("below"))
-        own = level.withColumn("own", log_estimate(F.col("zeros"), F.col("ones")))
+        own = level.withColumn("own", log_estimate(F.col("zeros"), F.col("ones"), F.ln))
         # The mean of both explanations, and how much of it is due to the node's own estimate.
         total = F.greatest("own", "below") + F.log1p(F.exp(-F.abs(F.col("own") - F.col("below")))) - math.log(2)
         level = own.withColumn("total", total).withColumn("stop", F.exp(F.col("own") - math.log(2) - F.col("total")))
-        levels.append(saved(level.select("context", "node", "zeros", "ones", "total", "stop"), f"up{size}"))
-
-    one = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
-    known = levels[-1].select("context", "node", (F.col("stop") * one).alias("one"), (1 - F.col("stop")).alias("left"))
-    for size in range(1, depth + 1):
-        above = known.select(F.col("context").alias("above"), "node", F.col("one").alias("one_above"), "left")
-        level = levels[depth - size].withColumn("above", F.col("context").bitwiseAND((1 << 8 * (size - 1)) - 1))
-        known = level.join(above, ["above", "node"]).select(
-            "context", "node", (F.col("one_above") + F.col("left") * F.col("stop") * one).alias("one"),
-            (F.col("left") * (1 - F.col("stop"))).alias("left"),
+        levels.append(saved(level.select("node", "zeros", "ones", "total", "stop"), f"up{size}"))
+
+    one = F.col("stop") * (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
+    known = levels[-1].select("node", one.alias("one"), (1 - F.col("stop")).alias("left"))
+    for size in range(1, top + 1):
+        above = known.select(F.col("node").alias("above"), F.col("one").alias("one_above"), "left")
+        level = levels[top - size].withColumn("above", F.col("node").bitwiseAND((1 << 8 * size) - 1))
+        known = level.join(above, "above").select(
+            "node", (F.col("one_above") + F.col("left") * one).alias("one"), (F.col("left") * (1 - F.col("stop"))).alias("left")
         )
-        known = saved(known, f"down{size}")
-    chance = F.when(F.col("bit") == 1, F.col("one")).otherwise(1 - F.col("one"))
-    return steps.join(known, ["context", "node"]).groupBy("key").agg(F.sum(F.log10(chance)).alias("value"))
+
+    def down(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in scan.bundles(batches, "root", BUNDLE_BYTES):
+            given = group.column("times").is_valid()
+            own, above = group.filter(given), group.filter(pc.invert(given)).sort_by("key")
+            keys = own.column("key").to_numpy()
+            levels, bits = climb(keys, own.column("times").to_numpy(), depth, top)
+            one, left = above.column("one").to_numpy(), above.column("left").to_numpy()
+            for parent, level in zip(levels[:0:-1], levels[-2::-1]):
+                one = one[parent.below] + left[parent.below] * level.stop * level.one
+                left = left[parent.below] * (1 - level.stop)
+            one = one[levels[0].below]
+            value = np.log10(np.where(bits == 1, one, 1 - one)).reshape(8, -1).sum(0)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(value)], ["key", "value"])
+
+    nodes = known.select(F.shiftright("node", 8).alias("root"), F.col("node").alias("key"), "one", "left")
+    both = runs_by_root.unionByName(nodes, allowMissingColumns=True)
+    return both.repartition("root").sortWithinPartitions("root").mapInArrow(down, "key long, value double")
 
 
 class Values:
@@ -202,46 +287,38 @@ def score(documents: DataFrame, learn: Column, id: str = "doc_id", text: str = "
     """
     spark = documents.sparkSession
     folder = new_run_dir(spark, "scoring")
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, size = TaskContext.get().partitionId() << 32, 0
-        for batch in scan.portions(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(batch), block)), *batch.columns], ["block", *batch.schema.names])
-            size += batch.nbytes
-            if size >= BLOCK_BYTES:
-                block, size = block + 1, 0
-
     rows = documents.select(F.col(id).alias("id"), F.coalesce(learn, F.lit(False)).alias("learn"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    rows.mapInArrow(deal, f"block long, id {kind}, learn boolean, text string").write.parquet(f"{folder}/texts")
-    texts = spark.read.parquet(f"{folder}/texts")
-    list_keys(texts, depth).write.parquet(f"{folder}/listed")
+    deal(rows).write.parquet(f"{folder}/blocks")
+    blocks = spark.read.parquet(f"{folder}/blocks")
+    list_keys(blocks, depth).write.parquet(f"{folder}/listed")
     listed = spark.read.parquet(f"{folder}/listed")
     listed.groupBy("key").agg(F.sum("times").alias("times")).write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
     words = counts.where("key < 0")
     tokens, different = words.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count_if(F.col("times") > 0)).first()
-    learned = texts.where("learn").count()
-    tokens, different = tokens + learned, different + (learned > 0)
     values = byte_probabilities(counts.where("key >= 0"), depth).unionByName(words.select("key", F.col("times").cast("double").alias("value")))
     answers = listed.select("block", "key").join(values, "key")
 
     def add(own: pa.Table, known: pa.Table) -> pa.Table:
         found = Values(known.column("key").to_numpy(), known.column("value").to_numpy())
         out = []
-        for chunk in own.column("text").chunks:
-            for part in scan.slices(chunk):
-                keys, rows = word_keys(part)
+        for part in unpacked(own.column("texts")):
+            for texts in scan.slices(part.column("text")):
+                keys, words = word_keys(texts)
                 times = found.of(keys)
-                base = sums(np.log10(times + 1), rows) + math.log10(learned + 1) - (np.diff(rows) + 1) * math.log10(tokens + different + 1)
-                known_words = sums((times > 0).astype(float), rows).astype(np.int64) + (learned > 0)
-                keys, ends = runs(part, depth)
+                keys, ends = runs(texts, depth)
                 total = sums(found.of(keys), ends)
-                out.append((np.diff(rows) + 1, known_words, base, total, -total * math.log2(10) / np.diff(ends)))
-        columns = [pa.array(np.concatenate(x)) for x in zip(*out)] or [pa.array([], k) for k in (pa.int64(), pa.int64(), *[pa.float64()] * 3)]
-        return pa.Table.from_arrays([own.column("id"), own.column("learn"), *columns], ["id", "learn", "n_tokens", "n_known", "base_score", "score", "bits_per_byte"])
-
-    scored = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+                rows = part.slice(texts.first, len(words) - 1)
+                columns = [
+                    np.diff(words), sums(times > 0, words).astype(np.int64), sums(np.log10((times + 1) / (tokens + different + 1)), words),
+                    total, -total * math.log2(10) / np.diff(ends),
+                ]
+                out.append(pa.Table.from_arrays([rows.column("id"), rows.column("learn"), *map(pa.array, columns)], names))
+        return pa.concat_tables(out)
+
+    names = ["id", "learn", "n_tokens", "n_known", "base_score", "score", "bits_per_byte"]
+    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         add, f"id {kind}, learn boolean, n_tokens long, n_known long, base_score double, score double, bits_per_byte double"
     )
     return scored.withColumn("train_tokens", F.lit(tokens).cast("long"))
