@@ -39,6 +39,8 @@ TOP, BUNDLE_BYTES = 3, 4 << 20
 EDGE = 0xFF
 #: The end of a text, counted as a word.
 END = -1
+#: Logarithms travel as whole numbers of such parts, which take less room than doubles.
+UNITS = 1 << 24
 _SLOT_BITS = 22
 
 
@@ -185,9 +187,9 @@ def climb(keys: np.ndarray, times: np.ndarray, depth: int, top: int) -> tuple[li
 
 
 def byte_probabilities(counts: DataFrame, depth: int) -> DataFrame:
-    """(key, value): log10 of the probability of a run's last byte after the bytes before it, from (key, times).
+    """(key, value): log10 of the probability of a run's last byte after the bytes before it, times ``UNITS``.
 
-    ``value`` follows from ``times`` of all runs by context-tree weighting. Runs with times 0 have a value, too.
+    It follows from ``times`` of all runs (key, times) by context-tree weighting. Runs with times 0 have a value, too.
     Contexts that share their last ``TOP`` bytes are worked on together: there are at most 256 to the power of the other
     bytes of a run, however large the corpus. Levels above are grouped and joined as tables.
     """
@@ -240,11 +242,11 @@ def byte_probabilities(counts: DataFrame, depth: int) -> DataFrame:
                 left = left[parent.below] * (1 - level.stop)
             one = one[levels[0].below]
             value = np.log10(np.where(bits == 1, one, 1 - one)).reshape(8, -1).sum(0)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(value)], ["key", "value"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.rint(value * UNITS).astype(np.int64))], ["key", "value"])
 
     nodes = known.select(F.shiftright("node", 8).alias("root"), F.col("node").alias("key"), "one", "left")
     both = runs_by_root.unionByName(nodes, allowMissingColumns=True)
-    return both.repartition("root").sortWithinPartitions("root").mapInArrow(down, "key long, value double")
+    return both.repartition("root").sortWithinPartitions("root").mapInArrow(down, "key long, value long")
 
 
 class Values:
@@ -265,7 +267,7 @@ class Values:
     def of(self, keys: np.ndarray) -> np.ndarray:
         """Values of ``keys``, each of which must be known."""
         if not len(keys):
-            return np.zeros(0)
+            return np.zeros(0, np.int64)
         at = self.slots[self._slot(keys)]
         other = np.flatnonzero(self.keys[at] != keys)
         at[other] = self.lost[np.searchsorted(self.keys[self.lost], keys[other])]
@@ -291,13 +293,13 @@ def score(documents: DataFrame, learn: Column, id: str = "doc_id", text: str = "
     kind = rows.schema["id"].dataType.simpleString()
     deal(rows).write.parquet(f"{folder}/blocks")
     blocks = spark.read.parquet(f"{folder}/blocks")
-    list_keys(blocks, depth).write.parquet(f"{folder}/listed")
+    list_keys(blocks, depth).write.option("compression", "zstd").parquet(f"{folder}/listed")
     listed = spark.read.parquet(f"{folder}/listed")
     listed.groupBy("key").agg(F.sum("times").alias("times")).write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
     words = counts.where("key < 0")
     tokens, different = words.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count_if(F.col("times") > 0)).first()
-    values = byte_probabilities(counts.where("key >= 0"), depth).unionByName(words.select("key", F.col("times").cast("double").alias("value")))
+    values = byte_probabilities(counts.where("key >= 0"), depth).unionByName(words.select("key", F.col("times").alias("value")))
     answers = listed.select("block", "key").join(values, "key")
 
     def add(own: pa.Table, known: pa.Table) -> pa.Table:
@@ -308,7 +310,7 @@ def score(documents: DataFrame, learn: Column, id: str = "doc_id", text: str = "
                 keys, words = word_keys(texts)
                 times = found.of(keys)
                 keys, ends = runs(texts, depth)
-                total = sums(found.of(keys), ends)
+                total = sums(found.of(keys), ends) / UNITS
                 rows = part.slice(texts.first, len(words) - 1)
                 columns = [
                     np.diff(words), sums(times > 0, words).astype(np.int64), sums(np.log10((times + 1) / (tokens + different + 1)), words),
