@@ -374,6 +374,11 @@ def gated_publish(
     )
 
 
+def check_history_path(root: str) -> str:
+    """The one table, beside the published ones, to which every run appends its check results."""
+    return f"{root}/_check_history"
+
+
 def check_history(
     spark: SparkSession,
     tables_dir: str,
@@ -386,7 +391,7 @@ def check_history(
     day = as_date(as_of)
     run_at = run_at or dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
     run_id = run_id or f"checks-{day.isoformat()}"
-    history_path = history_path or lasting_dir(spark, "check_history")
+    history_path = history_path or check_history_path(lasting_dir(spark, "published"))
     results = check_suite(spark, tables_dir, as_of)
     return publish.append_check_history(results, history_path, run_id, run_at)
 
@@ -427,7 +432,7 @@ def daily_billing_refresh(
     run_at = dt.datetime.now(dt.timezone.utc)
     publish.append_check_history(
         results.drop("published"),
-        f"{root}/_check_history",
+        check_history_path(root),
         f"daily-{version}",
         run_at,
     )

@@ -145,6 +145,8 @@ FROM ({totals}) t
 """
 
 BALANCE_REPORT = _REPORT.format(totals=BALANCE_TOTALS)
+# The same over any rows with organization, status and amount, to be filled in as ``fact``.
+BALANCE_REPORT_OVER = _REPORT.format(totals=_TOTALS)
 
 BALANCE_REPORT_BY_PERIOD = _REPORT.format(totals=_TOTALS.format(fact=INVOICE_FACT_BY_PERIOD))
 

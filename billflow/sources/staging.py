@@ -113,7 +113,7 @@ def relative_file_name(location: str) -> Column:
     return F.substring(decoded, F.lit(len(folder) + 2), F.length(decoded))
 
 
-def _with_file_name(df: DataFrame, location: str) -> DataFrame:
+def with_file_name(df: DataFrame, location: str) -> DataFrame:
     return df.withColumn("file_name", relative_file_name(location))
 
 
@@ -151,7 +151,7 @@ def number_lines(df: DataFrame) -> DataFrame:
 def read_stage_text(spark: SparkSession, location: str) -> DataFrame:
     """Every data line of every staged file as text, with ``file_name`` and ``line_no``."""
     raw = spark.read.schema(STAGED_TEXT_SCHEMA).options(**CSV_OPTIONS).csv(location)
-    return number_lines(_with_file_name(raw, location))
+    return number_lines(with_file_name(raw, location))
 
 
 def _blank_to_null(text: Column) -> Column:
@@ -348,7 +348,7 @@ def load_new_files(
         location,
         f"{base}/checkpoint",
         STAGED_TEXT_SCHEMA,
-        lambda lines: _with_file_name(lines, location),
+        lambda lines: with_file_name(lines, location),
         lambda batch, batch_id: _write_batch(batch, batch_id, base, location),
         "csv",
         CSV_OPTIONS,

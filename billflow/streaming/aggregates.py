@@ -7,7 +7,8 @@ folders and no other batch touches the rest of the table. A batch that is replay
 is recorded twice and counted once, and the files that readers may have open are never overwritten.
 
 Sums do not depend on arrival order, so late rows are simply added to their group; no watermark drops
-them and the query keeps no state but the names of the files it has read.
+them and the query keeps no state but the names of the files it has read. The fact over current invoices, in which
+a later version of an invoice replaces the one before, holds the invoices themselves (see ``billflow.sources.held``).
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from billflow.operators import balance, forecast, models
+from billflow.sources import held
 
 #: What each table is summed by.
 KEYS = {
@@ -129,6 +131,35 @@ def invoice_fact_stream(
     return maintain_table(invoices, root, "invoice_fact", models.invoice_fact)
 
 
+def _fact_by_part(invoices: DataFrame) -> DataFrame:
+    return invoices.groupBy("part", *models.FACT_KEYS).agg(F.sum("amount").alias("amount"), F.sum("payment_amount").alias("payment_amount"))
+
+
+def current_invoice_fact_stream(
+    spark: SparkSession, landing: str, root: str, max_files_per_trigger: int | None = 1000, available_now: bool = True
+) -> StreamingQuery:
+    """Maintain the invoice fact over the latest version of each invoice, for invoice files arriving in ``landing``.
+
+    Versions are merged into a table that holds each invoice once, and the parts of it that a batch touches are summed anew.
+    So an invoice whose status changes leaves its old group, and a version that comes late changes nothing.
+    """
+    base = f"{root.rstrip('/')}/invoice_fact_current"
+    invoices = _read_landing(spark, landing, INVOICE_SCHEMA, max_files_per_trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("invoice_id", "organization_id", "status", "amount", "payment_amount", "loaded_at")
+        held.merge_batch(rows, base, batch_id, "invoice_id", ["loaded_at"], summary=_fact_by_part)
+
+    writer = invoices.writeStream.foreachBatch(write).option("checkpointLocation", f"{base}/_checkpoint")
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+
+
+def current_invoice_fact(spark: SparkSession, root: str) -> DataFrame | None:
+    """The fact kept by :func:`current_invoice_fact_stream` as of its latest batch, or None before the first."""
+    sums = held.read_held(spark, f"{root.rstrip('/')}/invoice_fact_current", "summary")
+    return None if sums is None else add_up(sums, models.FACT_KEYS)
+
+
 def balance_totals_stream(
     spark: SparkSession, landing: str, root: str, max_files_per_trigger: int | None = 1000
 ) -> StreamingQuery:

@@ -48,3 +48,13 @@ def test_clean_run_publishes_and_dirty_run_is_blocked(spark, sf0001):
     assert history.count() == 2 * len(names)
     assert {r["check_name"] for r in history.select("check_name").distinct().collect()} == names
     assert history.select("run_id").distinct().count() == 2
+
+
+def test_check_runs_and_daily_runs_share_a_history(spark, sf0001):
+    root = billing.lasting_dir(spark, "published")
+    daily = lambda: spark.read.parquet(billing.check_history_path(root)).where("run_id like 'daily-%'").select("run_id").distinct().count()
+    billing.check_history(spark, sf0001, run_id="checks-of-this-test")
+    before = daily()
+    billing.daily_billing_refresh(spark, sf0001, notify=None)
+    assert daily() == before + 1
+    assert spark.read.parquet(billing.check_history_path(root)).where("run_id = 'checks-of-this-test'").count() >= 5
