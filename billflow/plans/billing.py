@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billflow.functions.dates import as_date, in_date_range
-from billflow.operators import balance, checks, models, profiling
+from billflow.operators import balance, checks, models, profiling, receivables
 from billflow.plans import publish
 from billflow.session import lasting_dir, new_run_dir, work_root
 from billflow.sources.catalog import table_pattern_scan as scan_by_pattern
@@ -85,6 +85,21 @@ def receivables_aging(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF)
     return models.receivables_aging(invoice_current(spark, tables_dir), as_date(as_of))
 
 
+def payment_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unpaid invoices with what all payments and credit notes of their organization settle, the oldest first."""
+    return receivables.match_payments(invoice_current(spark, tables_dir))
+
+
+def receivables_month_ends(spark: SparkSession, tables_dir: str, first="2019-01-31", last="2024-12-31") -> DataFrame:
+    """What was owed per currency at past month ends, by invoice age, as the invoices stood then."""
+    return receivables.month_end_receivables(_invoices(spark, tables_dir), first, last)
+
+
+def invoices_to_come(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per issue month, invoices arrived so far and how many to expect once late deliveries are in."""
+    return receivables.expected_invoices(_invoices(spark, tables_dir), as_of)
+
+
 def invoice_fact_by_period(
     spark: SparkSession, tables_dir: str, start=PERIOD_START, end=PERIOD_END
 ) -> DataFrame:

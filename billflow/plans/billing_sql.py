@@ -52,6 +52,64 @@ FROM (SELECT *, amount - COALESCE(payment_amount, 0) AS due, DATE '2025-01-01' -
 GROUP BY organization_id, currency
 """
 
+PAYMENT_MATCHING = f"""
+WITH unpaid AS (SELECT * FROM ({INVOICE_CURRENT}) c WHERE status IN ('open', 'pending') AND amount IS NOT NULL),
+placed AS (
+  SELECT *, SUM(COALESCE(payment_amount, 0) - LEAST(amount, 0)) OVER (PARTITION BY organization_id, currency) AS credit,
+         COALESCE(SUM(GREATEST(amount, 0)) OVER (PARTITION BY organization_id, currency ORDER BY invoice_date, invoice_id
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS earlier
+  FROM unpaid
+)
+SELECT invoice_id, organization_id, currency, invoice_date, amount,
+       CAST(GREATEST(LEAST(credit - earlier, amount), 0) AS DECIMAL(38,2)) AS settled,
+       CAST(amount - GREATEST(LEAST(credit - earlier, amount), 0) AS DECIMAL(38,2)) AS remaining
+FROM placed WHERE amount > 0
+"""
+
+RECEIVABLES_MONTH_ENDS = """
+WITH ends AS (SELECT last_day(CAST(d AS DATE)) AS month_end FROM range(DATE '2019-01-01', DATE '2025-01-01', INTERVAL 1 MONTH) t(d)),
+known AS (
+  SELECT month_end, i.*, row_number() OVER (PARTITION BY month_end, invoice_id ORDER BY loaded_at DESC) AS place
+  FROM ends JOIN invoices i ON i.loaded_at < CAST(month_end + 1 AS TIMESTAMPTZ)
+),
+unpaid AS (
+  SELECT *, amount - COALESCE(payment_amount, 0) AS due, month_end - invoice_date AS age
+  FROM known WHERE place = 1 AND status IN ('open', 'pending')
+)
+SELECT month_end, currency, COUNT(DISTINCT COALESCE(organization_id, -1)) AS organizations, COUNT(*) AS invoices,
+       CAST(COALESCE(SUM(due) FILTER (age <= 30), 0) AS DECIMAL(38,2)) AS due_0_30,
+       CAST(COALESCE(SUM(due) FILTER (age BETWEEN 31 AND 60), 0) AS DECIMAL(38,2)) AS due_31_60,
+       CAST(COALESCE(SUM(due) FILTER (age BETWEEN 61 AND 90), 0) AS DECIMAL(38,2)) AS due_61_90,
+       CAST(COALESCE(SUM(due) FILTER (age > 90), 0) AS DECIMAL(38,2)) AS due_over_90,
+       CAST(COALESCE(SUM(due), 0) AS DECIMAL(38,2)) AS due_total
+FROM unpaid GROUP BY month_end, currency
+"""
+
+INVOICES_TO_COME = """
+WITH first_loads AS (
+  SELECT invoice_id, arg_min(invoice_date, loaded_at) AS issued, MIN(loaded_at) AS loaded_at FROM invoices GROUP BY invoice_id
+),
+arrivals AS (
+  SELECT CAST(date_trunc('month', issued) AS DATE) AS issue_month,
+         GREATEST(date_diff('month', date_trunc('month', issued), CAST(loaded_at AS TIMESTAMP)), 0) AS delay
+  FROM first_loads WHERE loaded_at < TIMESTAMPTZ '2025-01-01 00:00:00+00' AND issued < DATE '2025-01-01'
+),
+months AS (
+  SELECT issue_month, COUNT(*) AS arrived, date_diff('month', issue_month, DATE '2024-12-01') AS age FROM arrivals GROUP BY issue_month
+),
+delays AS (SELECT CAST(d AS BIGINT) AS d FROM range(0, (SELECT MAX(age) FROM months)) t(d)),
+factors AS (
+  SELECT d, COUNT(*) FILTER (delay <= d + 1) AS later, COUNT(*) FILTER (delay <= d) AS now
+  FROM delays JOIN months ON age > d JOIN arrivals USING (issue_month) GROUP BY d
+),
+expected AS (
+  SELECT issue_month, arrived,
+         arrived * COALESCE((SELECT PRODUCT(CASE WHEN now = 0 THEN 1 ELSE later / now END) FROM factors WHERE d >= age), 1) AS expected
+  FROM months
+)
+SELECT issue_month, arrived, CAST(expected AS DOUBLE) AS expected, CAST(arrived / expected AS DOUBLE) AS share_arrived FROM expected
+"""
+
 DATE_RANGE_FILTER = """
 SELECT * FROM invoices
 WHERE loaded_at BETWEEN TIMESTAMPTZ '2024-01-01 00:00:00+00' AND TIMESTAMPTZ '2024-01-31 00:00:00+00'

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billflow.functions.dates import as_date, fiscal_quarter_start_of, shift_quarters
-from billflow.operators import checks, forecast, hierarchy
+from billflow.operators import checks, forecast, forecast_history, hierarchy
 from billflow.plans import publish
 from billflow.session import lasting_dir, work_root
 from billflow.sources import staging
@@ -65,6 +65,19 @@ def forecast_eac(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> D
     return forecast.estimate_at_completion(_projects(spark, tables_dir), _entries(spark, tables_dir), as_of)
 
 
+def forecast_eac_history(spark: SparkSession, tables_dir: str, first=dt.date(2020, 2, 1), last=dt.date(2024, 11, 1)) -> DataFrame:
+    """Estimate at completion and progress at every quarter start from first to last, from the entries known then."""
+    dates = [first]
+    while dates[-1] < last:
+        dates.append(shift_quarters(dates[-1], 1))
+    return forecast_history.estimate_history(_projects(spark, tables_dir), _entries(spark, tables_dir), dates)
+
+
+def project_budget_runout(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """When each project's hours budget runs out, and what is left of it at the project's end date."""
+    return forecast_history.budget_runout(_projects(spark, tables_dir), _entries(spark, tables_dir), as_of)
+
+
 def forecast_running_totals(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Cumulative billable hours and deferred revenue per project over the quarter spine."""
     return forecast.running_totals(forecast_quarter_spine(spark, tables_dir, as_of))

@@ -68,6 +68,43 @@ SELECT p.project_id, DATE '2024-11-10' AS cutoff,
 FROM projects p
 """
 
+FORECAST_EAC_HISTORY = """
+WITH dates AS (
+  SELECT CAST(q AS DATE) AS quarter_start, CAST(q AS DATE) - CAST(dayofweek(CAST(q AS DATE)) AS INTEGER) AS cutoff
+  FROM range(DATE '2020-02-01', DATE '2024-11-02', INTERVAL 3 MONTH) t(q)
+),
+known AS (
+  SELECT quarter_start, project_id,
+         CAST(COALESCE(SUM(hours) FILTER (billable AND kind = 'actual' AND work_date < cutoff), 0) AS DECIMAL(28,2)) AS delivered_hours,
+         CAST(COALESCE(SUM(hours) FILTER (billable AND kind = 'forecast' AND work_date >= cutoff), 0) AS DECIMAL(28,2)) AS planned
+  FROM dates JOIN project_entries ON entered_at < CAST(quarter_start AS TIMESTAMPTZ)
+  WHERE project_id IN (SELECT project_id FROM projects)
+  GROUP BY quarter_start, project_id
+),
+estimates AS (SELECT quarter_start, project_id, delivered_hours, CAST(delivered_hours + planned AS DECIMAL(28,2)) AS eac_hours FROM known)
+SELECT quarter_start, project_id, delivered_hours, eac_hours,
+       CASE WHEN eac_hours <> 0 THEN CAST(delivered_hours AS DOUBLE) / CAST(eac_hours AS DOUBLE) END AS percent_complete,
+       CAST(eac_hours - LAG(eac_hours) OVER (PARTITION BY project_id ORDER BY quarter_start) AS DECIMAL(38,2)) AS eac_change
+FROM estimates
+"""
+
+PROJECT_BUDGET_RUNOUT = f"""
+WITH used AS (
+  SELECT project_id, work_date, SUM(COALESCE(hours, 0)) OVER (PARTITION BY project_id ORDER BY work_date) AS used
+  FROM project_entries WHERE {_BILLABLE}
+),
+found AS (
+  SELECT p.project_id, p.budget_hours, p.end_date,
+         (SELECT MIN(work_date) FROM used u WHERE u.project_id = p.project_id AND u.used > p.budget_hours) AS runs_out_on,
+         (SELECT arg_max(used, work_date) FROM used u WHERE u.project_id = p.project_id AND u.work_date <= p.end_date) AS used_at_end
+  FROM projects p WHERE p.budget_hours > 0
+)
+SELECT project_id, budget_hours, end_date, runs_out_on,
+       CAST(CASE WHEN end_date IS NOT NULL THEN budget_hours - COALESCE(used_at_end, 0) END AS DECIMAL(38,2)) AS left_at_end,
+       CAST(end_date - runs_out_on AS BIGINT) AS days_short
+FROM found
+"""
+
 FORECAST_RUNNING_TOTALS = f"""
 SELECT project_id, quarter_start, billable_hours,
        CAST(SUM(billable_hours) OVER (PARTITION BY project_id ORDER BY quarter_start) AS DECIMAL(38,2)) AS running_hours,

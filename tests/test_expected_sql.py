@@ -38,6 +38,9 @@ CASES = {
     "check_date_format": (billing.check_date_format, billing_sql.CHECK_DATE_FORMAT),
     "check_country_code_format": (billing.check_country_code_format, billing_sql.CHECK_COUNTRY_CODE_FORMAT),
     "receivables_aging": (billing.receivables_aging, billing_sql.RECEIVABLES_AGING),
+    "invoices_to_come": (billing.invoices_to_come, billing_sql.INVOICES_TO_COME),
+    "receivables_month_ends": (billing.receivables_month_ends, billing_sql.RECEIVABLES_MONTH_ENDS),
+    "payment_matching": (billing.payment_matching, billing_sql.PAYMENT_MATCHING),
     "project_record_checks": (forecast.project_record_checks, forecast_sql.PROJECT_RECORD_CHECKS),
     "late_invoice_loads": (billing.late_invoice_loads, billing_sql.LATE_INVOICE_LOADS),
     "check_suite": (billing.check_suite, billing_sql.CHECK_SUITE),
@@ -52,6 +55,8 @@ CASES = {
     "forecast_quarterly_totals": (forecast.forecast_quarterly_totals, forecast_sql.FORECAST_QUARTERLY_TOTALS),
     "forecast_quarter_spine": (forecast.forecast_quarter_spine, forecast_sql.FORECAST_QUARTER_SPINE),
     "forecast_eac": (forecast.forecast_eac, forecast_sql.FORECAST_EAC),
+    "project_budget_runout": (forecast.project_budget_runout, forecast_sql.PROJECT_BUDGET_RUNOUT),
+    "forecast_eac_history": (forecast.forecast_eac_history, forecast_sql.FORECAST_EAC_HISTORY),
     "forecast_running_totals": (forecast.forecast_running_totals, forecast_sql.FORECAST_RUNNING_TOTALS),
     "forecast_percent_complete": (forecast.forecast_percent_complete, forecast_sql.FORECAST_PERCENT_COMPLETE),
     "check_not_greater_than_one": (forecast.check_not_greater_than_one, forecast_sql.CHECK_NOT_GREATER_THAN_ONE),
