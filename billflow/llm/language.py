@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -23,41 +22,23 @@ from billflow.sources.tables import read_table
 
 UNKNOWN = "und"
 
-#: Documents sampled per language (about), characters taken of each, and bytes of a dictionary.
-SAMPLE_DOCUMENTS, SAMPLE_CHARS, DICTIONARY_BYTES = 512, 2000, 1 << 16
+#: Different documents sampled for each language (about).
+SAMPLE_DOCUMENTS = 512
 LEVEL = 5
+#: Texts are encoded in pieces of so many bytes, each with the whole dictionary at hand: later parts of a long text can't
+#: lean on earlier ones instead.
+PIECE_BYTES = 1 << 14
 #: A document is rejected when the best encoding is not this much smaller than the second.
 LEAST_MARGIN = 0.004
 
-_LETTERS = np.zeros(256, bool)
-_LETTERS[[*range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 
-
-def distinct_words(column: pa.Array) -> list[bytes]:
-    """Per text its different lower-case words in order of appearance, joined by spaces.
-
-    Repeated words, digits and punctuation say little about the language and would
-    drown the dictionary's share in a long document.
-    """
-    out: list[bytes] = []
-    for texts in scan.slices(pc.utf8_lower(column)):
-        words = scan.words(texts, _LETTERS)
-        row = np.repeat(np.arange(len(words.rows) - 1), np.diff(words.rows))
-        _, first = np.unique(scan.mix(words.hashes + row.astype(np.uint64)), return_index=True)
-        first.sort()
-        lengths = words.ends[first] - words.starts[first] + 1
-        at, _ = scan.spread(words.starts[first], lengths)
-        ends = np.cumsum(lengths)
-        joined = np.append(texts.data, np.uint8(32))[at]
-        joined[ends - 1] = 32
-        joined = joined.tobytes()
-        cuts = np.append(0, ends)[np.searchsorted(row[first], np.arange(len(words.rows)))].tolist()
-        out += [joined[a:b] for a, b in zip(cuts, cuts[1:])]
-    return out
+def contents(column: pa.Array) -> list[bytes]:
+    """Whole texts in lower case, so that a word at the start of a sentence is known too; null is empty."""
+    return pc.fill_null(pc.utf8_lower(column), "").cast(pa.large_binary()).to_pylist()
 
 
 def learn(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, bytes]:
-    """Dictionaries by language, from a sample of labelled documents.
+    """Dictionaries by language, from the whole texts of a sample of labelled documents.
 
     Documents are drawn by a hash of their text, about ``SAMPLE_DOCUMENTS`` different ones
     for each language and at least one, so the sample that reaches the driver does not grow with
@@ -71,11 +52,11 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict[s
     if not counts:
         return {}
     share = F.create_map(*(F.lit(x) for r in counts for x in (r["lang"], max(SAMPLE_DOCUMENTS / r["texts"], r["least"]))))
-    drawn = known.where(draw <= share[F.col("lang")]).select("lang", F.left("text", F.lit(SAMPLE_CHARS)).alias("text"))
+    drawn = known.where(draw <= share[F.col("lang")])
     samples: dict[str, list[str]] = {}
     for row in drawn.distinct().orderBy("lang", F.xxhash64("text")).collect():
         samples.setdefault(row["lang"], []).append(row["text"])
-    return {k: b"".join(distinct_words(pa.array(v)))[-DICTIONARY_BYTES:] for k, v in sorted(samples.items())}
+    return {k: b"\n".join(contents(pa.array(v))) for k, v in sorted(samples.items())}
 
 
 def identify(
@@ -105,8 +86,9 @@ def identify(
             column = batch.column(batch.schema.get_field_index(text))
             lettered = pc.fill_null(pc.match_substring_regex(column, r"\p{L}"), False).to_pylist()
             found = []
-            for has_letter, content in zip(lettered, distinct_words(column)):
-                sizes = [len(encoder.compress(content)) for encoder in encoders] if has_letter else []
+            for has_letter, content in zip(lettered, contents(column)):
+                pieces = [content[begin : begin + PIECE_BYTES] for begin in range(0, len(content), PIECE_BYTES)]
+                sizes = [sum(len(encoder.compress(piece)) for piece in pieces) for encoder in encoders] if has_letter else []
                 if not sizes:
                     found.append((UNKNOWN, 0.0, True))
                     continue
