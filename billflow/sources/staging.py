@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from billflow.functions.parsing import parse_bigint_text, parse_date_text, parse_decimal_text
+from billflow.session import new_run_dir
 
 # Columns of a staged invoice file, in file order, all read as text.
 STAGED_COLUMNS = (
@@ -78,10 +79,22 @@ QUARANTINE_SCHEMA = T.StructType(
         T.StructField("reason", T.StringType()),
     ]
 )
+# Lines as written: the target holds those not rejected, the quarantine the others.
+LINES_SCHEMA = T.StructType(
+    [
+        *TARGET_SCHEMA.fields,
+        T.StructField("reason", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("rejected", T.BooleanType()),
+    ]
+)
 GENERATIONS_SCHEMA = T.StructType(
     [T.StructField("generation", T.StringType()), T.StructField("created_at", T.TimestampType())]
 )
 
+# Files taken at once unless a load says otherwise, so that a first load isn't one batch of the whole stage.
+FILES_PER_BATCH = 1000
+
 # Reader options for staged CSV files, plain or compressed: quoted fields may hold commas,
 # doubled quotes and line breaks; spaces are data. A file that can't be read to its end fails the
 # load, which then takes the file again. The header is read as a line, to match columns by name.
@@ -124,12 +137,15 @@ def number_lines(df: DataFrame) -> DataFrame:
     inside one scan partition, where ``monotonically_increasing_id`` numbers rows
     consecutively. A line's number is therefore its row id minus the file's first
     row id, plus 1. Only one row per file, its header, is aggregated and joined back, so
-    no task has to gather or sort a whole file, however large. Each column is taken from the place
+    no task has to gather or sort a whole file, however large. Parsed lines are written to the shared folder first, so
+    that every file is parsed once. Each column is taken from the place
     the file's own header gives it. ``malformed`` marks lines whose number of fields is wrong, and all
     lines of a file whose header lacks a column.
     """
     fields = F.array(*FIELDS)
-    with_ids = df.select("file_name", fields.alias("_fields"), "_malformed", F.monotonically_increasing_id().alias("_row_id"))
+    parsed = new_run_dir(df.sparkSession, "parsed-lines")
+    df.select("file_name", fields.alias("_fields"), "_malformed", F.monotonically_increasing_id().alias("_row_id")).write.parquet(parsed)
+    with_ids = df.sparkSession.read.parquet(parsed)
     headers = with_ids.groupBy("file_name").agg(
         F.min("_row_id").alias("_first_id"),
         F.transform(F.min_by("_fields", "_row_id"), lambda name: F.lower(F.trim(name))).alias("_header"),
@@ -207,24 +223,17 @@ def current_generation(spark: SparkSession, target: str) -> str | None:
 
 
 def new_generation(spark: SparkSession, target: str) -> str:
-    """Start an empty generation (data, quarantine, checkpoint) and make it current."""
+    """Start an empty generation (lines and checkpoint) and make it current."""
     now = dt.datetime.now(dt.timezone.utc)
     generation = f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     base = f"{target.rstrip('/')}/{generation}"
-    spark.createDataFrame([], _with_batch(TARGET_SCHEMA)).write.partitionBy("batch_id").parquet(f"{base}/data")
-    spark.createDataFrame([], _with_batch(QUARANTINE_SCHEMA)).write.partitionBy("batch_id").parquet(
-        f"{base}/quarantine"
-    )
+    spark.createDataFrame([], LINES_SCHEMA).write.partitionBy("batch_id", "rejected").parquet(f"{base}/lines")
     spark.createDataFrame([(generation, now)], GENERATIONS_SCHEMA).write.mode("append").parquet(
         _generations_path(target)
     )
     return generation
 
 
-def _with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-
-
 def _generation_dir(spark: SparkSession, target: str, create: bool = True) -> str | None:
     generation = current_generation(spark, target)
     if generation is None:
@@ -234,32 +243,16 @@ def _generation_dir(spark: SparkSession, target: str, create: bool = True) -> st
     return f"{target.rstrip('/')}/{generation}"
 
 
-def _write_batch(batch: DataFrame, batch_id: int, base: str, location: str) -> None:
-    """Convert one micro-batch and write loaded and rejected lines into its own partition."""
-    converted = convert_lines(number_lines(batch)).withColumn(
-        "batch_id", F.lit(batch_id).cast("bigint")
+def _write_batch(batch: DataFrame, batch_id: int, base: str) -> None:
+    """Convert the lines of one micro-batch and write them, loadable or not, into its own partitions."""
+    (
+        convert_lines(number_lines(batch))
+        .withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "rejected": F.col("reason").isNotNull()})
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id", "rejected")
+        .parquet(f"{base}/lines")
     )
-    converted.persist()
-    try:
-        writer_opts = {"partitionOverwriteMode": "dynamic"}
-        (
-            converted.where(F.col("reason").isNull())
-            .select(*TARGET_SCHEMA.fieldNames(), "batch_id")
-            .write.mode("overwrite")
-            .options(**writer_opts)
-            .partitionBy("batch_id")
-            .parquet(f"{base}/data")
-        )
-        (
-            converted.where(F.col("reason").isNotNull())
-            .select(*QUARANTINE_SCHEMA.fieldNames(), "batch_id")
-            .write.mode("overwrite")
-            .options(**writer_opts)
-            .partitionBy("batch_id")
-            .parquet(f"{base}/quarantine")
-        )
-    finally:
-        converted.unpersist()
 
 
 def take_new_files(
@@ -271,7 +264,7 @@ def take_new_files(
     write: Callable[[DataFrame, int], None],
     file_format: str = "parquet",
     options: Mapping[str, str] | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
     max_file_age: str = "36500d",
 ) -> None:
     """Hand the rows of files that ``checkpoint`` doesn't know yet to ``write``, as ``select`` picks them.
@@ -306,7 +299,7 @@ def load_new_table_files(
     select: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     file_format: str = "parquet",
     options: Mapping[str, str] | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """Append the files of any table not loaded before to ``target``; return the target's rows.
 
@@ -333,7 +326,7 @@ def load_new_files(
     spark: SparkSession,
     location: str,
     target: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
     max_file_age: str = "36500d",
 ) -> str:
     """Append the lines of staged invoice files not loaded before to the target; return its generation folder.
@@ -349,7 +342,7 @@ def load_new_files(
         f"{base}/checkpoint",
         STAGED_TEXT_SCHEMA,
         lambda lines: with_file_name(lines, location),
-        lambda batch, batch_id: _write_batch(batch, batch_id, base, location),
+        lambda batch, batch_id: _write_batch(batch, batch_id, base),
         "csv",
         CSV_OPTIONS,
         max_files_per_trigger,
@@ -358,18 +351,22 @@ def load_new_files(
     return base
 
 
-def full_refresh(spark: SparkSession, location: str, target: str, max_files_per_trigger: int | None = None) -> str:
+def full_refresh(spark: SparkSession, location: str, target: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> str:
     """Replace the target and its record of loaded files, then load every staged file once."""
     new_generation(spark, target)
     return load_new_files(spark, location, target, max_files_per_trigger)
 
 
+def _written_lines(spark: SparkSession, base: str) -> DataFrame:
+    return spark.read.schema(LINES_SCHEMA).parquet(f"{base}/lines")
+
+
 def read_target(spark: SparkSession, target: str) -> DataFrame:
     """Rows of the target's current generation; empty with the target's columns if none."""
     base = _generation_dir(spark, target, create=False)
     if base is None:
         return spark.createDataFrame([], TARGET_SCHEMA)
-    return spark.read.schema(_with_batch(TARGET_SCHEMA)).parquet(f"{base}/data").select(*TARGET_SCHEMA.fieldNames())
+    return _written_lines(spark, base).where("not rejected").select(*TARGET_SCHEMA.fieldNames())
 
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
@@ -377,11 +374,7 @@ def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
     base = _generation_dir(spark, target, create=False)
     if base is None:
         return spark.createDataFrame([], QUARANTINE_SCHEMA)
-    return (
-        spark.read.schema(_with_batch(QUARANTINE_SCHEMA))
-        .parquet(f"{base}/quarantine")
-        .select(*QUARANTINE_SCHEMA.fieldNames())
-    )
+    return _written_lines(spark, base).where("rejected").select(*QUARANTINE_SCHEMA.fieldNames())
 
 
 def list_staged_files(spark: SparkSession, location: str) -> DataFrame:
