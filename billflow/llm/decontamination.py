@@ -23,12 +23,15 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from billflow.llm import scan
+from billflow.session import new_run_dir
 from billflow.sources.tables import read_table
 
 WINDOW = 10
-#: Bytes of documents under one index, distance of the sampled suffix positions, and the most
-#: bytes of benchmark text sent to the tasks at once; a larger benchmark is searched in blocks.
-SHARD_BYTES, SAMPLING, BLOCK_BYTES = 2 << 20, 8, 32 << 20
+#: Bytes of documents under one index, and distance of the sampled suffix positions.
+SHARD_BYTES, SAMPLING = 2 << 20, 8
+#: Bytes of phrase tables sent to the tasks at once, and how many a byte of benchmark text makes (about); a larger
+#: benchmark is searched in blocks.
+BLOCK_BYTES, TABLE_BYTES = 32 << 20, 13
 _GRAM = 3
 
 
@@ -204,7 +207,7 @@ def find_passages(
     """
     items = benchmark.select(F.col(item_id).cast("string").alias("name"), F.col(item_text).alias("words")).dropna()
     size = items.agg(F.sum(F.octet_length("words"))).first()[0] or 0
-    blocks = max(1, -(-size // BLOCK_BYTES))
+    blocks = max(1, -(-size * TABLE_BYTES // BLOCK_BYTES))
     rows = documents.drop(*_ADDED.names)
     schema = StructType([*rows.schema.fields, *_ADDED.fields])
     kinds = [to_arrow_type(f.dataType) for f in _ADDED.fields]
@@ -236,6 +239,10 @@ def find_passages(
         part = items.where(F.pmod(F.xxhash64("name"), F.lit(blocks)) == block).toArrow()
         wanted, names = phrases(part, window)
         rows = rows.mapInArrow(search(wanted, names, block > 0), schema)
+        if block < blocks - 1:  # search this block now, so that its tables needn't be kept beside the next one's
+            folder = new_run_dir(documents.sparkSession, "benchmark-blocks")
+            rows.write.parquet(folder)
+            rows = documents.sparkSession.read.parquet(folder)
     return rows
 
 

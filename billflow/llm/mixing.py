@@ -26,6 +26,8 @@ TOKEN = r"[^\x20\x09-\x0D]+"
 #: Weights of the sources in order of name, repeating; what the mix takes of all tokens; most passes over a source.
 WEIGHTS, SHARE, MOST_PASSES = (5, 2, 1), 1.5, 2.0
 BLOCK_TOKENS, SHARD_TOKENS = 128, 1 << 20
+#: Shards whose slots are made in one task, some hundred thousand.
+SHARDS_PER_TASK = 32
 #: Documents of one source are laid out in this many runs side by side, so no source is one task.
 RUNS = 1024
 
@@ -156,7 +158,7 @@ def slots(goals: DataFrame, shards: int, block_tokens: int = BLOCK_TOKENS, seed:
     drawn = goals.withColumn("is_null", F.col("source").isNull()).mapInPandas(
         draw, "source string, shard long, first long, count long, blocks long, total long, whole long, tail long, last long, key long"
     )
-    each = drawn.repartition("source", "shard").withColumn(
+    each = drawn.repartition(math.ceil(shards / SHARDS_PER_TASK), "source", "shard").withColumn(
         "slot", F.explode(F.sequence("first", F.col("first") + F.col("count") - 1))
     )
     return each.mapInPandas(place, "source string, shard long, slot long, block long, tokens long")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from billflow.llm import decontamination, fingerprints, language, mixing, near_duplicates, personal_data, repeated_bytes, repeated_words
+from billflow.llm import context_trees, decontamination, fingerprints, language, mixing, near_duplicates, personal_data, repeated_bytes, repeated_words
 
 #: Names that operators use for columns of their own.
 CLASHING = (
@@ -24,6 +24,7 @@ OPERATORS = {
     "languages": lambda d: language.identify(d, language.learn(d)),
     "repeated bytes": repeated_bytes.remove_repeated_bytes,
     "repeated passages": repeated_words.remove_repeated_passages,
+    "scores": lambda d: context_trees.score(d, F.col("lang") == "en"),
 }
 
 

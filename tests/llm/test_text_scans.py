@@ -35,6 +35,8 @@ def test_language_of_held_out_documents(spark, sf001):
     known = spark.createDataFrame(rows[~held])
     found = language.identify(spark.createDataFrame(rows[held]), language.learn(known)).toPandas()
     assert (found.lang == found.lang_pred).mean() > 0.95
+    short = found[found.text.fillna("").str.len().between(40, 200)]
+    assert len(short) and (short.lang == short.lang_pred).mean() > 0.8
     assert found.lang_score.between(0, 1).all()
 
 
@@ -99,6 +101,31 @@ def test_benchmark_passages_are_found_and_cut(spark):
     assert decontamination.find_passages(documents, benchmark.limit(0)).where("size(hit_spans) > 0").isEmpty()
 
 
+@pytest.mark.parametrize("table_bytes", [None, 500])
+def test_benchmark_passages_are_those_of_every_window(spark, monkeypatch, table_bytes):
+    """Made-up texts of few different words, against a search of every window; also in blocks of a few items."""
+    if table_bytes:
+        monkeypatch.setattr(decontamination, "BLOCK_BYTES", table_bytes * decontamination.TABLE_BYTES)
+    rng = np.random.default_rng(8)
+    text = lambda n: " ".join("abc"[c] for c in rng.integers(0, 3, n))
+    items = {str(i): text(int(rng.integers(1, 14))) for i in range(60)}
+    texts = [text(int(rng.integers(0, 80))) for _ in range(40)]
+    found = decontamination.find_passages(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(list(items.items()), "item_id string, text string"), window=6
+    )
+    for row in found.collect():
+        words, hit, names = texts[row["doc_id"]].split(), set(), set()
+        for name, item in items.items():
+            item = item.split()
+            size = min(6, len(item))
+            wanted = {tuple(item[i : i + size]) for i in range(len(item) - size + 1)}
+            places = [i for i in range(len(words) - size + 1) if tuple(words[i : i + size]) in wanted]
+            hit.update(i + k for i in places for k in range(size))
+            names.update([name] if places else [])
+        assert {i for a, b in row["hit_spans"] for i in range(a, b)} == hit
+        assert row["hit_items"] == sorted(names)
+
+
 @pytest.mark.parametrize(
     "text, kinds",
     [  # all numbers and addresses are made up for the test
