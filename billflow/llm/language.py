@@ -28,6 +28,8 @@ LEVEL = 5
 #: Texts are encoded in pieces of so many bytes, each with the whole dictionary at hand: later parts of a long text can't
 #: lean on earlier ones instead.
 PIECE_BYTES = 1 << 14
+#: Bytes of texts that are held in several forms at once.
+PORTION_BYTES = 1 << 20
 #: A document is rejected when the best encoding is not this much smaller than the second.
 LEAST_MARGIN = 0.004
 
@@ -82,7 +84,7 @@ def identify(
                     level=LEVEL, dict_data=content, write_content_size=False, write_checksum=False, write_dict_id=False
                 )
             )
-        for batch in scan.portions(batches):
+        for batch in scan.portions(batches, PORTION_BYTES):
             column = batch.column(batch.schema.get_field_index(text))
             lettered = pc.fill_null(pc.match_substring_regex(column, r"\p{L}"), False).to_pylist()
             found = []

@@ -8,6 +8,7 @@ single text longer than a slice gets a slice of its own.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -15,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_LIBRARY = ctypes.CDLL(None)
+
 SLICE_BYTES = 1 << 19
 #: Bytes of a batch that a task works on at once.
 PORTION_BYTES = 4 << 20
@@ -64,7 +67,7 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
 def portions(batches: Iterator[pa.RecordBatch], limit: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows of about ``limit`` bytes, so that results of a large batch don't pile up.
 
-    Memory that Arrow keeps for reuse is given back at the end: the process idles while later stages run.
+    Memory that Arrow and the C library keep for reuse is given back at the end: the process idles while later stages run.
     """
     for batch in batches:
         rows = max(1, len(batch) * limit // max(1, batch.nbytes))
@@ -72,6 +75,8 @@ def portions(batches: Iterator[pa.RecordBatch], limit: int = PORTION_BYTES) -> I
             yield batch.slice(begin, rows)
     batch = None
     pa.default_memory_pool().release_unused()
+    if hasattr(_LIBRARY, "malloc_trim"):  # only some C libraries keep so much that they offer this
+        _LIBRARY.malloc_trim(0)
 
 
 def powers(base: int, n: int) -> np.ndarray:
