@@ -72,30 +72,40 @@ def is_billable_to_date(as_of: dt.date | str) -> Column:
     )
 
 
-def quarterly_totals(entries: DataFrame, as_of: dt.date | str, first_month: int = 2) -> DataFrame:
-    """Per project and fiscal quarter: the eleven hour, revenue and cost measures."""
+def quarter_measures(as_of: dt.date | str) -> dict[str, Column]:
+    """The eleven hour, revenue and cost measures of entries, as sums by name."""
     kind, booking = F.col("kind"), F.col("booking")
     actual, forecast = kind == "actual", kind == "forecast"
     billable = is_billable_to_date(as_of)
+    return {
+        "actual_hours": _sum_where(actual, "hours"),
+        "forecast_hours": _sum_where(forecast, "hours"),
+        "hard_hours": _sum_where(forecast & (booking == "hard"), "hours"),
+        "soft_hours": _sum_where(forecast & (booking == "soft"), "hours"),
+        "hard_revenue": _sum_where(forecast & (booking == "hard"), "revenue"),
+        "soft_revenue": _sum_where(forecast & (booking == "soft"), "revenue"),
+        "forecast_revenue": _sum_where(forecast, "revenue"),
+        "billable_hours": _sum_where(billable, "hours"),
+        "billable_revenue": _sum_where(billable, "revenue"),
+        "deferred_revenue": _sum_where(F.lit(True), "deferred_revenue"),
+        "expenses": _sum_where(F.lit(True), "expenses"),
+    }
+
+
+def sum_by_quarter(entries: DataFrame, measures: dict[str, Column], first_month: int = 2) -> DataFrame:
+    """Per project and fiscal quarter, the given sums over its entries."""
     return (
         entries.withColumn("quarter_start", fiscal_quarter_start(F.col("work_date"), first_month))
         .groupBy("project_id", "quarter_start")
-        .agg(
-            _sum_where(actual, "hours").alias("actual_hours"),
-            _sum_where(forecast, "hours").alias("forecast_hours"),
-            _sum_where(forecast & (booking == "hard"), "hours").alias("hard_hours"),
-            _sum_where(forecast & (booking == "soft"), "hours").alias("soft_hours"),
-            _sum_where(forecast & (booking == "hard"), "revenue").alias("hard_revenue"),
-            _sum_where(forecast & (booking == "soft"), "revenue").alias("soft_revenue"),
-            _sum_where(forecast, "revenue").alias("forecast_revenue"),
-            _sum_where(billable, "hours").alias("billable_hours"),
-            _sum_where(billable, "revenue").alias("billable_revenue"),
-            _sum_where(F.lit(True), "deferred_revenue").alias("deferred_revenue"),
-            _sum_where(F.lit(True), "expenses").alias("expenses"),
-        )
+        .agg(*[total.alias(name) for name, total in measures.items()])
     )
 
 
+def quarterly_totals(entries: DataFrame, as_of: dt.date | str, first_month: int = 2) -> DataFrame:
+    """Per project and fiscal quarter: the eleven hour, revenue and cost measures."""
+    return sum_by_quarter(entries, quarter_measures(as_of), first_month)
+
+
 def quarter_spine(
     projects: DataFrame,
     totals: DataFrame,
@@ -333,15 +343,8 @@ def geo_quarterly_usd(
     )
 
 
-def reporting_sums(projects: DataFrame, entries: DataFrame, as_of: dt.date | str, child_types=ROLLUP_CHILD_TYPES) -> DataFrame:
-    """Hours and USD amounts per reporting project and fiscal quarter, roll-up children on their parent.
-
-    Actual hours of a parent with children are the children's approved ones; a project that stands alone
-    counts all of its own. ``hours`` and ``revenue`` hold billable actuals up to the week of ``as_of`` and forecasts
-    from it on, ``forecast_*`` the forecast part. Entries are summed per project and quarter before they meet
-    the projects. Each of the nine quarters around ``as_of`` has a row for every reporting project; ``expenses`` and
-    ``deferred`` hold all entries. An amount without a usable base rate is left out.
-    """
+def reporting_measures(as_of: dt.date | str) -> dict[str, Column]:
+    """What reporting projects are summed up from: counted actuals and forecasts, expenses and deferred revenue."""
     kind, counted = F.col("kind"), is_billable_to_date(as_of)
     parts = {
         "actual": counted & (kind == "actual"),
@@ -349,16 +352,28 @@ def reporting_sums(projects: DataFrame, entries: DataFrame, as_of: dt.date | str
         "forecast": counted & (kind == "forecast"),
         "hard": counted & (kind == "forecast") & (F.col("booking") == "hard"),
     }
-    per_project = (
-        entries.withColumn("quarter_start", fiscal_quarter_start(F.col("work_date")))
-        .where("quarter_start is not null")
-        .groupBy("project_id", "quarter_start")
-        .agg(
-            *[_sum_where(cond, value).alias(f"{part}_{value}") for part, cond in parts.items() for value in ("hours", "revenue")],
-            _sum_where(F.lit(True), "expenses").alias("expenses"),
-            _sum_where(F.lit(True), "deferred_revenue").alias("deferred"),
-        )
-    )
+    return {
+        **{f"{part}_{value}": _sum_where(cond, value) for part, cond in parts.items() for value in ("hours", "revenue")},
+        "expenses": _sum_where(F.lit(True), "expenses"),
+        "deferred": _sum_where(F.lit(True), "deferred_revenue"),
+    }
+
+
+def reporting_sums(projects: DataFrame, entries: DataFrame, as_of: dt.date | str, child_types=ROLLUP_CHILD_TYPES) -> DataFrame:
+    """Hours and USD amounts per reporting project and fiscal quarter; see :func:`roll_up_quarters`."""
+    return roll_up_quarters(projects, sum_by_quarter(entries, reporting_measures(as_of)), as_of, child_types)
+
+
+def roll_up_quarters(projects: DataFrame, sums: DataFrame, as_of: dt.date | str, child_types=ROLLUP_CHILD_TYPES) -> DataFrame:
+    """Hours and USD amounts per reporting project and fiscal quarter, roll-up children on their parent.
+
+    ``sums`` has the :func:`reporting_measures` of each project and quarter.
+    Actual hours of a parent with children are the children's approved ones; a project that stands alone
+    counts all of its own. ``hours`` and ``revenue`` hold billable actuals up to the week of ``as_of`` and forecasts
+    from it on, ``forecast_*`` the forecast part. Each of the nine quarters around ``as_of`` has a row for every
+    reporting project; ``expenses`` and ``deferred`` hold all entries. An amount without a usable base rate is left out.
+    """
+    per_project = sums.where("quarter_start is not null")
     members = parent_attributes(projects, child_types).join(projects.select("project_id", "base_rate"), "project_id")
     members = members.withColumn("is_child", F.col("project_id") != F.col("parent_child_key"))
     quarters = F.explode(F.array(*[F.lit(day) for _, day in wide_quarters(as_of)]))

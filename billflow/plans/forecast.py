@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from billflow.functions.dates import as_date, fiscal_quarter_start_of, shift_quarters
 from billflow.operators import checks, forecast, forecast_history, hierarchy
 from billflow.plans import publish
-from billflow.session import lasting_dir, work_root
+from billflow.session import lasting_dir, new_run_dir, work_root
 from billflow.sources import staging
 from billflow.sources.tables import read_table
 from billflow.streaming.aggregates import ENTRY_SCHEMA
@@ -283,9 +283,21 @@ def project_forecast_report(spark: SparkSession, tables_dir: str, as_of=DEFAULT_
     revenue, and percent complete (billable hours to the end of that quarter over
     the estimate at completion). Also actual hours before and in the current
     quarter, the estimate at completion, and ``dt``, when the row was computed.
+
+    Projects that roll up are reported on their parent: the ``reported_`` columns hold its estimate and completion
+    with its children's hours, and the columns in USD its revenue still to come. They are NULL on a project that is
+    reported on another. Entries are read once, into written sums per project and quarter.
     """
     projects = _projects(spark, tables_dir)
-    totals = forecast.quarterly_totals(_entries(spark, tables_dir), as_of)
+    measures, reporting = forecast.quarter_measures(as_of), forecast.reporting_measures(as_of)
+    both = {**measures, **{f"reported_{name}": total for name, total in reporting.items()}}
+    folder = new_run_dir(spark, "forecast-report")
+    forecast.sum_by_quarter(_entries(spark, tables_dir), both).write.parquet(f"{folder}/sums")
+    written = spark.read.parquet(f"{folder}/sums")
+    totals = written.select("project_id", "quarter_start", *measures)
+    counted = written.select("project_id", "quarter_start", *[F.col(f"reported_{name}").alias(name) for name in reporting])
+    forecast.roll_up_quarters(projects, counted, as_of).write.parquet(f"{folder}/reported")
+    reported = spark.read.parquet(f"{folder}/reported")
     quarters = forecast.wide_quarters(as_of)
     labels = [label for label, _ in quarters]
     first_quarter, current = quarters[0][1], fiscal_quarter_start_of(as_of)
@@ -305,6 +317,12 @@ def project_forecast_report(spark: SparkSession, tables_dir: str, as_of=DEFAULT_
         "project_id",
         *[F.col(f"{label}_{name}").alias(f"{name}_{label}") for _, name in REPORT_MEASURES for label in labels],
     )
+    progress = forecast.parent_completion(reported, as_of).groupBy("parent_child_key").agg(
+        F.first("eac_hours").alias("reported_eac_hours"),
+        *[F.max(F.when(q == F.lit(day), F.col("percent_complete"))).alias(f"reported_percent_complete_{label}") for label, day in quarters],
+    )
+    on_parent = progress.join(forecast.revenue_outlook(reported, as_of), "parent_child_key").withColumnRenamed("parent_child_key", "project_id")
+    reported_columns = [c for c in on_parent.columns if c != "project_id"]
     overall = totals.groupBy("project_id").agg(
         F.sum("billable_hours").alias("_eac"),
         F.sum(F.when(q < F.lit(first_quarter), F.col("billable_hours"))).alias("_before"),
@@ -321,6 +339,7 @@ def project_forecast_report(spark: SparkSession, tables_dir: str, as_of=DEFAULT_
         projects.join(attrs, "project_id", "left")
         .join(pivoted, "project_id", "left")
         .join(overall, "project_id", "left")
+        .join(on_parent, "project_id", "left")
     )
     running = F.coalesce(F.col("_before"), F.lit(0))
     completion = []
@@ -351,6 +370,7 @@ def project_forecast_report(spark: SparkSession, tables_dir: str, as_of=DEFAULT_
         F.coalesce(F.col("actual_hours_curr"), F.lit(0)).cast(money).alias("actual_hours_curr"),
         eac.cast(money).alias("eac_hours"),
         *completion,
+        *reported_columns,
     )
 
 
@@ -358,7 +378,7 @@ def project_forecast_unpivoted(spark: SparkSession, tables_dir: str, as_of=DEFAU
     """The long project forecast table: one row per project and quarter, attributes repeated."""
     report = project_forecast_report(spark, tables_dir, as_of)
     quarters = forecast.wide_quarters(as_of)
-    names = [name for _, name in REPORT_MEASURES] + ["percent_complete"]
+    names = [name for _, name in REPORT_MEASURES] + ["percent_complete", "reported_percent_complete"]
     cells = F.array(
         *[
             F.struct(

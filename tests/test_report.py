@@ -34,3 +34,18 @@ def test_unpivoted_has_nine_rows_per_project(spark, sf001):
     per_project = long.groupBy("project_id").count()
     assert per_project.where("count != 9").count() == 0
     assert per_project.count() == spark.read.parquet(f"{sf001}/projects.parquet").count()
+
+
+def test_children_are_reported_on_their_parent(spark, sf001):
+    report = forecast.project_forecast_report(spark, sf001)
+    outlook = forecast.forecast_revenue_outlook(spark, sf001)
+    plus1 = F.lit(dict(ops.wide_quarters(forecast.DEFAULT_AS_OF))["plus1"])
+    completion = forecast.forecast_parent_completion(spark, sf001).where(F.col("quarter_start") == plus1)
+    amounts = ["deferred_usd", "remaining_usd", "remaining_hard_usd", "future_usd"]
+    rounded = lambda rows, *names: {(r[0], *(x if x is None else round(float(x), 6) for x in r[1:])) for r in rows.select(*names).collect()}
+    shown = report.where("reported_eac_hours is not null")
+    known = report.select(F.col("project_id").alias("parent_child_key"))  # a parent may be missing from the projects
+    completion = completion.select("parent_child_key", "eac_hours", "percent_complete")
+    expected = completion.join(outlook, "parent_child_key").join(known, "parent_child_key")
+    found = rounded(shown, "project_id", "reported_eac_hours", "reported_percent_complete_plus1", *amounts)
+    assert found and found == rounded(expected, "parent_child_key", "eac_hours", "percent_complete", *amounts)
