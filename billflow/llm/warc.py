@@ -2,8 +2,9 @@
 
 Records are range-sorted by page id, compressed one by one, and written to files that roll over at a
 compressed size. A file is written under a temporary name and renamed when complete; what it holds
-depends on its range only, so a task that runs again writes the same file again. The manifest lists the
-files with their records and sizes, and is written last: without it an archive is not complete.
+depends on its range only, so a task that runs again writes the same file again. Ranges come from a sample of the ids,
+so another run over a large table may cut its files elsewhere. The manifest lists the files with their records and
+sizes, and is written last. Only what it lists belongs to the archive.
 Pages with a payload that another page has too become revisit records without a payload.
 """
 
@@ -135,9 +136,13 @@ def records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """(page_id, url, record_type, payload_bytes, payload_digest, refers_to, html) of all records in ``folder``.
 
-    Revisits have no html. A response whose payload doesn't fit its digest fails the read.
+    Revisits have no html. A response whose payload doesn't fit its digest fails the read, and so does a missing file
+    or manifest. Other files in the folder are not read.
     """
-    found = spark.read.format("binaryFile").option("pathGlobFilter", "pages-*.warc.gz").load(folder).select("content")
+    names = [row["file"] for row in spark.read.parquet(f"{folder}/manifest").select("file").collect()]
+    if not names:
+        return spark.createDataFrame([], _READ)
+    found = spark.read.format("binaryFile").load([f"{folder}/{name}" for name in names]).select("content")
 
     def parse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number = re.compile(r"<urn:page:(-?\d+)>")

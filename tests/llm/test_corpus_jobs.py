@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import shutil
 import tempfile
 
 import numpy as np
@@ -118,6 +119,11 @@ def test_archive_round_trip(spark):
     folder = tempfile.mkdtemp(prefix="archive-")
     manifest = warc.write_archive(pages, folder, file_bytes=300)
     assert manifest.agg({"records": "sum"}).first()[0] == 6 and manifest.count() > 1
+    name = manifest.first()["file"]
+    shutil.copy(f"{folder}/{name}", f"{folder}/pages-999999-0000.warc.gz")  # a stray file isn't part of the archive
+    assert warc.read_archive(spark, folder).count() == 6
+    empty = tempfile.mkdtemp(prefix="archive-")
+    assert warc.write_archive(pages.limit(0), empty).count() == warc.read_archive(spark, empty).count() == 0
     found = {r["page_id"]: r for r in warc.read_archive(spark, folder).collect()}
     assert {k: r["refers_to"] for k, r in found.items()} == {1: 2, 2: None, 3: 4, 4: None, 5: None, None: None}
     assert found[2]["html"] == "<p>é</p>" and found[1]["payload_bytes"] == 9 and found[5]["html"] == rows[4][2]
