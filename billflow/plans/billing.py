@@ -411,6 +411,16 @@ def check_history(
     return publish.append_check_history(results, history_path, run_id, run_at)
 
 
+def invoice_amount_drift(spark: SparkSession, invoices: DataFrame, root: str | None = None) -> DataFrame:
+    """Shifts in the distribution of invoice and payment amounts from one month's loads to the next.
+
+    ``invoices`` holds at least what was loaded since the last run. Each month's profile is kept beside the check history in
+    ``root``, and months are compared by their profiles.
+    """
+    path = f"{root or lasting_dir(spark, 'published')}/_load_profiles"
+    return profiling.distribution_shifts(publish.record_load_profiles(spark, invoices, path))
+
+
 def daily_billing_refresh(
     spark: SparkSession,
     tables_dir: str,

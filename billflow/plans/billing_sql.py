@@ -375,3 +375,56 @@ SELECT organization_id, CAST(previous_balance AS DECIMAL(38,2)) AS previous_bala
        CAST(current_balance - previous_balance AS DECIMAL(38,2)) AS balance_change
 FROM balances WHERE 2 * abs(current_balance - previous_balance) > abs(previous_balance)
 """
+
+_CONFLICTING = f"""
+SELECT organization_id FROM ({ORGANIZATION_DIMENSION}) d GROUP BY organization_id HAVING COUNT(*) > 1
+"""
+
+QUARANTINED_PUBLISH = f"""
+WITH sorted_invoices AS (
+  SELECT organization_id, status, CASE
+    WHEN organization_id IS NULL THEN 'not_null_invoices_organization_id'
+    WHEN status NOT IN {_ACCEPTED} THEN 'accepted_values_invoices_status'
+    ELSE 'accepted' END AS reason
+  FROM invoices
+),
+sorted_organizations AS (
+  SELECT organization_id, CASE WHEN organization_id IN ({_CONFLICTING})
+    THEN 'unique_organizations_organization_id' ELSE 'accepted' END AS reason
+  FROM organizations
+)
+SELECT 'invoices' AS model, reason, (SELECT COUNT(*) FROM sorted_invoices s WHERE s.reason = r.reason) AS source_rows,
+       CASE WHEN reason = 'accepted' THEN (SELECT COUNT(*) FROM (
+         SELECT DISTINCT organization_id, status FROM sorted_invoices s WHERE s.reason = 'accepted') f) END AS published_rows
+FROM (VALUES ('accepted'), ('not_null_invoices_organization_id'), ('accepted_values_invoices_status')) r(reason)
+UNION ALL
+SELECT 'organizations', reason, (SELECT COUNT(*) FROM sorted_organizations s WHERE s.reason = r.reason),
+       CASE WHEN reason = 'accepted' THEN (SELECT COUNT(DISTINCT organization_id) FROM sorted_organizations s WHERE s.reason = 'accepted') END
+FROM (VALUES ('accepted'), ('unique_organizations_organization_id')) r(reason)
+"""
+
+# The distance is exact here; profiles estimate it.
+INVOICE_AMOUNT_DRIFT = """
+WITH loads AS (
+  SELECT CAST(date_trunc('month', timezone('UTC', loaded_at)) AS DATE) AS run_month,
+         unnest([{'c': 'amount', 'v': amount}, {'c': 'payment_amount', 'v': payment_amount}]) AS cell
+  FROM invoices
+),
+runs AS (
+  SELECT cell.c AS column_name, run_month, COUNT(*) AS rows, COUNT(*) - COUNT(cell.v) AS nulls, COUNT(cell.v) AS n FROM loads GROUP BY ALL
+),
+pairs AS (
+  SELECT *, LAG(run_month) OVER w AS month_before, LAG(n) OVER w AS n_before FROM runs WINDOW w AS (PARTITION BY column_name ORDER BY run_month)
+),
+steps AS (
+  SELECT p.column_name, p.run_month, l.cell.v AS v,
+         SUM(CASE WHEN l.run_month = p.run_month THEN 1.0 / p.n ELSE -1.0 / p.n_before END) AS step
+  FROM pairs p JOIN loads l ON l.cell.c = p.column_name AND l.run_month IN (p.run_month, p.month_before)
+  WHERE l.cell.v IS NOT NULL AND p.n > 0 AND p.n_before > 0 GROUP BY ALL
+),
+apart AS (SELECT *, ABS(SUM(step) OVER (PARTITION BY column_name, run_month ORDER BY v)) AS apart FROM steps)
+SELECT p.column_name, p.run_month, p.rows, p.nulls, MAX(apart) AS distance
+FROM pairs p LEFT JOIN apart a ON a.column_name = p.column_name AND a.run_month = p.run_month
+WHERE p.month_before IS NOT NULL
+GROUP BY ALL
+"""

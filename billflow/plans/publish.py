@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from billflow.operators.checks import ERROR, Check, run_checks
+from billflow.operators.profiling import load_profiles
 from billflow.sources.tables import ensure_database
 
 PUBLISHED_LOG_SCHEMA = T.StructType(
@@ -194,3 +195,29 @@ def append_check_history(results: DataFrame, history_path: str, run_id: str, run
     appended = spark.createDataFrame(tagged.collect(), CHECK_HISTORY_SCHEMA)  # a row for each check
     appended.write.mode("append").partitionBy("run_date").parquet(history_path)
     return appended
+
+
+def record_load_profiles(spark: SparkSession, invoices: DataFrame, path: str) -> DataFrame:
+    """Keep a profile of each month's loads under ``path``; return those of all months so far.
+
+    Rows arrive with the time of their load, so months before the last one kept are complete: only rows
+    from that month on are read, and its profile is made anew.
+    """
+    known = read_load_profiles(spark, path)
+    if known is not None:
+        start = known.agg(F.max("run_month")).first()[0]
+        if start:
+            invoices = invoices.where(F.col("loaded_at") >= F.lit(dt.datetime(start.year, start.month, 1, tzinfo=dt.timezone.utc)))
+    profiles = load_profiles(invoices).withColumn("recorded_at", F.lit(dt.datetime.now(dt.timezone.utc)))
+    profiles.coalesce(1).write.mode("append").parquet(path)  # two rows for each month
+    return read_load_profiles(spark, path)
+
+
+def read_load_profiles(spark: SparkSession, path: str) -> DataFrame | None:
+    """The latest profile of each column and month, or None before the first run."""
+    try:
+        kept = spark.read.parquet(path)
+    except AnalysisException:
+        return None
+    latest = F.max_by(F.struct("rows", "nulls", "ranked"), "recorded_at").alias("latest")
+    return kept.groupBy("column_name", "run_month").agg(latest).select("column_name", "run_month", "latest.*")

@@ -40,12 +40,13 @@ def recorded_folders(spark: SparkSession, root: str, before: int | None = None)
 
 def merge_batch(
     rows: DataFrame, root: str, batch_id: int, key: str, newest: Sequence[str], folder: str | None = None,
-    summary: Callable[[DataFrame], DataFrame] | None = None,
+    summary: Callable[[DataFrame], DataFrame] | None = None, within: Sequence[str] = (),
 ) -> None:
     """Merge a batch into the table under ``root``: of all rows with the same ``key`` that greatest in ``newest`` stays.
 
     ``key`` is a whole number and never missing; missing values of ``newest`` are the smallest. ``summary`` makes a
-    second table from the rows of the parts written; it must keep their column ``part``.
+    second table from the rows of the parts written; it must keep their column ``part``. With ``within``, a record is a
+    ``key`` together with the values of these columns.
     """
     spark, folder = rows.sparkSession, folder or batch_folder(root, batch_id)
     new = rows.withColumn("part", F.floor(F.col(key) / KEYS_PER_PART))
@@ -55,7 +56,7 @@ def merge_batch(
         return
     known = _read(spark, {part: held[part] for part in touched if part in held}, "rows")
     merged = new if known is None else known.withColumn("part", F.floor(F.col(key) / KEYS_PER_PART)).unionByName(new)
-    order = Window.partitionBy("part", key).orderBy(*[F.desc_nulls_last(c) for c in newest])
+    order = Window.partitionBy("part", key, *within).orderBy(*[F.desc_nulls_last(c) for c in newest])
     merged = merged.repartition("part").withColumn("_place", F.row_number().over(order)).where("_place = 1").drop("_place")
     merged.write.partitionBy("part").parquet(f"{folder}/rows")
     if summary is not None:

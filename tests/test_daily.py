@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from billflow.operators import checks
 from billflow.operators.checks import ACCEPTED_STATUSES
-from billflow.plans import billing, publish
+from billflow.plans import billing, publish, quarantine
 
 
 def clean_tables(spark, source: str) -> str:
@@ -58,3 +58,15 @@ def test_check_runs_and_daily_runs_share_a_history(spark, sf0001):
     billing.daily_billing_refresh(spark, sf0001, notify=None)
     assert daily() == before + 1
     assert spark.read.parquet(billing.check_history_path(root)).where("run_id = 'checks-of-this-test'").count() >= 5
+
+
+def test_quarantine_lets_dirty_data_through_and_keeps_what_it_sets_aside(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="published-")
+    runs = [quarantine.quarantined_publish(spark, sf0001, root=root).collect() for _ in range(2)]
+    assert runs[0] == runs[1]
+    tables = {name: publish.read_published(spark, root, name) for name in ("invoices", "organizations", "set_aside_invoices", "set_aside_organizations")}
+    assert {r["status"] for r in checks.run_checks(tables, checks.publish_billing_checks()).collect()} == {"pass"}
+    for table in ("invoices", "organizations"):
+        rows = {r["reason"]: r["source_rows"] for r in runs[0] if r["model"] == table}
+        assert sum(rows.values()) == spark.read.parquet(f"{sf0001}/{table}.parquet").count()
+        assert sum(rows.values()) - rows["accepted"] == tables[f"set_aside_{table}"].count() > 0

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from billflow.plans import billing, billing_sql, forecast, forecast_sql
+from billflow.plans import billing, billing_sql, forecast, forecast_sql, quarantine
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -45,6 +45,7 @@ CASES = {
     "late_invoice_loads": (billing.late_invoice_loads, billing_sql.LATE_INVOICE_LOADS),
     "check_suite": (billing.check_suite, billing_sql.CHECK_SUITE),
     "gated_publish": (billing.gated_publish, billing_sql.GATED_PUBLISH),
+    "quarantined_publish": (quarantine.quarantined_publish, billing_sql.QUARANTINED_PUBLISH),
     "check_history": (billing.check_history, billing_sql.CHECK_HISTORY),
     "daily_billing_refresh": (billing.daily_billing_refresh, billing_sql.DAILY_BILLING_REFRESH),
     "model_view": (billing.model_view, billing_sql.INVOICE_FACT),

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from billflow.plans import staged_billing
+from billflow.plans import staged_billing, staged_resends
 from billflow.sources import held
 from billflow.streaming import aggregates
 from tests.test_staging import write
@@ -57,6 +57,22 @@ def test_staged_lines_replace_held_invoices(spark, forwards):
     assert refused == [("a.csv", 3, "amount"), ("b.csv", 4, "invoice_id"), ("b_resend.csv", 4, "invoice_id")]
 
 
+@pytest.mark.parametrize("forwards", [True, False])
+def test_resent_invoices_are_told_from_contradictions(spark, forwards):
+    """The files are made up: 1 is resent unchanged, 2 with another memo, 3 stands in one file only, x can't be loaded."""
+    line = "{},,7,open,20.00,,USD,2024-01-01,{}\n".format
+    files = {
+        "a.csv": [line(1, ""), line(2, ""), line(3, ""), line(3, "")], "b.csv": [line(1, ""), line(2, "null"), line("x", "")],
+        "c.csv": [line(1, ""), line("x", ""), line(9_000_000, ""), line("", "")], "d.csv": [line(9_000_000, ""), line("", "")],
+    }
+    stage, root = tempfile.mkdtemp(prefix="stage-"), tempfile.mkdtemp(prefix="resends-")
+    for name in files if forwards else reversed(files):
+        write(stage, name, files[name])
+        staged_resends.report_resent_invoices(spark, stage, root)
+    report = staged_resends.report_resent_invoices(spark, stage, root)
+    assert sorted(map(tuple, report.collect())) == [(1, 3, 3, "a.csv", False), (2, 2, 2, "a.csv", True), (9_000_000, 2, 2, "c.csv", False)]
+
+
 def test_live_fact_moves_changed_invoices_and_survives_a_stop(spark, monkeypatch):
     """Versions of the same made-up invoices arrive newest first; the second batch fails and is taken again."""
     landing, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="tables-")
