@@ -6,9 +6,11 @@
    most of it. So each class enters the inverted lists of only its rarest retained values, just
    enough of them that two classes sharing half a sketch must meet (prefix filtering). Values that
    very many classes retain, as common lines do, are hardly ever used.
-3. The texts of a list are compared with each other: sketches of the union estimate the similarity,
-   and where the estimate leaves it open, the full sets decide. A list hands on a spanning forest of
+3. The texts of a list are compared with each other: the sketch of a union estimates the similarity, and
+   unless it rules a text out, the full sets decide. A list hands on a spanning forest of
    its links, so a group of any shape costs no more rows than it has members.
+   A long list is compared in parts. Only parts that these links leave unconnected meet after that, so
+   a group of near copies sends each text a few times, however large it is.
 4. Links are joined to components by repeated contraction.
 """
 
@@ -29,7 +31,10 @@ SHINGLE_WORDS = 5
 #: Hashes kept of each set, and the share of a sketch that linked sets have in common. At a similarity of 0.8
 #: fewer than half of 40 are common once in 200,000 links; at 0.85 once in 30 million.
 SKETCH, COMMON = 40, 0.5
-#: Texts compared at once; longer lists are dealt into parts, and every two parts meet in a task.
+#: Least similarity, estimated from the sketch of a union, at which full sets are compared. At a similarity of 0.8 it is
+#: missed once in 50 million links.
+LIKELY = 0.4
+#: Texts compared at once; longer lists are dealt into parts.
 PART = 1024
 
 
@@ -88,14 +93,15 @@ def inverted_lists(classes: DataFrame) -> DataFrame:
     (
         values.join(shared, "value").withColumn("place", place)
         .where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * COMMON) + 1)
-        .select("class_id", "value").write.parquet(folder)
+        .select("class_id", "value").write.parquet(f"{folder}/used")
     )
-    used = classes.sparkSession.read.parquet(folder)
-    lists = (
+    used = classes.sparkSession.read.parquet(f"{folder}/used")
+    (
         used.groupBy("value").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("class_id")).alias("mark"))
         .where("members > 1").groupBy("members", "mark").agg(F.min("value").alias("value"))
+        .select("members", "value").write.parquet(f"{folder}/lists")
     )
-    return used.join(lists.select("members", "value"), "value").withColumnRenamed("value", "list")
+    return used.join(classes.sparkSession.read.parquet(f"{folder}/lists"), "value").withColumnRenamed("value", "list")
 
 
 def common_counts(sets: list[np.ndarray]) -> np.ndarray:
@@ -115,16 +121,43 @@ def common_counts(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
+def union_estimates(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Similarity of pairs of sets, row by row: the share of the sketch of their union that both sketches have.
+
+    Sketches are rows of ascending hashes, filled up with the greatest hash.
+    """
+    both = np.sort(np.concatenate([a, b], axis=1), axis=1)
+    again = np.zeros(both.shape, bool)
+    again[:, 1:] = both[:, 1:] == both[:, :-1]
+    real = both != np.iinfo(both.dtype).max
+    place = np.cumsum(~again & real, axis=1)
+    return (again & real & (place <= SKETCH)).sum(1) / np.clip(place[:, -1], 1, SKETCH)
+
+
+def with_likely_partner(sets: list[np.ndarray]) -> np.ndarray:
+    """Places of the sets that are likely to be similar to another one, by the sketches of their unions."""
+    kept = np.full((len(sets), SKETCH), np.iinfo(np.uint64).max, np.uint64)
+    for row, s in zip(kept, sets):
+        row[: min(len(s), SKETCH)] = s[:SKETCH]
+    sizes = np.array([min(len(s), SKETCH) for s in sets]) * COMMON
+    common = common_counts([s[:SKETCH] for s in sets])
+    np.fill_diagonal(common, 0)
+    best = common.argmax(1)
+    likely = union_estimates(kept, kept[best]) >= LIKELY
+    for row in np.flatnonzero(~likely):  # the partner with most in common need not be the most similar one
+        others = np.flatnonzero(common[row] >= np.minimum(sizes[row], sizes))
+        others = others[others != row]
+        if len(others):
+            likely[row] = (union_estimates(np.broadcast_to(kept[row], (len(others), SKETCH)), kept[others]) >= LIKELY).any()
+    return np.flatnonzero(likely)
+
+
 def links_within(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links between the texts of a list, as few as connect what is linked.
 
-    Texts without a likely partner, by the overlap of their sketches, go first; full sets decide on the rest.
+    Texts without a likely partner go first; full sets decide on the rest.
     """
-    kept = [s[:SKETCH] for s in sets]
-    least = np.array([len(s) for s in kept]) * COMMON
-    likely = common_counts(kept) >= np.minimum(least[:, None], least[None, :])
-    np.fill_diagonal(likely, False)
-    left = np.flatnonzero(likely.any(1))
+    left = with_likely_partner(sets) if len(sets) > 1 else []
     if not len(left):
         return []
     common, sizes = common_counts([sets[i] for i in left]), np.array([len(sets[i]) for i in left], np.float32)
@@ -141,17 +174,10 @@ def links_within(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[
     return out
 
 
-def similar_classes(lists: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between classes of the same list whose similarity is at least ``percent``."""
-    parts = F.ceil(F.col("members") / PART).cast("int")
-    own = F.pmod(F.xxhash64("class_id", F.lit(1)), parts).cast("int")
-    meetings = F.transform(
-        F.sequence(F.lit(0), parts - 1),
-        lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high")),
-    )
+def links_of(meetings: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between classes that meet, that is, have the same (list, low, high)."""
     dealt = (
-        lists.select("list", "class_id", F.inline(meetings))
-        .join(texts, "class_id")
+        meetings.join(texts, "class_id")
         .repartition("list", "low", "high")
         .sortWithinPartitions("list", "low", "high", "class_id")
         .select("list", "low", "high", "class_id", "text")
@@ -167,6 +193,47 @@ def similar_classes(lists: DataFrame, texts: DataFrame, percent: int) -> DataFra
     return dealt.mapInArrow(compare, "a long, b long")
 
 
+def unconnected_meetings(lists: DataFrame, found: DataFrame) -> DataFrame:
+    """(list, low, high, class_id): how members of long lists meet whom the components ``found`` leave apart.
+
+    A component with many members in a list gets parts of its own, which never meet each other; the others share parts.
+    A list within one component has no meeting. A list has at most a few hundredths as many parts as members.
+    """
+    placed = lists.select("list", "class_id").join(found.withColumnRenamed("id", "class_id"), "class_id", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "class_id"))
+    sizes = placed.groupBy("list", "component").agg(F.count("*").alias("size")).withColumn("large", F.col("size") >= PART // 4)
+    apart = sizes.groupBy("list").agg(F.count("*").alias("n"), F.sum(F.when(~F.col("large"), F.col("size"))).alias("rest")).where("n > 1")
+    slot = F.when(F.col("large"), F.pmod(F.xxhash64("class_id"), F.ceil(F.col("size") / PART))).otherwise(
+        F.pmod(F.xxhash64("component"), F.ceil(F.col("rest") / PART))
+    )
+    dealt = (
+        placed.join(sizes, ["list", "component"]).join(apart, "list")
+        .withColumn("owner", F.when(F.col("large"), F.col("component")))
+        .select("list", "class_id", F.struct(F.xxhash64("owner", slot).alias("part"), "owner").alias("own"))
+    )
+    parts = dealt.groupBy("list").agg(F.collect_set("own").alias("parts"))
+    own = F.col("own")
+    others = F.filter("parts", lambda o: own["owner"].isNull() | o["owner"].isNull() | (own["owner"] != o["owner"]))
+    pairs = F.transform(others, lambda o: F.struct(F.least(own["part"], o["part"]).alias("low"), F.greatest(own["part"], o["part"]).alias("high")))
+    return dealt.join(parts, "list").select("list", "class_id", F.inline(pairs))
+
+
+def similar_classes(lists: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all classes of the same list whose similarity is at least ``percent``.
+
+    Every list deals its members into parts in its own way, so parts of one list are often connected through another.
+    """
+    spark, folder = lists.sparkSession, new_run_dir(lists.sparkSession, "links")
+    part = F.pmod(F.xxhash64("class_id", "list"), F.ceil(F.col("members") / PART))
+    links_of(lists.select("list", part.alias("low"), part.alias("high"), "class_id"), texts, percent).write.parquet(f"{folder}/within")
+    within = spark.read.parquet(f"{folder}/within")
+    long = lists.where(F.col("members") > PART)
+    if long.isEmpty():
+        return within
+    components(within).write.parquet(f"{folder}/found")
+    return within.union(links_of(unconnected_meetings(long, spark.read.parquet(f"{folder}/found")), texts, percent))
+
+
 def components(links: DataFrame) -> DataFrame:
     """(id, component) for every id in ``links`` (a, b): the smallest id that can be reached.
 

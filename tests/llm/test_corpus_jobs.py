@@ -36,7 +36,9 @@ def documents(spark, texts):
     return spark.createDataFrame(rows, "doc_id long, text string, source string, kept string")
 
 
-def test_near_duplicates_are_the_components_of_all_links(documents, texts):
+@pytest.mark.parametrize("part", [1024, 4])
+def test_near_duplicates_are_the_components_of_all_links(documents, texts, part, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PART", part)  # 4: most lists are compared in parts
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
         return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
@@ -53,6 +55,28 @@ def test_near_duplicates_are_the_components_of_all_links(documents, texts):
     assert near_duplicates.duplicate_groups(documents.limit(0)).isEmpty()
 
 
+def test_long_lists_send_each_text_a_few_times(spark):
+    """List 1 is one component, list 2 has a stray member, and in list 3 nothing is connected yet."""
+    size, part = 20_000, near_duplicates.PART
+    lists = spark.range(size).selectExpr("id class_id", "explode(array(1L, 2L)) list").union(spark.createDataFrame([(-1, 2)], "class_id long, list long"))
+    lists = lists.union(spark.range(size, size + 3 * part).selectExpr("id class_id", "3L list"))
+    met = near_duplicates.unconnected_meetings(lists, spark.range(size).selectExpr("id", "0L component"))
+    assert {r["list"]: r["count"] for r in met.groupBy("list").count().collect()} == {2: size + 1 + -(-size // part), 3: 9 * part}
+    assert met.where("list = 2").groupBy("low", "high").agg({"class_id": "min"}).where("`min(class_id)` <> -1").isEmpty()
+
+
+def test_the_sketch_of_a_union_estimates_similarity():
+    rng = np.random.default_rng(5)
+    for size, shared in [(1000, 800), (1000, 0), (30, 20), (3, 3), (0, 0)]:
+        values = np.unique(rng.integers(0, 1 << 62, 4 * size + 1).astype(np.uint64))[: 2 * size - shared]
+        values = rng.permutation(values)
+        sets = [np.sort(values[:size]), np.sort(values[size - shared :])]
+        rows = [np.append(s, np.full(40, (1 << 64) - 1, np.uint64))[None, :40] for s in sets]
+        union = np.union1d(*sets)[:40]
+        expected = np.isin(union, np.intersect1d(*sets)).sum() / max(1, len(union))
+        assert near_duplicates.union_estimates(*rows)[0] == expected
+
+
 def test_a_long_chain_is_one_component(spark):
     links = spark.range(200).selectExpr("id a", "id + 1 b")
     assert {r["component"] for r in near_duplicates.components(links).collect()} == {0}
