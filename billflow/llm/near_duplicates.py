@@ -32,7 +32,7 @@ SHINGLE_WORDS = 5
 #: fewer than half of 40 are common once in 200,000 links; at 0.85 once in 30 million.
 SKETCH, COMMON = 40, 0.5
 #: Least similarity, estimated from the sketch of a union, at which full sets are compared. At a similarity of 0.8 it is
-#: missed once in 50 million links.
+#: missed once in 180 million links.
 LIKELY = 0.4
 #: Texts compared at once; longer lists are dealt into parts.
 PART = 1024
