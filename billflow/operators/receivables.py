@@ -74,24 +74,27 @@ def month_end_receivables(
     )
     aged = [F.col("start") if days is None else _month_number(F.date_add("invoice_date", days)) for days in AGE_STEPS.values()]
     limits = [F.greatest(F.least(month, F.col("end")), F.col("start")) for month in aged] + [F.col("end")]
-    none = F.lit(0).cast("decimal(18,2)")
 
-    def change(month: Column, count: int, column: str | None, due: Column) -> Column:
-        return F.struct(month.alias("month"), F.lit(count).alias("invoices"), *[(due if c == column else none).alias(c) for c in AGE_STEPS])
+    def change(month: Column, measure: str, value: Column) -> Column:
+        organization = F.col("organization_id") if measure == "invoices" else F.lit(None).cast("long")
+        return F.struct(organization.alias("organization_id"), F.lit(measure).alias("measure"), month.alias("month"), value.cast("decimal(18,2)").alias("value"))
 
     due = F.coalesce("due", F.lit(0)).cast("decimal(18,2)")
-    changes = [change(F.col("start"), 1, None, none), change(F.col("end"), -1, None, none)]
+    changes = [change(F.col("start"), "invoices", F.lit(1)), change(F.col("end"), "invoices", F.lit(-1))]
     for column, begin, stop in zip(AGE_STEPS, limits, limits[1:]):
-        changes += [F.when(begin < stop, change(begin, 0, column, due)), F.when(begin < stop, change(stop, 0, column, (-due).cast("decimal(18,2)")))]
-    sums = [F.sum(c).alias(c) for c in ("invoices", *AGE_STEPS)]
+        changes += [F.when(begin < stop, change(begin, column, due)), F.when(begin < stop, change(stop, column, -due))]
+    # Only the number of invoices is kept per organization; amounts are added up over all of them at once.
     by_organization = (
-        held.select("organization_id", "currency", F.inline(F.array_compact(F.array(*changes))))
-        .groupBy("organization_id", "currency", "month").agg(*sums)
+        held.select("currency", F.inline(F.array_compact(F.array(*changes))))
+        .groupBy("organization_id", "currency", "measure", "month").agg(F.sum("value").alias("value"))
+    )
+    to_date = Window.partitionBy("organization_id", "currency", "measure").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    running = F.sum("value").over(to_date)
+    owing = (running > 0).cast("int") - (running - F.col("value") > 0).cast("int")  # 1 when it begins to owe, -1 when it ends
+    of = lambda measure, value: F.sum(F.when(F.col("measure") == measure, F.col(value)))
+    by_currency = by_organization.withColumn("owing", owing).groupBy("currency", "month").agg(
+        of("invoices", "owing").alias("organizations"), of("invoices", "value").cast("long").alias("invoices"), *[of(c, "value").alias(c) for c in AGE_STEPS]
     )
-    to_date = Window.partitionBy("organization_id", "currency").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    running = F.sum("invoices").over(to_date)
-    owing = (running > 0).cast("int") - (running - F.col("invoices") > 0).cast("int")  # 1 when it begins to owe, -1 when it ends
-    by_currency = by_organization.withColumn("organizations", owing).groupBy("currency", "month").agg(F.sum("organizations").alias("organizations"), *sums)
     ends = F.sequence(F.lit(first_month), F.lit(last_month))
     grid = by_currency.select("currency").distinct().select("currency", F.explode(ends).alias("month"))
     to_date = Window.partitionBy("currency").orderBy("month").rangeBetween(Window.unboundedPreceding, 0)

@@ -113,6 +113,14 @@ def test_month_ends_show_invoices_as_they_stood(spark):
     ]
 
 
+def test_month_end_amounts_are_not_kept_per_organization(spark):
+    """A row of sums for each organization and month would hold every amount, and take memory for it."""
+    empty = spark.createDataFrame([], INVOICE)
+    plan = receivables.month_end_receivables(empty, "2023-12-31", "2024-05-31")._jdf.queryExecution().optimizedPlan().toString()
+    (sums,) = [line for line in plan.splitlines() if "Aggregate [organization_id" in line]
+    assert sums.count("sum(") == 1
+
+
 def test_late_invoices_are_expected_as_in_earlier_months(spark):
     """Of January's 4 invoices 2 came a month late, so February's 3 so far are expected to become 6."""
     loads = [(i, 7, "open", D(1), None, "USD", day("2024-01-10"), time(f"2024-0{1 + i % 2}-20 00:00")) for i in range(4)]
