@@ -136,12 +136,13 @@ def _fact_by_part(invoices: DataFrame) -> DataFrame:
 
 
 def current_invoice_fact_stream(
-    spark: SparkSession, landing: str, root: str, max_files_per_trigger: int | None = 1000, available_now: bool = True
+    spark: SparkSession, landing: str, root: str, max_files_per_trigger: int | None = None, available_now: bool = True
 ) -> StreamingQuery:
     """Maintain the invoice fact over the latest version of each invoice, for invoice files arriving in ``landing``.
 
     Versions are merged into a table that holds each invoice once, and the parts of it that a batch touches are summed anew.
-    So an invoice whose status changes leaves its old group, and a version that comes late changes nothing.
+    So an invoice whose status changes leaves its old group, and a version that comes late changes nothing. Changed invoices
+    may lie in any part, so a batch can write the whole table anew; unless a number of files is given, it takes in all that has arrived.
     """
     base = f"{root.rstrip('/')}/invoice_fact_current"
     invoices = _read_landing(spark, landing, INVOICE_SCHEMA, max_files_per_trigger)

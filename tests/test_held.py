@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import itertools
+import os
+import pathlib
 import tempfile
 from decimal import Decimal
 
@@ -96,3 +98,15 @@ def test_live_fact_moves_changed_invoices_and_survives_a_stop(spark, monkeypatch
     found = aggregates.current_invoice_fact(spark, root)
     assert found.schema == expected.schema
     assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_live_fact_merges_all_that_has_arrived_at_once(spark):
+    """Merging can write the whole table anew, so it must not happen once for every thousand small files."""
+    landing, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="tables-")
+    spark.createDataFrame(invoice_rows(0, 1), aggregates.INVOICE_SCHEMA).coalesce(1).write.parquet(f"{landing}/first")
+    (file,) = pathlib.Path(landing, "first").glob("*.parquet")
+    for k in range(1001):
+        os.link(file, f"{landing}/{k}.parquet")
+    aggregates.run_until_caught_up(aggregates.current_invoice_fact_stream(spark, landing, root))
+    assert len(os.listdir(f"{root}/invoice_fact_current/batches")) == 1
+    assert aggregates.current_invoice_fact(spark, root).count() == 1
