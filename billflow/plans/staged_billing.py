@@ -21,7 +21,7 @@ NEWEST = ("file_name", "line_no")
 
 
 def take_staged_invoices(
-    spark: SparkSession, location: str, root: str, invoices: DataFrame, max_files_per_trigger: int | None = staging.FILES_PER_BATCH
+    spark: SparkSession, location: str, root: str, invoices: DataFrame, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Merge the invoice files staged since the last run into the table under ``root``; return all held invoices.
 

@@ -36,7 +36,7 @@ def deliveries(by_file: DataFrame) -> DataFrame:
 
 
 def report_resent_invoices(
-    spark: SparkSession, location: str, root: str, max_files_per_trigger: int | None = staging.FILES_PER_BATCH
+    spark: SparkSession, location: str, root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Take the invoice files staged since the last run and return the report over all files taken so far.
 

@@ -94,6 +94,19 @@ def test_incremental_resend_refresh_and_audit(spark):
     assert staging.read_target(spark, target).count() == 6
 
 
+def test_batches_are_bounded_by_size_not_by_number_of_files(spark, monkeypatch):
+    stage, targets = tempfile.mkdtemp(prefix="stage-"), [tempfile.mkdtemp(prefix="target-") for _ in range(2)]
+    for k in range(3):
+        write(stage, f"{k}.csv", GOOD)
+    batches = []
+    for target, size in zip(targets, (staging.BYTES_PER_BATCH, 1)):
+        monkeypatch.setattr(staging, "BYTES_PER_BATCH", size)
+        lines = spark.read.parquet(f"{staging.load_new_files(spark, stage, target)}/lines")
+        assert lines.count() == 6
+        batches.append(lines.select("batch_id").distinct().count())
+    assert batches == [1, 3]
+
+
 def test_empty_stage_gives_empty_typed_target(spark):
     stage = tempfile.mkdtemp(prefix="stage-")
     target = tempfile.mkdtemp(prefix="target-")
