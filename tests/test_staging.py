@@ -197,3 +197,28 @@ def test_parquet_files_of_any_table_load_once_and_whole(spark):
         load()
     staged.write_bytes(whole)
     assert load() == load() == [(1, "A"), (1, "A"), (2, "B"), (3, "C")]
+
+
+@pytest.fixture
+def many_files(spark):
+    """A stage of 80 small files, every other one with its columns in another order, in a session that deals a task one file."""
+    stage = tempfile.mkdtemp(prefix="stage-")
+    names = HEADER.strip().split(",")
+    for k in range(80):
+        columns = names[::-1] if k % 2 else names
+        line = {"invoice_id": "{n}", "status": f"s{k}"}
+        text = ",".join(line.get(c, "") for c in columns) + "\n"
+        (pathlib.Path(stage) / f"{k:02}.csv").write_text(",".join(columns) + "\n" + "".join(text.format(n=n) for n in range(2, 7)))
+    settings = {"spark.sql.files.maxPartitionBytes": "4m", "spark.sql.execution.arrow.maxRecordsPerBatch": "4"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield stage
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_a_scan_reads_many_small_files_in_one_task(spark, many_files):
+    assert len(staging.read_stage_text(spark, many_files).inputFiles()) < 40
+    rows = staging.stage_scan(spark, many_files).select("file_name", "line_no", "invoice_id", "status").collect()
+    assert sorted(map(tuple, rows)) == [(f"{k:02}.csv", n, n, f"s{k}") for k in range(80) for n in range(2, 7)]
