@@ -222,3 +222,13 @@ def test_a_scan_reads_many_small_files_in_one_task(spark, many_files):
     assert len(staging.read_stage_text(spark, many_files).inputFiles()) < 40
     rows = staging.stage_scan(spark, many_files).select("file_name", "line_no", "invoice_id", "status").collect()
     assert sorted(map(tuple, rows)) == [(f"{k:02}.csv", n, n, f"s{k}") for k in range(80) for n in range(2, 7)]
+
+
+def test_a_load_takes_many_small_files_in_one_task(spark, many_files):
+    tasks, cost = [], spark.conf.get("spark.sql.files.openCostInBytes")
+    staging.take_new_files(
+        spark, many_files, tempfile.mkdtemp(prefix="checkpoint-"), staging.STAGED_TEXT_SCHEMA, lambda lines: lines,
+        lambda batch, _: tasks.append(batch.rdd.getNumPartitions()), "csv", staging.CSV_OPTIONS,
+    )
+    assert len(tasks) == 1 and tasks[0] < 40
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == cost
