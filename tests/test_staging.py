@@ -232,3 +232,9 @@ def test_a_load_takes_many_small_files_in_one_task(spark, many_files):
     )
     assert len(tasks) == 1 and tasks[0] < 40
     assert spark.conf.get("spark.sql.files.openCostInBytes") == cost
+
+
+def test_an_audit_lists_many_files_in_one_task(spark, many_files):
+    assert staging.list_staged_files(spark, many_files).rdd.getNumPartitions() < 80
+    audit = staging.file_audit(spark, many_files, tempfile.mkdtemp(prefix="target-"))
+    assert {tuple(row)[1:] for row in audit.collect()} == {(0, 0, 0, True)} and audit.count() == 80
