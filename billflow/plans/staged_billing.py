@@ -35,7 +35,7 @@ def take_staged_invoices(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         folder = held.batch_folder(f"{base}/lines", batch_id)
-        lines = staging.convert_lines(staging.number_lines(batch))
+        lines = staging.convert_lines(staging.number_lines(batch, location))
         missing = F.when(F.col("invoice_id").isNull(), F.lit("invoice_id"))
         lines.withColumn("reason", F.coalesce("reason", missing)).write.parquet(folder)
         written = spark.read.parquet(folder)
@@ -45,7 +45,7 @@ def take_staged_invoices(
         refused.write.mode("append").parquet(f"{base}/refused")
 
     staging.take_new_files(
-        spark, location, f"{base}/checkpoint", staging.STAGED_TEXT_SCHEMA, lambda lines: staging.with_file_name(lines, location),
+        spark, location, f"{base}/checkpoint", staging.STAGED_TEXT_SCHEMA, staging.with_file_path,
         write, "csv", staging.CSV_OPTIONS, max_files_per_trigger,
     )
     return held.read_held(spark, f"{base}/invoices")

@@ -47,13 +47,13 @@ def report_resent_invoices(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         folder = held.batch_folder(f"{base}/lines", batch_id)
-        invoices_by_file(staging.convert_lines(staging.number_lines(batch))).write.parquet(folder)
+        invoices_by_file(staging.convert_lines(staging.number_lines(batch, location))).write.parquet(folder)
         held.merge_batch(
             spark.read.parquet(folder), f"{base}/invoices", batch_id, "invoice_id", ["lines"], summary=deliveries, within=["file_name"]
         )
 
     staging.take_new_files(
-        spark, location, f"{base}/checkpoint", staging.STAGED_TEXT_SCHEMA, lambda lines: staging.with_file_name(lines, location),
+        spark, location, f"{base}/checkpoint", staging.STAGED_TEXT_SCHEMA, staging.with_file_path,
         write, "csv", staging.CSV_OPTIONS, max_files_per_trigger,
     )
     known = held.read_held(spark, f"{base}/invoices", "summary")

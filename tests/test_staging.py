@@ -238,3 +238,20 @@ def test_an_audit_lists_many_files_in_one_task(spark, many_files):
     assert staging.list_staged_files(spark, many_files).rdd.getNumPartitions() < 80
     audit = staging.file_audit(spark, many_files, tempfile.mkdtemp(prefix="target-"))
     assert {tuple(row)[1:] for row in audit.collect()} == {(0, 0, 0, True)} and audit.count() == 80
+
+
+def test_a_load_works_out_each_file_name_once(spark, many_files, monkeypatch):
+    """The scan hands on paths as they are; decoding them line by line takes a fifth of its time."""
+    plans, take_new_files = [], staging.take_new_files
+
+    def keep_plan(spark, location, checkpoint, schema, select, *args):
+        scan = spark.read.schema(schema).options(**staging.CSV_OPTIONS).csv(location)
+        plans.append(select(scan)._jdf.queryExecution().toString())
+        take_new_files(spark, location, checkpoint, schema, select, *args)
+
+    monkeypatch.setattr(staging, "take_new_files", keep_plan)
+    target = tempfile.mkdtemp(prefix="target-")
+    staging.load_new_files(spark, many_files, target)
+    assert len(plans) == 1 and "url_decode" not in plans[0]
+    names = staging.read_target(spark, target).select("file_name").distinct().collect()
+    assert sorted(row["file_name"] for row in names) == [f"{k:02}.csv" for k in range(80)]
