@@ -50,15 +50,20 @@ def merge_batch(
     """
     spark, folder = rows.sparkSession, folder or batch_folder(root, batch_id)
     new = rows.withColumn("part", F.floor(F.col(key) / KEYS_PER_PART))
-    touched = [row["part"] for row in new.select("part").distinct().collect()]
-    held = recorded_folders(spark, root, before=batch_id)
-    if not touched:
-        return
-    known = _read(spark, {part: held[part] for part in touched if part in held}, "rows")
+    held, known = recorded_folders(spark, root, before=batch_id), None
+    if held:
+        touched = _parts(new)
+        if not touched:
+            return
+        known = _read(spark, {part: held[part] for part in touched if part in held}, "rows")
     merged = new if known is None else known.withColumn("part", F.floor(F.col(key) / KEYS_PER_PART)).unionByName(new)
     order = Window.partitionBy("part", key, *within).orderBy(*[F.desc_nulls_last(c) for c in newest])
     merged = merged.repartition("part").withColumn("_place", F.row_number().over(order)).where("_place = 1").drop("_place")
     merged.write.partitionBy("part").parquet(f"{folder}/rows")
+    if not held:  # the first batch can be a whole table, and is only computed once
+        touched = _parts(spark.read.schema(merged.schema).parquet(f"{folder}/rows"))
+        if not touched:
+            return
     if summary is not None:
         summary(spark.read.parquet(f"{folder}/rows")).write.partitionBy("part").parquet(f"{folder}/summary")
     now = dt.datetime.now(dt.timezone.utc)
@@ -66,6 +71,10 @@ def merge_batch(
     records.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/parts")
 
 
+def _parts(rows: DataFrame) -> list[int]:
+    return [row["part"] for row in rows.select("part").distinct().collect()]
+
+
 def _read(spark: SparkSession, folders: dict[int, str], table: str) -> DataFrame | None:
     return spark.read.parquet(*[f"{path}/{table}/part={part}" for part, path in sorted(folders.items())]) if folders else None
 

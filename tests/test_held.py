@@ -38,6 +38,22 @@ def test_only_touched_parts_are_written_anew(spark):
     assert "/000000000000-" in folders[0] and "/000000000001-" in folders[5]
 
 
+def test_the_first_batch_is_computed_once(spark):
+    """It can be a whole table, such as all invoices known before the first staged file."""
+    root, computed = tempfile.mkdtemp(prefix="held-"), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(0, 3_000_000, 30_000).selectExpr("id", "1 as version").mapInArrow(count, "id long, version int")
+    held.merge_batch(rows.limit(0), root, 0, "id", ["version"])
+    assert held.read_held(spark, root) is None
+    held.merge_batch(rows, root, 0, "id", ["version"])
+    assert (held.read_held(spark, root).count(), computed.value) == (100, 100)
+
+
 @pytest.mark.parametrize("forwards", [True, False])
 def test_staged_lines_replace_held_invoices(spark, forwards):
     """The files are made up; file b names invoice 1 twice, and its resent copy changes nothing."""
