@@ -65,7 +65,8 @@ def merge_batch(
         if not touched:
             return
     if summary is not None:
-        summary(spark.read.parquet(f"{folder}/rows")).write.partitionBy("part").parquet(f"{folder}/summary")
+        # One task takes a part whole, so that the number of files grows with the parts and not with parts times tasks.
+        summary(spark.read.parquet(f"{folder}/rows").repartition("part")).write.partitionBy("part").parquet(f"{folder}/summary")
     now = dt.datetime.now(dt.timezone.utc)
     records = spark.createDataFrame([(batch_id, part, folder, now) for part in touched], PARTS_SCHEMA)
     records.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/parts")

@@ -75,6 +75,20 @@ def test_staged_lines_replace_held_invoices(spark, forwards):
     assert refused == [("a.csv", 3, "amount"), ("b.csv", 4, "invoice_id"), ("b_resend.csv", 4, "invoice_id")]
 
 
+def test_a_summary_has_one_file_for_each_part(spark):
+    """Its tasks are not merged here, as with a table of many gigabytes."""
+    root, merging = tempfile.mkdtemp(prefix="held-"), "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        rows = spark.range(0, 3_000_000, 30_000).selectExpr("id", "1 as version")
+        held.merge_batch(rows, root, 0, "id", ["version"], summary=lambda kept: kept.groupBy("part", "id").count())
+    finally:
+        spark.conf.set(merging, before)
+    assert held.read_held(spark, root, "summary").count() == 100
+    assert len(list(pathlib.Path(root).glob("batches/*/summary/part=*/*.parquet"))) == 3
+
+
 @pytest.mark.parametrize("forwards", [True, False])
 def test_resent_invoices_are_told_from_contradictions(spark, forwards):
     """The files are made up: 1 is resent unchanged, 2 with another memo, 3 stands in one file only, x can't be loaded."""
