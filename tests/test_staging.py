@@ -255,3 +255,18 @@ def test_a_load_works_out_each_file_name_once(spark, many_files, monkeypatch):
     assert len(plans) == 1 and "url_decode" not in plans[0]
     names = staging.read_target(spark, target).select("file_name").distinct().collect()
     assert sorted(row["file_name"] for row in names) == [f"{k:02}.csv" for k in range(80)]
+
+
+def test_folders_are_listed_many_in_one_task(spark):
+    stage, context = tempfile.mkdtemp(prefix="stage-"), spark.sparkContext
+    for k in range(60):
+        write(stage, f"dt={k}/a.csv", GOOD[:1])
+    context.setJobGroup("listing", "folders of a stage")
+    try:
+        with staging.many_small_files(spark):
+            spark.read.schema(staging.STAGED_TEXT_SCHEMA).options(**staging.CSV_OPTIONS).csv(stage)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= 2 * context.defaultParallelism
