@@ -270,3 +270,30 @@ def test_folders_are_listed_many_in_one_task(spark):
     tracker = context.statusTracker()
     stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
     assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= 2 * context.defaultParallelism
+
+
+def test_each_field_is_converted_once(spark):
+    """A line's reason looks at the converted fields and doesn't convert them again."""
+    columns = ", ".join(f"{name} string" for name in staging.STAGED_COLUMNS)
+    values = ("1", "x", "", " open ", "1,0", "2.5", "", "2024-02-30", "")
+    text = spark.createDataFrame([("a.csv", 2, *values, False), ("a.csv", 3, *values, True)], f"file_name string, line_no bigint, {columns}, malformed boolean")
+    lines = staging.convert_lines(text)
+    assert lines._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == len(staging.CONVERTED_FIELDS)
+    assert [tuple(row)[2:] for row in lines.orderBy("line_no").collect()] == [
+        (1, None, None, " open ", None, Decimal("2.50"), None, None, None, reason) for reason in ("transaction_id", "columns")
+    ]
+
+
+def test_lines_are_not_sorted_to_part_loaded_from_rejected(spark):
+    stage, target = tempfile.mkdtemp(prefix="stage-"), tempfile.mkdtemp(prefix="target-")
+    write(stage, "a.csv", [GOOD[0], BAD[0]] * 3)
+    name, used = "spark.sql.maxConcurrentOutputFileWriters", []
+    before = spark.conf.get(name)
+    staging.take_new_files(
+        spark, stage, f"{target}/seen", staging.STAGED_TEXT_SCHEMA, staging.with_file_path,
+        lambda batch, _: used.append(batch.sparkSession.conf.get(name)), "csv", staging.CSV_OPTIONS,
+    )
+    assert (used, spark.conf.get(name)) == (["2"], before)
+    staging.load_new_files(spark, stage, target)
+    assert sorted(r["line_no"] for r in staging.read_target(spark, target).collect()) == [2, 4, 6]
+    assert sorted(r["line_no"] for r in staging.read_quarantine(spark, target).collect()) == [3, 5, 7]
