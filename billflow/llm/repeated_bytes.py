repeated_bytes: sort only text that can repeat

Symptom: Removing repeated bytes took 965 CPU seconds per GB of documents, 739 of them in Python.
Evidence: The stage that builds the suffix array took 259 of about 510 task seconds over 0.51 GB, most of it sorting pieces of text that stand nowhere else.
Fix: Pieces that occur once, and runs too short for a window, are left out before the suffix array is built; it still finds every repeat.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1511 -> 862 s, shuffle 3.55 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 2.11 -> 2.11 GB, longest task 68 -> 21 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 18086 -> 6823 s, shuffle 42.18 -> 42.18 GB, spill 0.00 -> 0.00 GB, read 22.32 -> 22.32 GB, longest task 97 -> 50 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 0.6 GB of input CPU 496 -> 396 s, shuffle 0.87 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -1,7 +1,8 @@
 """Exact substring deduplication with a suffix array.
 
 Contexts of an anchor are cut into pieces of eight bytes, counted from the anchor so that equal text is cut
-alike. The suffix array of the pieces brings together all places from which enough pieces are equal; there
+alike. A piece that stands only once is in no repeated window, so the text is split there and what is too short for
+a window left out. The suffix array of the rest brings together all places from which enough pieces are equal; there
 the whole windows are compared byte by byte, and all but the first are removed.
 """
 
@@ -26,16 +27,17 @@ def match(contexts: Contexts, size: int) -> tuple[np.ndarray, np.ndarray, np.nda
     count = (lengths - lead) // PIECE
     starts, owner = scan.spread(np.zeros(len(count), np.int64), count)
     starts = contexts.rows[:-1][owner] + lead[owner] + starts * PIECE
-    _, numbers = np.unique(scan.range_hashes(contexts.symbols, starts, starts + PIECE), return_inverse=True)
-    place = np.arange(len(starts)) + owner  # the number 1 stands between contexts, 0 at the end
-    text, piece = np.ones(len(starts) + len(count) + 1, np.int64), np.full(len(starts) + len(count) + 1, -1)
-    text[place], piece[place], text[-1] = numbers + 2, np.arange(len(starts)), 0
+    _, numbers, times = np.unique(scan.range_hashes(contexts.symbols, starts, starts + PIECE), return_inverse=True, return_counts=True)
+    enough = (size - PIECE + 1) // PIECE  # pieces that lie in a window wherever it starts
+    begins, lengths = repeated_runs(times[numbers] > 1, owner, enough)
+    pieces, run = scan.spread(begins, lengths)
+    place = np.arange(len(pieces)) + run  # the number 1 stands between runs, 0 at the end
+    text, piece = np.ones(len(pieces) + len(begins) + 1, np.int64), np.full(len(pieces) + len(begins) + 1, -1)
+    text[place], text[-1] = numbers[pieces] + 2, 0
+    piece[place] = np.where(pieces <= (begins + lengths - enough)[run], pieces, -1)
 
     order = piece[np.array(suffix_array(text))]
     order = order[order >= 0]
-    enough = (size - PIECE + 1) // PIECE  # pieces that lie in a window wherever it starts
-    end = (np.cumsum(count) - enough)[owner]
-    order = order[order <= end[order]]
     if not len(order):
         return (np.zeros(0, np.int64),) * 3
     alike = scan.range_hashes(scan.mix(numbers.astype(np.uint64)), order, order + enough)
@@ -61,6 +63,14 @@ def match(contexts: Contexts, size: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return runs(which, at, size)
 
 
+def repeated_runs(repeated: np.ndarray, owner: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """First piece and length of each run of at least ``least`` neighbouring pieces of a context that all stand elsewhere too."""
+    begins = np.flatnonzero(np.append(True, (repeated[1:] != repeated[:-1]) | (owner[1:] != owner[:-1])))
+    lengths = np.diff(np.append(begins, len(repeated)))
+    long = repeated[begins] & (lengths >= least)
+    return begins[long], lengths[long]
+
+
 def runs(which: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Windows as spans [start, end), neighbouring ones of a context as one."""
     if not len(which):

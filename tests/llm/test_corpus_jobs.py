@@ -9,7 +9,7 @@ import tempfile
 import numpy as np
 import pytest
 
-from billflow.llm import chat, mixing, near_duplicates, repeated_bytes, repeated_words, warc
+from billflow.llm import chat, mixing, near_duplicates, passages, repeated_bytes, repeated_words, warc
 from billflow.llm.suffix_groups import suffix_array
 
 
@@ -89,6 +89,23 @@ def test_suffix_array_orders_all_suffixes():
         assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:].tolist())
 
 
+def test_only_pieces_that_repeat_are_sorted(monkeypatch):
+    """Made-up contexts of one anchor: two share 160 bytes, one comes twice with the same id and place, the last is alone."""
+    rng = np.random.default_rng(7)
+    some = lambda size: rng.integers(1, 1 << 62, size).astype(np.uint64)
+    shared, twice, alone = some(160), some(184), some(184)
+    parts = [np.append(shared, some(24)), np.append(shared, some(24)), twice, twice, alone]
+    contexts = passages.Contexts(
+        np.zeros(5, np.int64), np.array([1, 2, 3, 3, 4]), np.zeros(5, np.int64), np.full(5, 80), np.concatenate(parts), np.arange(6) * 184
+    )
+    sorted_pieces = []
+    monkeypatch.setattr(repeated_bytes, "suffix_array", lambda text: sorted_pieces.append((text > 1).sum()) or suffix_array(text))
+    assert [x.tolist() for x in repeated_bytes.match(contexts, 100)] == [[1], [0], [160]]
+    assert sorted_pieces == [2 * 20 + 2 * 23]
+    alone = passages.Contexts(*(x[-1:] for x in contexts[:4]), alone, np.array([0, 184]))
+    assert [x.tolist() for x in repeated_bytes.match(alone, 100)] == [[], [], []]
+
+
 def test_repeated_bytes(documents, texts):
     seen, want = set(), {}
     for i, text in enumerate(texts):
