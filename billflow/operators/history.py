invoice_snapshot: skip superseded rows and sort loads once

Symptom: Keeping the invoice history over four runs read 29.3 million rows for 2.7 million versions.
Evidence: The last stage read 10 million rows, since it went through the latest version of every invoice again for each earlier run. Each run also sorted its rows twice by invoice.
Fix: Closed versions stand first in each file and timestamps are stored in a type that has statistics, so a reader skips the rest; the last run is read once, and one sort serves all steps of taking in loads.
Effect: at 1 GB of input CPU 945 -> 946 s, shuffle 3.85 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 8.39 -> 5.88 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 537 -> 436 MB; at 6 GB of input CPU 4241 -> 3922 s, shuffle 23.09 -> 23.10 GB, spill 0.00 -> 0.00 GB, read 51.00 -> 35.51 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 570 -> 436 MB; with hot keys, at 1 GB of input CPU 992 -> 915 s, shuffle 3.83 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 8.31 -> 5.83 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 537 -> 436 MB.

@@ -16,8 +16,8 @@ def next_versions(latest: DataFrame, loads: DataFrame, key: str, loaded_at: str)
     """
     states = [c for c in loads.columns if c not in (key, loaded_at)]
     known = latest.select(key, *states, F.col("valid_from").alias("at"), "last_load")
-    record = Window.partitionBy(key)
-    in_order = record.orderBy("at")
+    in_order = Window.partitionBy(key).orderBy("at")
+    record = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)  # in order too, so rows are sorted once
     return (
         known.unionByName(loads.withColumnRenamed(loaded_at, "at"), allowMissingColumns=True)
         .withColumn("seen", F.max("last_load").over(record))

@@ -90,7 +90,7 @@ def _published_log(spark: SparkSession, root: str) -> DataFrame:
 def published_paths(spark: SparkSession, root: str, table: str) -> list[str]:
     """Paths of all versions of the table published so far, the latest last."""
     log = _published_log(spark, root).where(F.col("table_name") == table)
-    return [r["path"] for r in log.orderBy("published_at", "version").collect()]
+    return [r["path"] for r in log.coalesce(1).orderBy("published_at", "version").collect()]  # a row for each version
 
 
 def published_path(spark: SparkSession, root: str, table: str) -> str | None:
