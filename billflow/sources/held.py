@@ -60,8 +60,9 @@ def merge_batch(
     order = Window.partitionBy("part", key, *within).orderBy(*[F.desc_nulls_last(c) for c in newest])
     merged = merged.repartition("part").withColumn("_place", F.row_number().over(order)).where("_place = 1").drop("_place")
     merged.write.partitionBy("part").parquet(f"{folder}/rows")
-    if not held:  # the first batch can be a whole table, and is only computed once
-        touched = _parts(spark.read.schema(merged.schema).parquet(f"{folder}/rows"))
+    if not held:  # the first batch can be a whole table, and is only computed once; its parts are the folders written
+        files = spark.read.schema(merged.schema).parquet(f"{folder}/rows").inputFiles()
+        touched = sorted({int(file.split("/")[-2].removeprefix("part=")) for file in files})
         if not touched:
             return
     if summary is not None:

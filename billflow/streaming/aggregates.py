@@ -146,12 +146,13 @@ def current_invoice_fact_stream(
     """
     base = f"{root.rstrip('/')}/invoice_fact_current"
     invoices = _read_landing(spark, landing, INVOICE_SCHEMA, max_files_per_trigger)
+    # Chosen before the stream is cut into batches, as a batch reads all columns of its stream.
+    rows = invoices.select("invoice_id", "organization_id", "status", "amount", "payment_amount", "loaded_at")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("invoice_id", "organization_id", "status", "amount", "payment_amount", "loaded_at")
-        held.merge_batch(rows, base, batch_id, "invoice_id", ["loaded_at"], summary=_fact_by_part)
+        held.merge_batch(batch, base, batch_id, "invoice_id", ["loaded_at"], summary=_fact_by_part)
 
-    writer = invoices.writeStream.foreachBatch(write).option("checkpointLocation", f"{base}/_checkpoint")
+    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", f"{base}/_checkpoint")
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 

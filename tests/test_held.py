@@ -54,6 +54,15 @@ def test_the_first_batch_is_computed_once(spark):
     assert (held.read_held(spark, root).count(), computed.value) == (100, 100)
 
 
+def test_parts_of_the_first_batch_are_known_from_its_folders(spark, monkeypatch):
+    """Reading the rows just written to find their parts would be one more scan of a whole table."""
+    root, ids = tempfile.mkdtemp(prefix="held-"), [-5, 1, 1, 2, 5_000_000]
+    monkeypatch.setattr(held, "_parts", None)
+    held.merge_batch(spark.createDataFrame([(i, None) for i in ids], "id long, version int"), root, 0, "id", ["version"])
+    assert sorted(held.recorded_folders(spark, root)) == [-1, 0, 5]
+    assert sorted(r["id"] for r in held.read_held(spark, root).collect()) == [-5, 1, 2, 5_000_000]
+
+
 @pytest.mark.parametrize("forwards", [True, False])
 def test_staged_lines_replace_held_invoices(spark, forwards):
     """The files are made up; file b names invoice 1 twice, and its resent copy changes nothing."""
@@ -140,3 +149,16 @@ def test_live_fact_merges_all_that_has_arrived_at_once(spark):
     aggregates.run_until_caught_up(aggregates.current_invoice_fact_stream(spark, landing, root))
     assert len(os.listdir(f"{root}/invoice_fact_current/batches")) == 1
     assert aggregates.current_invoice_fact(spark, root).count() == 1
+
+
+def test_live_fact_reads_only_the_columns_it_needs(spark):
+    """The made-up invoices have missing values, and one comes twice."""
+    landing, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="tables-")
+    one, two = invoice_rows(0, 2)
+    rows = [one, one, (*two[:2], None, None, None, None, *two[6:8], None)]
+    spark.createDataFrame(rows, aggregates.INVOICE_SCHEMA).write.parquet(f"{landing}/first")
+    query = aggregates.current_invoice_fact_stream(spark, landing, root)
+    aggregates.run_until_caught_up(query)
+    plan = query._jsq.streamingQuery().lastExecution().executedPlan().toString()
+    assert "loaded_at" in plan and "currency" not in plan
+    assert sorted(map(tuple, aggregates.current_invoice_fact(spark, root).collect()), key=str) == sorted([one[2:6], (None,) * 4], key=str)
